@@ -54,7 +54,7 @@ def test_quoted_fields_encodings_and_missing_tokens(spark):
     enc = {r.file_id: (r.valid_utf8, r.encoding) for r in L.file_encodings(files).collect()}
     assert enc == {1: (True, "UTF-8"), 2: (False, "ISO-8859-1")}
     parsed = I.parsed_candidates(files, L.VIDEO_FOLDER)
-    rows = {r.video_id: r for r in I.video_rows(parsed).collect()}
+    rows = {r.video_id: r for r in I.video_rows(parsed.lines).collect()}
     assert rows["a1"].title == 'He said "hi", then\nleft \\'
     assert rows["a1"].views is None and rows["a2"].views is None and rows["a2"].description is None
     assert rows["b1"].title == "café" and rows["b1"].views == 10 and rows["b1"].comments_disabled is False

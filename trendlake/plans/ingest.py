@@ -81,26 +81,26 @@ def candidates(files: DataFrame, folder: str) -> DataFrame:
                                                          F.col("requested_table")))
 
 
-def parsed_candidates(files: DataFrame, folder: str) -> DataFrame:
+def parsed_candidates(files: DataFrame, folder: str) -> L.ParsedFiles:
     """Candidates of a folder parsed: video files fall back to Latin-1, others are UTF-8 only."""
     return L.parse_files(candidates(files, folder), fallback=(folder == L.VIDEO_FOLDER))
 
 
 # ---------------------------------------------------------------- per-file statuses
 
-def video_statuses(parsed: DataFrame) -> DataFrame:
+def video_statuses(parsed: L.ParsedFiles) -> DataFrame:
     """Status of each video file: loaded, skipped (unreadable Latin-1) or failed (unreadable UTF-8)."""
     status = (F.when(F.col("readable"), F.lit(LOADED))
               .when(F.col("encoding") == L.LATIN1, F.lit(SKIPPED))
               .otherwise(F.lit(FAILED)))
-    return parsed.select(
+    return parsed.files.select(
         "file_id", "load_no", "path", "table_name", "encoding", status.alias("status"),
-        F.when(status == LOADED, F.size("rows")).otherwise(0).cast("bigint").alias("row_count"),
+        F.when(status == LOADED, F.col("line_count")).otherwise(0).cast("bigint").alias("row_count"),
         F.lit(L.VIDEO_FOLDER).alias("folder"),
     )
 
 
-def covid_statuses(parsed: DataFrame) -> DataFrame:
+def covid_statuses(parsed: L.ParsedFiles) -> DataFrame:
     """Status of each epidemic file over the whole ordered history of its table.
 
     failed: invalid UTF-8 or a line of the wrong field count. rejected: a key column missing, or
@@ -112,8 +112,9 @@ def covid_statuses(parsed: DataFrame) -> DataFrame:
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.filter(keys, lambda k: ~F.array_contains(header, k))
     colset = F.array_sort(F.array_distinct(header))
-    meta = parsed.select("file_id", "load_no", "path", "table_name", "readable",
-                         F.size("rows").alias("__lines"), missing.alias("missing_keys"), colset.alias("__colset"))
+    meta = parsed.files.select("file_id", "load_no", "path", "table_name", "readable",
+                               F.col("line_count").alias("__lines"), missing.alias("missing_keys"),
+                               colset.alias("__colset"))
     ok = F.col("readable") & (F.size("missing_keys") == 0)
     w = (Window.partitionBy("table_name").orderBy("load_no", "path")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -129,7 +130,7 @@ def covid_statuses(parsed: DataFrame) -> DataFrame:
     )
 
 
-def header_check(parsed: DataFrame) -> DataFrame:
+def header_check(parsed: L.ParsedFiles) -> DataFrame:
     """Each epidemic file's header against the earliest header of its table, before any write.
 
     status: first (the table's earliest file), same (equal names in order), reordered (equal as
@@ -138,8 +139,8 @@ def header_check(parsed: DataFrame) -> DataFrame:
     keys = covid_keys_column(F.col("table_name"))
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     w = Window.partitionBy("table_name").orderBy("load_no", "path")
-    meta = parsed.select("file_id", "load_no", "path", "table_name", header.alias("header"),
-                         F.filter(keys, lambda k: ~F.array_contains(header, k)).alias("missing_keys"))
+    meta = parsed.files.select("file_id", "load_no", "path", "table_name", header.alias("header"),
+                               F.filter(keys, lambda k: ~F.array_contains(header, k)).alias("missing_keys"))
     meta = meta.withColumn("__rank", F.row_number().over(w)).withColumn(
         "__ref", F.first("header").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     same_set = F.array_sort(F.array_distinct("header")) == F.array_sort(F.array_distinct("__ref"))
@@ -153,12 +154,10 @@ def header_check(parsed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- typing
 
-def file_column_types(parsed: DataFrame) -> DataFrame:
+def file_column_types(parsed: L.ParsedFiles) -> DataFrame:
     """Per readable file and header column: non_null and inferred data_type (see ``landing.infer_types``)."""
-    readable = parsed.where(F.col("readable"))
-    lines = L.explode_rows(readable, ["file_id"])
-    cell_rows = L.cells(lines, ["file_id"])
-    return L.infer_types(cell_rows, L.header_columns(readable))
+    cell_rows = L.cells(parsed.readable_lines(), ["file_id"])
+    return L.infer_types(cell_rows, L.header_columns(parsed.files.where(F.col("readable"))))
 
 
 def table_types(file_types: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -172,16 +171,14 @@ def table_types(file_types: DataFrame, statuses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- typed rows
 
-def video_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row per data line of the given (readable) video files, columns matched by name."""
-    lines = L.explode_rows(parsed, ["file_id", "load_no", "path", *keep])
+def video_rows(lines: DataFrame) -> DataFrame:
+    """One typed row per data line of video files, columns matched to the header by name."""
     cols = [L.cast_text(L.value_of(name), dtype).alias(name) for name, dtype in VIDEO_COLUMNS]
-    return lines.select("file_id", "load_no", "path", *keep, "line_no", *cols)
+    return lines.select("file_id", "load_no", "path", "line_no", *cols)
 
 
-def covid_rows(parsed: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+def covid_rows(lines: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Typed rows of epidemic files: ``columns`` is the table's (name, type) list."""
-    lines = L.explode_rows(parsed, ["file_id", "load_no", "path"])
     cols = [L.cast_text(L.value_of(name), dtype).alias(name) for name, dtype in columns]
     return lines.select("file_id", "load_no", "path", "line_no", *cols)
 
@@ -195,14 +192,14 @@ def _cast_all(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(c) for c in BOOKKEEPING], *[F.col(f"`{n}`").cast(t).alias(n) for n, t in columns])
 
 
-# ---------------------------------------------------------------- applying one load
+# ---------------------------------------------------------------- applying loads
 
 def merge_into(lake: Lake, table: str, incoming: DataFrame, keys: Sequence[str],
                columns: Sequence[tuple[str, str]], first_files: int) -> None:
     """Merge bookkept rows into a lake table and publish it.
 
     ``first_files`` is how many files of this table the incoming rows hold; a table that does
-    not exist yet and receives one file stores it unchanged.
+    not exist yet and receives exactly one file stores it unchanged (0 forces a merge).
     """
     incoming = _cast_all(incoming, columns)
     if lake.exists(table):
@@ -216,62 +213,13 @@ def merge_into(lake: Lake, table: str, incoming: DataFrame, keys: Sequence[str],
     lake.replace(table, rows)
 
 
-def _already_has(lake: Lake, table: str, load_no: int) -> bool:
-    if not lake.exists(table):
-        return False
-    latest = lake.stored(table).agg(F.max("_load_no")).first()[0]
-    return latest is not None and latest >= load_no
-
-
-def _loaded_by_table(statuses: DataFrame, load_no: int) -> dict[str, list[int]]:
-    rows = (statuses.where((F.col("load_no") == load_no) & (F.col("status") == LOADED))
-            .select("table_name", "file_id").collect())
-    out: dict[str, list[int]] = {}
-    for r in rows:
-        out.setdefault(r["table_name"], []).append(r["file_id"])
-    return out
-
-
-def apply_covid_load(lake: Lake, files: DataFrame, statuses: DataFrame, types: DataFrame, load_no: int) -> None:
-    """Merge one load's loaded epidemic files into their tables."""
-    parsed_all = parsed_candidates(files.where(F.col("load_no") == load_no), L.COVID_FOLDER)
-    for table, file_ids in sorted(_loaded_by_table(statuses, load_no).items()):
-        if _already_has(lake, table, load_no):
-            continue
-        order = _table_columns(lake, statuses, parsed_all, table, load_no)
-        tmap = {r["column_name"]: r["data_type"] for r in types.where(F.col("table_name") == table).collect()}
-        columns = [(c, tmap.get(c, "string")) for c in order]
-        parsed = parsed_all.where(F.col("file_id").isin(file_ids))
-        incoming = _with_bookkeeping(covid_rows(parsed, columns), order)
-        merge_into(lake, table, incoming, covid_keys(table), columns, len(file_ids))
-
-
-def _table_columns(lake: Lake, statuses: DataFrame, parsed_all: DataFrame, table: str, load_no: int) -> list[str]:
-    """Column order of a table: the stored one, or the header of its first file in this load."""
-    if lake.exists(table):
-        return [c for c in lake.stored(table).columns if c not in BOOKKEEPING]
-    first = (statuses.where((F.col("table_name") == table) & (F.col("status") == LOADED)
-                            & (F.col("load_no") == load_no))
-             .orderBy("path").select("file_id").first()[0])
-    return list(parsed_all.where(F.col("file_id") == first).select("header").first()[0])
-
-
-def apply_video_load(lake: Lake, files: DataFrame, statuses: DataFrame, load_no: int) -> None:
-    """Merge one load's loaded video files into their per-country tables."""
-    parsed_all = parsed_candidates(files.where(F.col("load_no") == load_no), L.VIDEO_FOLDER)
-    names = [n for n, _ in VIDEO_COLUMNS]
-    for table, file_ids in sorted(_loaded_by_table(statuses, load_no).items()):
-        if _already_has(lake, table, load_no):
-            continue
-        parsed = parsed_all.where(F.col("file_id").isin(file_ids))
-        incoming = _with_bookkeeping(video_rows(parsed), names)
-        merge_into(lake, table, incoming, VIDEO_KEYS, VIDEO_COLUMNS, len(file_ids))
-
-
-# ---------------------------------------------------------------- the refresh
-
 class Refresh:
-    """Statuses and types of every landing file, computed once per run from the landing table."""
+    """Everything a refresh needs from the landing table, computed once per run.
+
+    Files are parsed once. Statuses (one small row per file) and the lines of the loaded files
+    are written to lake tables of the run, which cuts the lineage back to the file contents: each
+    later step reads only the lines of the files it applies.
+    """
 
     def __init__(self, files: DataFrame):
         self.files = files
@@ -290,6 +238,76 @@ class Refresh:
         loaded = self.statuses.where(F.col("status") == LOADED).select("file_id", "table_name")
         return ftypes.join(loaded, on="file_id")
 
+    def loaded_lines(self) -> DataFrame:
+        """Lines of every loaded file of both folders (file_id, load_no, path, line_no, header, values)."""
+        cols = ["file_id", "load_no", "path", "line_no", "header", "values"]
+        lines = self.covid_parsed.lines.select(*cols).unionByName(self.video_parsed.lines.select(*cols))
+        loaded = self.statuses.where(F.col("status") == LOADED).select("file_id")
+        return lines.join(loaded, on="file_id", how="left_semi")
+
+
+class _Run:
+    """The staged inputs of one refresh run and the small metadata the driver steps through."""
+
+    def __init__(self, spark: SparkSession, lake: Lake, files: DataFrame, run_id: str):
+        self.lake, self.run_id = lake, run_id
+        plan = Refresh(files)
+        lake.append(STATUS_TABLE, plan.statuses.withColumn("run_id", F.lit(run_id)))
+        self.statuses = lake.stored(STATUS_TABLE).where(F.col("run_id") == run_id)
+        self.lines_table = f"_lake_lines_{run_id}"
+        lake.replace(self.lines_table, plan.loaded_lines())
+        self.lines = lake.stored(self.lines_table)
+        self.types = {(r["table_name"], r["column_name"]): r["data_type"] for r in plan.covid_types().collect()}
+        heads = {r["file_id"]: list(r["header"] or []) for r in
+                 plan.covid_parsed.files.select("file_id", "header").collect()}
+        self.loaded = [(r["load_no"], r["folder"], r["table_name"], r["path"], r["file_id"], heads.get(r["file_id"]))
+                       for r in self.statuses.where(F.col("status") == LOADED)
+                       .select("load_no", "folder", "table_name", "path", "file_id").collect()]
+        self.loaded.sort(key=lambda x: (x[0], x[3]))
+        self.loads = sorted(r[0] for r in files.select("load_no").distinct().collect())
+        self.held = {t: _latest_load(lake, t) for t in {x[2] for x in self.loaded} if lake.exists(t)}
+
+    def drop_staging(self) -> None:
+        self.lake.spark.sql(f"DROP TABLE IF EXISTS {self.lake.ident(self.lines_table)}")
+
+    def apply(self, load_nos: list[int], folders: Sequence[str] = (L.COVID_FOLDER, L.VIDEO_FOLDER)) -> None:
+        """Merge the loaded files of ``load_nos`` into their tables, epidemic folder first."""
+        wanted = set(load_nos)
+        for folder in folders:
+            per_table: dict[str, list[tuple]] = {}
+            for item in self.loaded:
+                load_no, f, table = item[0], item[1], item[2]
+                if f == folder and load_no in wanted and load_no > self.held.get(table, -1):
+                    per_table.setdefault(table, []).append(item)
+            for table, items in sorted(per_table.items()):
+                self._merge(folder, table, items)
+                self.held[table] = max(x[0] for x in items)
+
+    def _merge(self, folder: str, table: str, items: list[tuple]) -> None:
+        lines = self.lines.where(F.col("file_id").isin([x[4] for x in items]))
+        if folder == L.VIDEO_FOLDER:
+            names = [n for n, _ in VIDEO_COLUMNS]
+            incoming = _with_bookkeeping(video_rows(lines), names)
+            merge_into(self.lake, table, incoming, VIDEO_KEYS, VIDEO_COLUMNS, len(items))
+            return
+        if self.lake.exists(table):
+            order = [c for c in self.lake.stored(table).columns if c not in BOOKKEEPING]
+        else:
+            order = items[0][5]
+        columns = [(c, self.types.get((table, c), "string")) for c in order]
+        incoming = _with_bookkeeping(covid_rows(lines, columns), order)
+        merge_into(self.lake, table, incoming, covid_keys(table), columns, len(items))
+
+    def note_applied(self, load_nos: list[int]) -> None:
+        spark = self.lake.spark
+        rows = spark.createDataFrame([(n, self.run_id) for n in load_nos], "load_no bigint, run_id string")
+        self.lake.append(PROGRESS_TABLE, rows)
+
+
+def _latest_load(lake: Lake, table: str) -> int:
+    latest = lake.stored(table).agg(F.max("_load_no")).first()[0]
+    return -1 if latest is None else int(latest)
+
 
 def applied_loads(lake: Lake) -> set[int]:
     if not lake.exists(PROGRESS_TABLE):
@@ -298,36 +316,40 @@ def applied_loads(lake: Lake) -> set[int]:
 
 
 def refresh(spark: SparkSession, files: DataFrame, lake: Lake, run_id: str | None = None,
-            until_load: int | None = None) -> DataFrame:
+            until_load: int | None = None, loads_per_step: int = 1) -> DataFrame:
     """Apply every pending load in load order, epidemic files before video files; return file statuses.
 
-    Each applied load is noted in the lake's progress table only after all its tables are
-    published, and a table that already holds a load's rows is not merged with it again, so a
-    rerun after a stop at any point gives the same lake. ``until_load`` stops after that load.
+    Loads are applied ``loads_per_step`` at a time (one by default). A step is noted in the lake's
+    progress table only after all its tables are published, and a table that already holds a
+    load's rows is not merged with it again, so a rerun after a stop at any point gives the same
+    lake. Loads that feed no table are noted together with the next step. ``until_load`` stops
+    after that load.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     lake.recover()
-    plan = Refresh(files)
-    # Statuses are small (one row per file, no contents): cut their lineage by storing them.
-    statuses = plan.statuses.withColumn("run_id", F.lit(run_id))
-    lake.append(STATUS_TABLE, statuses)
-    stored_status = lake.stored(STATUS_TABLE).where(F.col("run_id") == run_id)
-    covid_types = plan.covid_types()
-    types_name = "_lake_types_" + run_id
-    lake.replace(types_name, covid_types)
-    covid_types = lake.stored(types_name)
+    run = _Run(spark, lake, files, run_id)
     done = applied_loads(lake)
-    loads = sorted(r[0] for r in files.select("load_no").distinct().collect())
-    for load_no in loads:
-        if load_no in done or (until_load is not None and load_no > until_load):
+    pending = [n for n in run.loads if n not in done and (until_load is None or n <= until_load)]
+    with_work = {x[0] for x in run.loaded}
+    step: list[int] = []
+    quiet: list[int] = []
+    for load_no in pending:
+        if load_no not in with_work:
+            quiet.append(load_no)
             continue
-        apply_covid_load(lake, files, stored_status.where(F.col("folder") == L.COVID_FOLDER), covid_types, load_no)
-        apply_video_load(lake, files, stored_status.where(F.col("folder") == L.VIDEO_FOLDER), load_no)
-        lake.append(PROGRESS_TABLE, spark.createDataFrame([(load_no, run_id)], "load_no bigint, run_id string"))
-        for r in stored_status.where((F.col("load_no") == load_no) & (F.col("status") != LOADED)).collect():
-            log.warning("load %s: %s file %s (%s)", load_no, r["status"], r["path"], r["encoding"])
-    lake.spark.sql(f"DROP TABLE IF EXISTS {lake.ident(types_name)}")
-    return stored_status.select(*STATUS_COLUMNS, "load_no", "folder")
+        step.append(load_no)
+        if len(step) >= loads_per_step:
+            run.apply(step)
+            run.note_applied(quiet + step)
+            step, quiet = [], []
+    if step:
+        run.apply(step)
+    if step or quiet:
+        run.note_applied(quiet + step)
+    for r in run.statuses.where(F.col("status") != LOADED).collect():
+        log.warning("load %s: %s file %s (%s)", r["load_no"], r["status"], r["path"], r["encoding"])
+    run.drop_staging()
+    return run.statuses.select(*STATUS_COLUMNS, "load_no", "folder")
 
 
 def lake_summary(lake: Lake, statuses: DataFrame) -> DataFrame:
@@ -350,7 +372,7 @@ def ingest_folder(spark: SparkSession, files: DataFrame, folder: str, load_no: i
     """Load one load's files of one folder into the lake left by the earlier loads.
 
     The lake is brought up to the load before (both folders, in order), then this folder's files
-    of the load are applied. Returns one status row per candidate file of the load.
+    of the load are merged. Returns one status row per candidate file of the load and folder.
     """
     if load_no is None:
         load_no = _smallest_load(files, folder)
@@ -359,14 +381,11 @@ def ingest_folder(spark: SparkSession, files: DataFrame, folder: str, load_no: i
         return spark.createDataFrame([], "file_id bigint, path string, table_name string, encoding string, "
                                          "status string, row_count bigint")
     refresh(spark, files, lake, until_load=load_no - 1)
-    plan = Refresh(files)
-    if folder == L.COVID_FOLDER:
-        status = plan.covid
-        apply_covid_load(lake, files, status, plan.covid_types(), load_no)
-    else:
-        status = plan.video
-        apply_video_load(lake, files, status, load_no)
-    return status.where(F.col("load_no") == load_no).select(*STATUS_COLUMNS)
+    run = _Run(spark, lake, files, uuid.uuid4().hex[:12])
+    run.apply([load_no], folders=[folder])
+    out = run.statuses.where((F.col("load_no") == load_no) & (F.col("folder") == folder)).select(*STATUS_COLUMNS)
+    run.drop_staging()
+    return out
 
 
 # ---------------------------------------------------------------- uploads
@@ -382,11 +401,11 @@ def upload_statuses(files: DataFrame) -> DataFrame:
     status = (F.when(~name_ok, F.lit("invalid_name"))
               .when(~F.col("readable"), F.lit("failed"))
               .otherwise(F.lit("created")))
-    return parsed.select(
+    return parsed.files.select(
         "file_id", "requested_table",
         F.when(name_ok, F.lower("requested_table")).alias("table_name"),
         status.alias("status"),
-        F.when(status == "created", F.size("rows")).otherwise(0).cast("bigint").alias("row_count"),
+        F.when(status == "created", F.col("line_count")).otherwise(0).cast("bigint").alias("row_count"),
         "load_no", "path",
     )
 
@@ -403,13 +422,13 @@ def import_uploads(spark: SparkSession, files: DataFrame, lake: Lake, preview_ro
                .where(F.col("__r") == 1).select("table_name", "file_id").collect())
     uploads = L.parse_files(files.where(F.col("folder") == L.UPLOAD_FOLDER), fallback=False)
     for r in winners:
-        one = uploads.where(F.col("file_id") == r["file_id"])
-        header = list(one.select("header").first()[0])
+        one = uploads.only([r["file_id"]])
+        header = list(one.files.select("header").first()[0])
         types = {x["position"]: x["data_type"] for x in file_column_types(one).collect()}
         columns = [(h, types.get(i + 1, "string")) for i, h in enumerate(header)]
-        lines = L.explode_rows(one, ["file_id", "load_no", "path"])
-        cols = [L.cast_text(F.element_at(F.col("values"), i + 1), t).alias(n) for i, (n, t) in enumerate(columns)]
-        rows = lines.select(F.col("load_no").alias("_load_no"), F.col("path").alias("_path"),
+        cols = [L.cast_text(L.missing_to_null(F.element_at(F.col("values"), i + 1)), t).alias(n)
+                for i, (n, t) in enumerate(columns)]
+        rows = one.lines.select(F.col("load_no").alias("_load_no"), F.col("path").alias("_path"),
                             F.col("line_no").alias("_line"), *cols)
         lake.replace(r["table_name"], rows)
         log.info("imported %s: %s", r["table_name"], [x.asDict() for x in lake.preview(r["table_name"], preview_rows).collect()])
@@ -431,13 +450,13 @@ def query_csv_file_encoding(spark, data_dir):
 
 
 def query_parse_video_files(spark, data_dir):
-    parsed = parsed_candidates(_landing(spark, data_dir), L.VIDEO_FOLDER).where(F.col("readable"))
-    return video_rows(parsed).drop("load_no", "path")
+    parsed = parsed_candidates(_landing(spark, data_dir), L.VIDEO_FOLDER)
+    return video_rows(parsed.readable_lines()).drop("load_no", "path")
 
 
 def query_parse_corona_cells(spark, data_dir):
-    parsed = parsed_candidates(_landing(spark, data_dir), L.COVID_FOLDER).where(F.col("readable"))
-    return L.cells(L.explode_rows(parsed, ["file_id"]), ["file_id"])
+    parsed = parsed_candidates(_landing(spark, data_dir), L.COVID_FOLDER)
+    return L.cells(parsed.readable_lines(), ["file_id"])
 
 
 def query_infer_csv_column_types(spark, data_dir):

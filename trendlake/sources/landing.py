@@ -1,10 +1,10 @@
 """Landing files: which files load into which table, how their bytes decode, and CSV parsing.
 
 The landing table holds one row per file found in a landing folder, with the file's bytes in
-``content``. Everything here is a narrow, per-row transformation on that table written with SQL
-built-ins (string splits and higher-order array functions), so it runs inside the scan's stage
-with no shuffle and no Python: decoding, splitting into records, splitting records into fields,
-checking field counts and typing cells all happen where the file's row already is.
+``content``. Parsing uses SQL built-ins only, so it runs in the JVM with no Python: a file is
+decoded and cut into records by one regular expression, records are exploded into rows, and
+each row's fields are parsed by Spark's own CSV parser (``from_csv``). Field counts are checked
+by counting commas outside quoted chunks, and per-file results are a partial aggregate.
 
 CSV dialect: a header row, commas, ``"`` quoting with ``""`` for a literal quote, quoted fields
 may hold commas, newlines and a final backslash (which escapes nothing), ``\\n`` line ends.
@@ -31,11 +31,6 @@ NULL_TOKENS = ("NA", "null", "")
 # A valid user-typed table name: ASCII letters, digits and underscores.
 TABLE_NAME_PATTERN = r"^[A-Za-z0-9_]+$"
 
-# Private-use markers for splitting outside quotes: the first escapes itself, the pair marks a cut.
-_ESC = "\u0001"
-_ESC_SELF = "\u0001\u0002"
-_CUT = "\u0001\u0003"
-
 # Inferred column types, and the patterns that decide them.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -107,68 +102,106 @@ def file_encodings(files: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV splitting
 
-def split_outside_quotes(text: Column, delimiter: str) -> Column:
-    """Split ``text`` at every ``delimiter`` that is not inside a double-quoted section.
+# One record: a run of quoted chunks and unquoted text up to a line end outside quotes. The
+# possessive quantifiers keep the regex linear and its recursion shallow on long fields.
+RECORD_PATTERN = '(?:"[^"]*+"|[^"\\r\\n]++)++'
+# A quoted chunk; a doubled quote inside a field splits it into adjacent chunks, which is harmless.
+QUOTED_PATTERN = '"[^"]*+"'
+# Options of the field parser: '"' quotes and escapes itself; a backslash is an ordinary character.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+
+def records(text: Column) -> Column:
+    """The text's records in order: line ends inside quotes stay in their record; blank lines vanish."""
+    return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
 
-    Splitting at '"' leaves the quoted sections at odd positions (a doubled quote opens and
-    closes an empty section, so it keeps the parity). Delimiters in even sections are turned
-    into a cut marker, the text is joined back and split at the markers. The marker's first
-    character is escaped in the text beforehand, so no text can imitate it.
-    """
-    escaped = F.replace(text, F.lit(_ESC), F.lit(_ESC_SELF))
-    sections = F.split(escaped, '"', -1)
-    marked = F.transform(
-        sections, lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(delimiter), F.lit(_CUT))).otherwise(s))
-    pieces = F.split(F.array_join(marked, '"'), _CUT, -1)
-    return F.transform(pieces, lambda p: F.replace(p, F.lit(_ESC_SELF), F.lit(_ESC)))
 
+def field_count(record: Column) -> Column:
+    """Number of fields of a record: one more than its commas outside quoted chunks."""
+    bare = F.regexp_replace(record, QUOTED_PATTERN, "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + F.lit(1)
 
-def unquote(field: Column) -> Column:
-    """Field text as written: surrounding quotes removed and doubled quotes made single."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+
+def _csv_schema(width: int) -> str:
+    return ", ".join(f"c{i} STRING" for i in range(max(width, 1)))
+
+
+def fields(record: Column, width: int, count: Column) -> Column:
+    """The record's first ``count`` field texts, unquoted, parsed by Spark's CSV parser.
+
+    Unquoted empty fields come back as NULL; quoted empty ones as ''. ``width`` must be at least
+    ``count``; fields beyond ``width`` are ignored (such a record fails the field-count check).
+    """
+    parsed = F.from_csv(record, F.lit(_csv_schema(width)), CSV_OPTIONS)
+    values = F.array(*[parsed.getField(f"c{i}") for i in range(max(width, 1))])
+    return F.slice(values, 1, F.least(count, F.lit(max(width, 1))))
 
 
 def missing_to_null(value: Column) -> Column:
+    """NULL for the missing-value tokens (and for NULL)."""
     return F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
-def records(text: Column) -> Column:
-    """The text's records (lines outside quotes), blank lines and a trailing '\\r' dropped."""
-    recs = F.transform(split_outside_quotes(text, "\n"), lambda r: F.regexp_replace(r, "\r$", ""))
-    return F.filter(recs, lambda r: r != "")
+class ParsedFiles:
+    """Landing files split into records and fields, as two DataFrames.
+
+    ``files``: one row per file with ``keep`` columns, ``encoding``, ``header`` (array of names),
+    ``line_count``, ``well_formed`` (every data line has the header's field count) and
+    ``readable`` (decodable and well formed). ``lines``: one row per data line of every file
+    with ``keep``, ``line_no`` (1-based), ``header`` and ``values`` (field texts as written,
+    missing tokens not yet turned to NULL).
+    """
 
+    def __init__(self, files: DataFrame, lines: DataFrame):
+        self.files = files
+        self.lines = lines
 
-def fields(record: Column) -> Column:
-    """The record's field texts, unquoted (missing tokens still as written)."""
-    return F.transform(split_outside_quotes(record, ","), unquote)
+    def only(self, file_ids: list[int]) -> "ParsedFiles":
+        keep = F.col("file_id").isin(file_ids)
+        return ParsedFiles(self.files.where(keep), self.lines.where(keep))
 
+    def readable_lines(self) -> DataFrame:
+        ok = self.files.where(F.col("readable")).select("file_id")
+        return self.lines.join(ok, on="file_id", how="left_semi")
 
-def parse_files(files: DataFrame, fallback: bool) -> DataFrame:
-    """One row per file with its decoded table of strings, still nested.
 
-    Adds: encoding, header (array of names), rows (array of field arrays, missing tokens as
-    NULL), well_formed (every data line has the header's field count; a header-only file is
-    well formed), and readable (decodable and well formed). Only per-row work: no shuffle.
+def parse_files(files: DataFrame, fallback: bool, keep: list[str] | None = None,
+                partitions: int | None = None) -> ParsedFiles:
+    """Decode and split landing files; see ``ParsedFiles``.
+
+    Files are first spread over ``partitions`` tasks by id (a landing table may be a single
+    Parquet row group); each file is decoded where it lands and its records are exploded into
+    rows, so a large file's lines are parsed as rows, not as one nested value. The header is
+    the first record (a first-match search, not a full split), and one small action finds the
+    widest header, which sizes the field parser's schema. Line counts and field-count checks
+    are a partial aggregate of the exploded lines.
     """
+    keep = list(keep or files.columns)
+    keep = [c for c in keep if c != "content"]
+    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.repartition(n, "file_id")
     text = decode_text(F.col("content"), fallback)
-    recs = records(text)
-    parsed = files.withColumn("encoding", encoding_of(F.col("content"), fallback)).withColumn("__recs", recs)
-    header = F.when(F.size("__recs") > 0, fields(F.element_at("__recs", 1)))
-    body = F.slice("__recs", 2, F.greatest(F.size("__recs") - 1, F.lit(0)))
-    parsed = parsed.withColumn("header", header).withColumn(
-        "rows", F.transform(body, lambda r: F.transform(fields(r), missing_to_null)))
-    well = F.coalesce(F.forall("rows", lambda r: F.size(r) == F.size("header")), F.lit(True)) & F.col("header").isNotNull()
-    return (parsed.drop("__recs")
-            .withColumn("well_formed", well)
+    decoded = spread.select(*keep, encoding_of(F.col("content"), fallback).alias("encoding"), text.alias("__text"))
+    head = F.regexp_extract(F.col("__text"), RECORD_PATTERN, 0)
+    with_head = decoded.withColumn("__head", F.when(head != "", head)).withColumn(
+        "__hcount", F.when(F.col("__head").isNotNull(), field_count(F.col("__head"))))
+    width = with_head.agg(F.max("__hcount")).first()[0] or 1
+    header = F.when(F.col("__head").isNotNull(), fields(F.col("__head"), width, F.col("__hcount")))
+    with_header = with_head.withColumn("header", header)
+    exploded = with_header.select(*keep, "header", "__hcount",
+                                  F.posexplode(records(F.col("__text"))).alias("__pos", "__rec")).where(F.col("__pos") > 0)
+    lines = exploded.select(
+        *keep, F.col("__pos").cast("bigint").alias("line_no"), "header",
+        fields(F.col("__rec"), width, F.col("__hcount")).alias("values"),
+        (field_count(F.col("__rec")) == F.col("__hcount")).alias("__ok"),
+    )
+    checks = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("line_count"), F.bool_and("__ok").alias("__all_ok"))
+    info = with_header.select(*keep, "encoding", "header").join(checks, on="file_id", how="left")
+    info = (info.withColumn("line_count", F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint"))
+            .withColumn("well_formed", F.col("header").isNotNull() & F.coalesce(F.col("__all_ok"), F.lit(True)))
+            .drop("__all_ok")
             .withColumn("readable", F.col("encoding").isNotNull() & F.col("well_formed")))
-
-
-def explode_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per data line: ``keep`` columns, line_no (1-based), header and the line's values."""
-    return parsed.select(*keep, "header", F.posexplode("rows").alias("__pos", "values")).select(
-        *keep, (F.col("__pos") + 1).cast("bigint").alias("line_no"), "header", "values")
+    return ParsedFiles(info, lines.drop("__ok"))
 
 
 def cells(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -176,13 +209,14 @@ def cells(lines: DataFrame, keep: list[str]) -> DataFrame:
     z = F.arrays_zip(F.col("header").alias("name"), F.col("values").alias("value"))
     out = lines.select(*keep, "line_no", F.posexplode(z).alias("__i", "__c"))
     return out.select(*keep, "line_no", F.col("__c.name").alias("column_name"),
-                      (F.col("__i") + 1).cast("int").alias("position"), F.col("__c.value").alias("value"))
+                      (F.col("__i") + 1).cast("int").alias("position"),
+                      missing_to_null(F.col("__c.value")).alias("value"))
 
 
 def value_of(column_name: str) -> Column:
-    """The value of the named header column on an exploded line, NULL when the header lacks it."""
+    """The value of the named header column on a line, NULL when missing or absent from the header."""
     idx = F.array_position(F.col("header"), F.lit(column_name))
-    return F.when(idx > 0, F.element_at(F.col("values"), idx.cast("int")))
+    return F.when(idx > 0, missing_to_null(F.element_at(F.col("values"), idx.cast("int"))))
 
 
 # ---------------------------------------------------------------- typing cells
@@ -238,10 +272,10 @@ def infer_types(cell_rows: DataFrame, columns: DataFrame) -> DataFrame:
                          dtype.alias("data_type"))
 
 
-def header_columns(parsed: DataFrame) -> DataFrame:
-    """(file_id, position, column_name, has_lines) for every header column of the parsed files."""
-    return parsed.select("file_id", (F.size("rows") > 0).alias("has_lines"),
-                         F.posexplode("header").alias("__i", "column_name")).select(
+def header_columns(files: DataFrame) -> DataFrame:
+    """(file_id, position, column_name, has_lines) for every header column of parsed files."""
+    return files.select("file_id", (F.col("line_count") > 0).alias("has_lines"),
+                        F.posexplode("header").alias("__i", "column_name")).select(
         "file_id", (F.col("__i") + 1).cast("int").alias("position"), "column_name", "has_lines")
 
 

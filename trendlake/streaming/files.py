@@ -37,7 +37,7 @@ def apply_video_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     _record(lake, statuses, batch_id)
     names = [n for n, _ in I.VIDEO_COLUMNS]
     for table, file_ids in sorted(_loaded(statuses).items()):
-        rows = I._with_bookkeeping(I.video_rows(parsed.where(F.col("file_id").isin(file_ids))), names)
+        rows = I._with_bookkeeping(I.video_rows(parsed.only(file_ids).lines), names)
         I.merge_into(lake, table, rows, I.VIDEO_KEYS, I.VIDEO_COLUMNS, first_files=0)
 
 
@@ -51,7 +51,7 @@ def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
                               for x in (F.lit(t), F.array(*[F.lit(c) for c in cols]))])
         colset = F.array_sort(F.array_distinct(F.coalesce(F.col("header"), F.array().cast("array<string>"))))
         expected = F.try_element_at(sets, F.col("table_name"))
-        clash = parsed.select("file_id", (expected.isNotNull() & (expected != colset)).alias("__clash"))
+        clash = parsed.files.select("file_id", (expected.isNotNull() & (expected != colset)).alias("__clash"))
         statuses = statuses.join(clash, on="file_id").withColumn(
             "status", F.when((F.col("status") == I.LOADED) & F.col("__clash"), F.lit(I.REJECTED))
             .otherwise(F.col("status"))).withColumn(
@@ -61,7 +61,7 @@ def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     loaded = _loaded(statuses)
     if not loaded:
         return
-    file_types = I.file_column_types(parsed.where(F.col("file_id").isin([f for ids in loaded.values() for f in ids])))
+    file_types = I.file_column_types(parsed.only([f for ids in loaded.values() for f in ids]))
     for table, file_ids in sorted(loaded.items()):
         found = {}
         for r in file_types.where(F.col("file_id").isin(file_ids)).collect():
@@ -69,9 +69,9 @@ def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         stored = _stored_types(lake, table)
         for c, t in stored.items():
             found.setdefault(c, []).append(t)
-        order = list(stored) or list(parsed.where(F.col("file_id") == file_ids[0]).select("header").first()[0])
+        order = list(stored) or list(parsed.files.where(F.col("file_id") == file_ids[0]).select("header").first()[0])
         columns = [(c, L.widen([t for t in found.get(c, []) if t])) for c in order]
-        rows = I._with_bookkeeping(I.covid_rows(parsed.where(F.col("file_id").isin(file_ids)), columns), order)
+        rows = I._with_bookkeeping(I.covid_rows(parsed.only(file_ids).lines, columns), order)
         I.merge_into(lake, table, rows, I.covid_keys(table), columns, first_files=0)
 
 
