@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.session import checkpoint_root
+
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 WHISKER_IQR = 1.5
 
@@ -36,14 +38,17 @@ def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     """Non-NULL values of ``value`` with their 0-based rank inside their group, ascending.
 
     Output columns: the group columns, ``__v`` and ``__rank``. Equal values get consecutive
-    ranks in an unspecified order, which cannot change any value picked by rank.
+    ranks in an unspecified order, which cannot change any value picked by rank. The numbered
+    values are checkpointed (to the session's checkpoint folder) so that the per-partition
+    counts and the rows they number come from one materialisation, whatever is recomputed later.
     """
     groups = list(groups)
+    checkpoint_root(df.sparkSession)
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("__v"))
     spread = vals.repartitionByRange(*[F.col(g) for g in groups], F.col("__v")).sortWithinPartitions(*groups, "__v")
     numbered = spread.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__idx", F.monotonically_increasing_id() - F.spark_partition_id().cast("bigint") * F.lit(1 << 33)
-    )
+    ).checkpoint(eager=True)
     pieces = numbered.groupBy("__pid", *groups).agg(F.count(F.lit(1)).alias("__cnt"), F.min("__idx").alias("__first"))
     before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0).cast("bigint")))
@@ -78,7 +83,8 @@ def exact_box(df: DataFrame, value: str, groups: Sequence[str] = (), whisker_iqr
         *gcols,
         F.explode(F.array_distinct(F.array(*[F.col(f"__{q}_{s}") for q, _ in QUARTILES for s in ("lo", "hi")]))).alias("__rank"),
     )
-    picked = ranked_values(src, gcols, value).join(wanted, on=[*gcols, "__rank"])
+    ranked = ranked_values(src, gcols, value)
+    picked = ranked.join(wanted, on=[*gcols, "__rank"])
     at_rank = picked.join(plan, on=gcols)
     aggs = []
     for name, _ in QUARTILES:
@@ -94,8 +100,7 @@ def exact_box(df: DataFrame, value: str, groups: Sequence[str] = (), whisker_iqr
     fences = quart.select(*gcols, "q1", "median", "q3",
                           (F.col("q1") - F.lit(whisker_iqr) * iqr).alias("__lo_fence"),
                           (F.col("q3") + F.lit(whisker_iqr) * iqr).alias("__hi_fence"))
-    vals = src.where(F.col(value).isNotNull()).select(*gcols, F.col(value).cast("double").alias("__v"))
-    whiskers = vals.join(fences.select(*gcols, "__lo_fence", "__hi_fence"), on=gcols).groupBy(*gcols).agg(
+    whiskers = ranked.select(*gcols, "__v").join(fences.select(*gcols, "__lo_fence", "__hi_fence"), on=gcols).groupBy(*gcols).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo_fence"), F.col("__v"))).alias("lower_whisker"),
         F.max(F.when(F.col("__v") <= F.col("__hi_fence"), F.col("__v"))).alias("upper_whisker"),
     )
