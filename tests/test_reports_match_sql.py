@@ -49,6 +49,8 @@ CASES = [
     (epidemic.query_covid_outcome_rates, epidemic.OUTCOME_RATES_SQL),
     (epidemic.query_covid_country_report, epidemic.COUNTRY_REPORT_SQL),
     (profiling.query_table_row_counts, profiling.TABLE_ROW_COUNTS_SQL),
+    (videos.query_video_trending_days, videos.TRENDING_DAYS_SQL),
+    (epidemic.query_covid_continent_totals, epidemic.CONTINENT_TOTALS_SQL),
 ]
 
 

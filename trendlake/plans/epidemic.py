@@ -86,6 +86,23 @@ def country_report(countries: DataFrame, k: int = 20, exclude: str | None = WORL
     )
 
 
+def continent_totals(countries: DataFrame, exclude: str | None = WORLD) -> DataFrame:
+    """Per continent: regions, and sums of cases, deaths, recoveries and active cases.
+
+    The aggregate row (exact name 'World') is left out, so continents add up to the regions only.
+    """
+    rows = countries
+    if exclude is not None:
+        rows = rows.where(F.col("country_region").isNull() | (F.col("country_region") != F.lit(exclude)))
+    return rows.groupBy("continent").agg(
+        F.count(F.lit(1)).alias("regions"),
+        F.sum("total_cases").alias("total_cases"),
+        F.sum("total_deaths").alias("total_deaths"),
+        F.sum("total_recovered").alias("total_recovered"),
+        F.sum("active_cases").alias("active_cases"),
+    )
+
+
 # ---------------------------------------------------------------- queries over a data folder
 
 def _stored_countries(spark: SparkSession, data_dir: str, keep: str = "first") -> DataFrame:
@@ -120,6 +137,10 @@ def query_covid_country_report(spark, data_dir, k=20):
     return country_report(_stored_countries(spark, data_dir), k)
 
 
+def query_covid_continent_totals(spark, data_dir):
+    return continent_totals(_stored_countries(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 def _pct_sql(part: str, whole: str) -> str:
@@ -168,3 +189,11 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_cases DESC NULLS LAST, country_reg
 FROM ({MERGE_REGION_REPORTS_SQL}) WHERE country_region IS NOT NULL AND country_region <> 'World'
 ORDER BY rank LIMIT 20
 """
+
+CONTINENT_TOTALS_SQL = f"""
+SELECT continent, COUNT(*) AS regions, CAST(SUM(total_cases) AS BIGINT) AS total_cases,
+       CAST(SUM(total_deaths) AS BIGINT) AS total_deaths, CAST(SUM(total_recovered) AS BIGINT) AS total_recovered,
+       CAST(SUM(active_cases) AS BIGINT) AS active_cases
+FROM ({MERGE_REGION_REPORTS_SQL}) WHERE country_region IS NULL OR country_region <> 'World'
+GROUP BY continent
+"""

@@ -223,6 +223,29 @@ def distinct_videos_approx(trends: DataFrame, rsd: float = 0.01,
     return out.select("country", F.coalesce("exact", "estimate").cast("bigint").alias("approx_videos"))
 
 
+def trending_date(text: str = "trending_date"):
+    """The trending day written as 'yy.dd.mm' as a date; NULL when unreadable."""
+    parts = F.split(F.col(text), r"\.", -1)
+    iso = F.concat(F.lit("20"), parts[0], F.lit("-"), parts[2], F.lit("-"), parts[1])
+    ok = F.col(text).rlike(r"^\d{2}\.\d{2}\.\d{2}$")
+    return F.when(ok, iso.try_cast("date"))
+
+
+def trending_days(trends: DataFrame) -> DataFrame:
+    """Per (country, video id): distinct trending days, first and last trending day, peak views.
+
+    A video trends on many days and each day may be delivered by several loads; days count once.
+    One aggregation with map-side partial aggregates (a hot video costs one row per task).
+    """
+    keyed = trends.where(F.col("video_id").isNotNull()).withColumn("__day", trending_date())
+    return keyed.groupBy("country", "video_id").agg(
+        F.countDistinct("__day").alias("trending_days"),
+        F.min("__day").alias("first_trending_day"),
+        F.max("__day").alias("last_trending_day"),
+        F.max("views").alias("peak_views"),
+    )
+
+
 def merge_video_rows(trends: DataFrame) -> DataFrame:
     """One row per (country, video id), the first delivered; NULL ids collapse only when equal."""
     return merge_by_key(trends, VIDEO_KEY, keep="first", tie_cols=["source_file"])
@@ -339,8 +362,31 @@ def query_video_category_stats_merged(spark, data_dir):
     return category_stats_merged(_trends(spark, data_dir))
 
 
+def video_table_name(country: str) -> str:
+    """Lake table of one country's merged trending rows, e.g. ``youtube_usvideos``."""
+    return f"youtube_{country.lower()}videos"
+
+
+def publish_video_tables(lake, merged: DataFrame) -> DataFrame:
+    """Write the merged rows as one lake table per country; return their union as read back."""
+    names = lake.replace_per_value(merged, "country", video_table_name)
+    if not names:
+        return merged.limit(0)
+    out = lake.read(names[0])
+    for n in names[1:]:
+        out = out.unionByName(lake.read(n))
+    nulls = merged.where(F.col("country").isNull())
+    return out.unionByName(nulls)
+
+
+def query_video_trending_days(spark, data_dir):
+    return trending_days(_trends(spark, data_dir))
+
+
 def query_merge_video_loads(spark, data_dir):
-    return merge_video_rows(_trends(spark, data_dir))
+    from trendlake.plans.lake import Lake
+
+    return publish_video_tables(Lake.fresh(spark, "videolake"), merge_video_rows(_trends(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
@@ -531,3 +577,13 @@ CATEGORY_STATS_MERGED_SQL = f"""
 SELECT country, category_name, {_CATEGORY_AGGS_SQL}
 FROM (SELECT *, {CATEGORY_LABEL_SQL_EXPR} AS category_name FROM ({_MERGE_VIDEO_SQL})) GROUP BY country, category_name
 """
+
+TRENDING_DAYS_SQL = """
+SELECT country, video_id, COUNT(DISTINCT d) AS trending_days, MIN(d) AS first_trending_day,
+       MAX(d) AS last_trending_day, MAX(views) AS peak_views
+FROM (SELECT *, CASE WHEN regexp_full_match(trending_date, '\\d{2}\\.\\d{2}\\.\\d{2}')
+                     THEN TRY_CAST('20' || split_part(trending_date, '.', 1) || '-' || split_part(trending_date, '.', 3)
+                                   || '-' || split_part(trending_date, '.', 2) AS DATE) END AS d
+      FROM trend_rows WHERE video_id IS NOT NULL)
+GROUP BY country, video_id
+"""
