@@ -77,3 +77,26 @@ def test_superseded_plus_kept_cover_all_positions(spark, sf001):
     kept = videos.merge_video_rows(rows).where(F.col("video_id").isNotNull()).select("load_no", "source_file", "row_no")
     allpos = rows.where(F.col("video_id").isNotNull()).select("load_no", "source_file", "row_no").distinct()
     assert spark_rows(sup.unionByName(kept)) == spark_rows(allpos)
+
+
+def test_landing_stream_restart_gives_same_tables(spark, sf0001, tmp_path):
+    from trendlake.plans.lake import Lake
+    from trendlake.streaming import files as SF
+
+    files = spark.read.parquet(f"{sf0001}/landing_files.parquet")
+    loads_present = sorted(r[0] for r in files.select("load_no").distinct().collect())
+    cut = loads_present[len(loads_present) // 2]
+    src = str(tmp_path / "src")
+    schema = _by_load(spark, files.where(F.col("load_no") <= cut), src)
+    lake = Lake(spark, "t_stream_restart", str(tmp_path / "lake"))
+    ckpt = str(tmp_path / "ckpt")
+    SF.run_landing_stream(spark, src, schema, lake, "youtube", ckpt, files_per_batch=2)
+    files.where(F.col("load_no") > cut).repartition("load_no").write.mode("append").partitionBy("load_no").parquet(src)
+    SF.run_landing_stream(spark, src, schema, lake, "youtube", ckpt, files_per_batch=3)
+    once = Lake(spark, "t_stream_once", str(tmp_path / "once"))
+    src2 = str(tmp_path / "src2")
+    _by_load(spark, files, src2)
+    SF.run_landing_stream(spark, src2, schema, once, "youtube", str(tmp_path / "ckpt2"), files_per_batch=50)
+    assert spark_rows(SF.folder_tables(lake, "youtube")) == spark_rows(SF.folder_tables(once, "youtube"))
+    for name in once.names():
+        assert spark_rows(lake.read(name)) == spark_rows(once.read(name))

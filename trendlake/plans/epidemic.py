@@ -141,7 +141,7 @@ def query_covid_continent_totals(spark, data_dir):
     return continent_totals(_stored_countries(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- DuckDB statements of the results, used by the tests
 
 def _pct_sql(part: str, whole: str) -> str:
     return f"CASE WHEN {whole} = 0 THEN NULL ELSE CAST({part} AS DOUBLE) / CAST({whole} AS DOUBLE) * 100.0 END"

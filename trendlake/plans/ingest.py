@@ -12,7 +12,7 @@ merged first, then video files:
   part only collapse with rows equal in every column.
 
 All checks are vectorised over the landing table (one row per file, no shuffle); only file
-names, statuses and column lists reach the driver. The refresh applies pending loads one at a
+names, statuses and column lists reach Spark's driver. The refresh applies pending loads one at a
 time and notes each in the lake's progress table, so a stop and rerun neither skips nor repeats a
 load: a table that already holds rows of a load is not merged with that load again.
 """
@@ -247,7 +247,7 @@ class Refresh:
 
 
 class _Run:
-    """The staged inputs of one refresh run and the small metadata the driver steps through."""
+    """The staged inputs of one refresh run and the small metadata Spark's driver steps through."""
 
     def __init__(self, spark: SparkSession, lake: Lake, files: DataFrame, run_id: str):
         self.lake, self.run_id = lake, run_id
@@ -316,14 +316,14 @@ def applied_loads(lake: Lake) -> set[int]:
 
 
 def refresh(spark: SparkSession, files: DataFrame, lake: Lake, run_id: str | None = None,
-            until_load: int | None = None, loads_per_step: int = 1) -> DataFrame:
+            until_load: int | None = None, loads_per_step: int = 1, note_every: int = 16) -> DataFrame:
     """Apply every pending load in load order, epidemic files before video files; return file statuses.
 
-    Loads are applied ``loads_per_step`` at a time (one by default). A step is noted in the lake's
-    progress table only after all its tables are published, and a table that already holds a
-    load's rows is not merged with it again, so a rerun after a stop at any point gives the same
-    lake. Loads that feed no table are noted together with the next step. ``until_load`` stops
-    after that load.
+    Loads are applied ``loads_per_step`` at a time (one by default). Each table records the
+    loads it holds (its rows' ``_load_no``), and a table is never merged again with a load it
+    already holds, so a rerun after a stop at any point neither repeats nor skips a load. Applied
+    loads are also noted in the lake's progress table every ``note_every`` steps and at the end,
+    after the tables of those steps are published. ``until_load`` stops after that load.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     lake.recover()
@@ -332,20 +332,24 @@ def refresh(spark: SparkSession, files: DataFrame, lake: Lake, run_id: str | Non
     pending = [n for n in run.loads if n not in done and (until_load is None or n <= until_load)]
     with_work = {x[0] for x in run.loaded}
     step: list[int] = []
-    quiet: list[int] = []
+    unnoted: list[int] = []
+    steps = 0
     for load_no in pending:
+        unnoted.append(load_no)
         if load_no not in with_work:
-            quiet.append(load_no)
             continue
         step.append(load_no)
         if len(step) >= loads_per_step:
             run.apply(step)
-            run.note_applied(quiet + step)
-            step, quiet = [], []
+            step = []
+            steps += 1
+            if steps % note_every == 0:
+                run.note_applied(unnoted)
+                unnoted = []
     if step:
         run.apply(step)
-    if step or quiet:
-        run.note_applied(quiet + step)
+    if unnoted:
+        run.note_applied(unnoted)
     for r in run.statuses.where(F.col("status") != LOADED).collect():
         log.warning("load %s: %s file %s (%s)", r["load_no"], r["status"], r["path"], r["encoding"])
     run.drop_staging()

@@ -98,7 +98,7 @@ def query_superseded_rows(spark, data_dir):
     return out.select("load_no", "source_file", "row_no", "country", "video_id", "kept_load_no", "kept_row_no")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- DuckDB statements of the results, used by the tests
 
 def keep_one_sql(table: str, keys: list[str], others: list[str], keep: str = "first", null_match: bool = False) -> str:
     """DuckDB statement of the keyed merge, for comparing results in tests."""

@@ -389,7 +389,7 @@ def query_merge_video_loads(spark, data_dir):
     return publish_video_tables(Lake.fresh(spark, "videolake"), merge_video_rows(_trends(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+# ---------------------------------------------------------------- DuckDB statements of the results, used by the tests
 
 _LABELS_VALUES = ", ".join(f"({k}, '{v}')" for k, v in CATEGORY_NAMES.items())
 CATEGORY_LABEL_SQL_EXPR = (
