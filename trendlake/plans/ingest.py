@@ -367,8 +367,8 @@ def lake_summary(lake: Lake, statuses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- single-folder ingestion
 
 def _smallest_load(files: DataFrame, folder: str) -> int | None:
-    """The first load that delivered a candidate file to the folder."""
-    return candidates(files, folder).agg(F.min("load_no")).first()[0]
+    """The first load that delivered any file to the folder (it may hold no loadable file)."""
+    return files.where(F.col("folder") == folder).agg(F.min("load_no")).first()[0]
 
 
 def ingest_folder(spark: SparkSession, files: DataFrame, folder: str, load_no: int | None = None,
