@@ -11,10 +11,11 @@ merged first, then video files:
   merged by the table's key, keeping the earliest row by (load, path, line); rows with a NULL key
   part only collapse with rows equal in every column.
 
-All checks are vectorised over the landing table (one row per file, no shuffle); only file
-names, statuses and column lists reach Spark's driver. The refresh applies pending loads one at a
-time and notes each in the lake's progress table, so a stop and rerun neither skips nor repeats a
-load: a table that already holds rows of a load is not merged with that load again.
+All checks are vectorised over the landing table; only file names, statuses and column lists
+reach Spark's driver. The refresh applies each table's pending loads one at a time in load order
+(different tables in parallel) and notes applied loads in the lake's progress table, so a stop
+and rerun neither skips nor repeats a load: a table that already holds rows of a load is not
+merged with that load again.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -255,7 +257,8 @@ class _Run:
         lake.append(STATUS_TABLE, plan.statuses.withColumn("run_id", F.lit(run_id)))
         self.statuses = lake.stored(STATUS_TABLE).where(F.col("run_id") == run_id)
         self.lines_table = f"_lake_lines_{run_id}"
-        lake.replace(self.lines_table, plan.loaded_lines())
+        # Partitioned by load, so each step reads only the lines of the loads it applies.
+        lake.replace(self.lines_table, plan.loaded_lines(), partition_by="load_no")
         self.lines = lake.stored(self.lines_table)
         self.types = {(r["table_name"], r["column_name"]): r["data_type"] for r in plan.covid_types().collect()}
         heads = {r["file_id"]: list(r["header"] or []) for r in
@@ -284,7 +287,8 @@ class _Run:
                 self.held[table] = max(x[0] for x in items)
 
     def _merge(self, folder: str, table: str, items: list[tuple]) -> None:
-        lines = self.lines.where(F.col("file_id").isin([x[4] for x in items]))
+        lines = self.lines.where(F.col("load_no").isin(sorted({x[0] for x in items}))
+                                 & F.col("file_id").isin([x[4] for x in items]))
         if folder == L.VIDEO_FOLDER:
             names = [n for n, _ in VIDEO_COLUMNS]
             incoming = _with_bookkeeping(video_rows(lines), names)
@@ -316,40 +320,46 @@ def applied_loads(lake: Lake) -> set[int]:
 
 
 def refresh(spark: SparkSession, files: DataFrame, lake: Lake, run_id: str | None = None,
-            until_load: int | None = None, loads_per_step: int = 1, note_every: int = 16) -> DataFrame:
+            until_load: int | None = None, loads_per_step: int = 1, parallel_tables: int = 4) -> DataFrame:
     """Apply every pending load in load order, epidemic files before video files; return file statuses.
 
-    Loads are applied ``loads_per_step`` at a time (one by default). Each table records the
-    loads it holds (its rows' ``_load_no``), and a table is never merged again with a load it
-    already holds, so a rerun after a stop at any point neither repeats nor skips a load. Applied
-    loads are also noted in the lake's progress table every ``note_every`` steps and at the end,
-    after the tables of those steps are published. ``until_load`` stops after that load.
+    Every file feeds exactly one table and all statuses are decided up front from the ordered
+    history, so tables are independent: each table takes its pending loads strictly in load
+    order, ``loads_per_step`` at a time (one by default), while up to ``parallel_tables`` tables
+    are brought forward at once as concurrent Spark jobs. Each table records the loads it holds
+    (its rows' ``_load_no``) and is never merged again with a load it already holds, so a rerun
+    after a stop at any point neither repeats nor skips a load. Applied loads are noted in the
+    lake's progress table once every table is published. ``until_load`` stops after that load.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     lake.recover()
     run = _Run(spark, lake, files, run_id)
     done = applied_loads(lake)
     pending = [n for n in run.loads if n not in done and (until_load is None or n <= until_load)]
-    with_work = {x[0] for x in run.loaded}
-    step: list[int] = []
-    unnoted: list[int] = []
-    steps = 0
-    for load_no in pending:
-        unnoted.append(load_no)
-        if load_no not in with_work:
-            continue
-        step.append(load_no)
-        if len(step) >= loads_per_step:
-            run.apply(step)
-            step = []
-            steps += 1
-            if steps % note_every == 0:
-                run.note_applied(unnoted)
-                unnoted = []
-    if step:
-        run.apply(step)
-    if unnoted:
-        run.note_applied(unnoted)
+    wanted = set(pending)
+    per_table: dict[tuple[str, str], list[tuple]] = {}
+    for item in run.loaded:
+        load_no, folder, table = item[0], item[1], item[2]
+        if load_no in wanted and load_no > run.held.get(table, -1):
+            per_table.setdefault((folder, table), []).append(item)
+
+    def bring_forward(key: tuple[str, str]) -> None:
+        folder, table = key
+        items = per_table[key]
+        loads = sorted({x[0] for x in items})
+        for i in range(0, len(loads), loads_per_step):
+            step = set(loads[i:i + loads_per_step])
+            run._merge(folder, table, [x for x in items if x[0] in step])
+
+    order = sorted(per_table, key=lambda k: (k[0] != L.COVID_FOLDER, min(x[0] for x in per_table[k]), k[1]))
+    if parallel_tables > 1 and len(order) > 1:
+        with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+            list(pool.map(bring_forward, order))
+    else:
+        for key in order:
+            bring_forward(key)
+    if pending:
+        run.note_applied(pending)
     for r in run.statuses.where(F.col("status") != LOADED).collect():
         log.warning("load %s: %s file %s (%s)", r["load_no"], r["status"], r["path"], r["encoding"])
     run.drop_staging()
