@@ -258,7 +258,7 @@ class _Run:
         self.statuses = lake.stored(STATUS_TABLE).where(F.col("run_id") == run_id)
         self.lines_table = f"_lake_lines_{run_id}"
         # Partitioned by load, so each step reads only the lines of the loads it applies.
-        lake.replace(self.lines_table, plan.loaded_lines(), partition_by="load_no")
+        lake.create_partitioned(self.lines_table, plan.loaded_lines(), "load_no")
         self.lines = lake.stored(self.lines_table)
         self.types = {(r["table_name"], r["column_name"]): r["data_type"] for r in plan.covid_types().collect()}
         heads = {r["file_id"]: list(r["header"] or []) for r in

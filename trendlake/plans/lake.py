@@ -88,14 +88,11 @@ class Lake:
 
     # ------------------------------------------------------------ writes
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame) -> None:
         """Publish ``rows`` as table ``name``, replacing it only after the new rows are complete."""
         staging, old = name + STAGING_SUFFIX, name + OLD_SUFFIX
         self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(staging)}")
-        writer = rows.write.format("parquet").mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.saveAsTable(self.ident(staging))
+        rows.write.format("parquet").mode("overwrite").saveAsTable(self.ident(staging))
         if self.exists(name):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(old)}")
             self.spark.sql(f"ALTER TABLE {self.ident(name)} RENAME TO {self.ident(old)}")
@@ -140,6 +137,10 @@ class Lake:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(staging)}")
         return names
 
+    def create_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
+        """Create a new table partitioned by ``column`` (for a run's own staging data; never renamed)."""
+        rows.write.format("parquet").mode("errorifexists").partitionBy(column).saveAsTable(self.ident(name))
+
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.format("parquet").mode("append").saveAsTable(self.ident(name))
 
