@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,22 +119,25 @@ class Lake:
             if n.endswith(STAGING_SUFFIX) and self.exists(n):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(n)}")
 
-    def replace_per_value(self, rows: DataFrame, column: str, name_of) -> list[str]:
+    def replace_per_value(self, rows: DataFrame, column: str, name_of, parallel: int = 4) -> list[str]:
         """Publish one table per value of ``column``, named ``name_of(value)``; returns the names.
 
         The rows are written once, partitioned by ``column``, into a staging table of this run;
-        each table is then published from its own partition (partition pruning), and the staging
-        table is dropped. NULL values of ``column`` are not published.
+        each table is then published from its own partition (partition pruning), up to
+        ``parallel`` at once, and the staging table is dropped. NULL values are not published.
         """
         staging = f"_lake_split_{uuid.uuid4().hex[:12]}"
-        rows.write.format("parquet").mode("overwrite").partitionBy(column).saveAsTable(self.ident(staging))
+        self.create_partitioned(staging, rows, column)
         staged = self.stored(staging)
         values = sorted(r[0] for r in staged.select(column).distinct().collect() if r[0] is not None)
-        names = []
-        for v in values:
+
+        def publish(v) -> str:
             name = name_of(v)
             self.replace(name, staged.where(F.col(column) == F.lit(v)).select(*rows.columns))
-            names.append(name)
+            return name
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            names = list(pool.map(publish, values))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(staging)}")
         return names
 
