@@ -76,3 +76,14 @@ def test_quartiles_of_a_hot_group(spark):
         assert n == len(vals)
         assert abs(q1 - hazen(vals, 0.25)) < 1e-9 and abs(med - hazen(vals, 0.5)) < 1e-9
         assert abs(q3 - hazen(vals, 0.75)) < 1e-9
+
+
+def test_drop_if_earlier_against_brute_force(spark):
+    from trendlake.operators.merge import drop_if_earlier
+
+    rows = _rows(1200)
+    df = spark.createDataFrame(rows, "load_no bigint, row_no bigint, k string, v bigint").repartition(6)
+    expected = sorted(r for r in rows
+                      if r[2] is None or not any(b[2] == r[2] and b[:2] < r[:2] for b in rows))
+    got = sorted(tuple(x) for x in drop_if_earlier(df, df, ["k"]).collect())
+    assert got == expected

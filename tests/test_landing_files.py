@@ -146,3 +146,19 @@ def test_import_and_drop(spark, tmp_path):
     assert lake.drop("TBL") and lake.names() == []
     with pytest.raises(ValueError):
         lake.drop("tbl", if_exists=False)
+
+
+def test_real_folder_loads_like_the_landing_table(spark, tmp_path):
+    from trendlake.sources.folders import landing_from_folder
+
+    folder = tmp_path / "corona"
+    folder.mkdir()
+    (folder / "day_wise.csv").write_bytes(b"Date,New cases\n2020-01-01,3\n2020-01-01,4\n")
+    (folder / "notes.json").write_bytes(b"{}")
+    (folder / "_hidden.csv").write_bytes(b"Date\n1\n")
+    files = landing_from_folder(spark, str(folder), "corona", 1)
+    names = {r.file_name: r.table_name for r in L.list_files(files).collect()}
+    assert names == {"day_wise.csv": "day_wise", "notes.json": None}
+    lake = Lake(spark, "t_folder_lake", str(tmp_path / "lake"))
+    I.refresh(spark, files, lake)
+    assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 3), ("2020-01-01", 4)]

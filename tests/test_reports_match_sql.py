@@ -40,6 +40,7 @@ CASES = [
     (loads.query_upsert_day_totals_latest, loads.UPSERT_DAY_TOTALS_SQL),
     (loads.query_union_loads, loads.UNION_LOADS_SQL),
     (loads.query_distinct_rows, loads.DISTINCT_DAY_TOTALS_SQL),
+    (loads.query_anti_join_earlier, loads.ANTI_JOIN_EARLIER_SQL),
     (loads.query_superseded_rows, loads.SUPERSEDED_ROWS_SQL),
     (epidemic.query_covid_global_totals, epidemic.GLOBAL_TOTALS_SQL),
     (epidemic.query_covid_global_totals_latest, epidemic.GLOBAL_TOTALS_LATEST_SQL),

@@ -69,6 +69,28 @@ def merge_by_key(
     return rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def drop_if_earlier(rows: DataFrame, batch: DataFrame, keys: Sequence[str],
+                    order_cols: Sequence[str] = POSITION_COLS) -> DataFrame:
+    """Rows of ``rows`` for which ``batch`` holds no row with the same key at an earlier position.
+
+    A correlated NOT EXISTS written as an anti join: the batch is first reduced to its earliest
+    position per key (a partial aggregate, so a hot key costs one row per map task), then rows
+    whose position is later than that are dropped. NULL key parts never match, and a row is not
+    dropped by a copy of itself (same position), so verbatim copies survive together.
+    """
+    keys = list(keys)
+    order_cols = list(order_cols)
+    first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("__first")
+    earliest = batch.where(~any_null(keys)).groupBy(*keys).agg(first)
+    earliest = earliest.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
+    cond = None
+    for k in keys:
+        eq = rows[k] == earliest[f"__k_{k}"]
+        cond = eq if cond is None else cond & eq
+    later = F.struct(*[rows[c] for c in order_cols]) > earliest["__first"]
+    return rows.join(earliest, on=cond & later, how="left_anti")
+
+
 def distinct_rows(rows: DataFrame, position_cols: Sequence[str] = POSITION_COLS) -> DataFrame:
     """Whole-row distinct ignoring the position columns, NULLs equal and doubles compared by value.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.merge import distinct_rows, merge_by_key, superseded_rows, union_by_name
+from trendlake.operators.merge import distinct_rows, drop_if_earlier, merge_by_key, superseded_rows, union_by_name
 from trendlake.sources.tables import read_table
 
 # Merge keys of the stored tables.
@@ -87,6 +87,12 @@ def query_union_loads(spark, data_dir, first_load=None, second_load=None):
     return stack_loads(read_table(spark, data_dir, "region_reports"), first_load, second_load)
 
 
+def query_anti_join_earlier(spark, data_dir):
+    """The two smallest loads of the country statistics stacked, minus rows with an earlier same-name row."""
+    stacked = stack_loads(read_table(spark, data_dir, "region_reports"))
+    return drop_if_earlier(stacked, stacked, REGION_KEY)
+
+
 def query_distinct_rows(spark, data_dir):
     return distinct_rows(read_table(spark, data_dir, "day_totals"))
 
@@ -151,3 +157,10 @@ SELECT DISTINCT k.load_no, k.source_file, k.row_no, k.country, k.video_id,
 FROM k JOIN kept USING (country, video_id)
 WHERE NOT (k.load_no = kept.m.load_no AND k.row_no = kept.m.row_no AND k.source_file = kept.m.source_file)
 """
+
+ANTI_JOIN_EARLIER_SQL = f"""
+WITH s AS ({UNION_LOADS_SQL})
+SELECT * FROM s a
+WHERE NOT EXISTS (SELECT 1 FROM s b WHERE b.country_region = a.country_region
+                  AND (b.load_no < a.load_no OR (b.load_no = a.load_no AND b.row_no < a.row_no)))
+"""
