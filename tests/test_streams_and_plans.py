@@ -24,6 +24,9 @@ def test_monthly_stream_equals_batch_and_survives_restart(spark, sf0001, tmp_pat
     S.run_monthly_trend_stream(spark, src, schema, out, ckpt, files_per_batch=5)
     S.run_monthly_trend_stream(spark, src, schema, out, ckpt, files_per_batch=5)
     assert spark_rows(S.read_monthly_trend(spark, out)) == spark_rows(videos.monthly_trend_by_country(rows))
+    target = str(tmp_path / "compacted")
+    S.compact(spark, out, ["country", "month"], target)
+    assert spark_rows(spark.read.parquet(target)) == spark_rows(videos.monthly_trend_by_country(rows))
 
 
 def test_daily_stream_equals_upsert_report(spark, sf0001, tmp_path):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,8 +50,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def table_path(base_dir: str, name: str) -> str:
-    """Path of a Parquet table ``name`` inside a folder of tables."""
-    return os.path.join(base_dir, f"{name}.parquet")
