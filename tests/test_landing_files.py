@@ -162,3 +162,18 @@ def test_real_folder_loads_like_the_landing_table(spark, tmp_path):
     lake = Lake(spark, "t_folder_lake", str(tmp_path / "lake"))
     I.refresh(spark, files, lake)
     assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 3), ("2020-01-01", 4)]
+
+
+def test_recover_finishes_or_rolls_back_an_interrupted_replace(spark, tmp_path):
+    lake = Lake(spark, "t_recover", str(tmp_path / "lake"))
+    lake.replace("a", spark.createDataFrame([(1,)], "x int"))
+    lake.replace("b", spark.createDataFrame([(1,)], "x int"))
+    # stopped after the old table moved aside, with the new rows complete under the staging name
+    spark.createDataFrame([(2,)], "x int").write.saveAsTable(lake.ident("a__staging"))
+    spark.sql(f"ALTER TABLE {lake.ident('a')} RENAME TO {lake.ident('a__old')}")
+    # stopped while the new rows of b were still being written
+    spark.createDataFrame([(3,)], "x int").write.saveAsTable(lake.ident("b__staging"))
+    lake.recover()
+    assert lake.names() == ["a", "b"]
+    assert [r.x for r in lake.read("a").collect()] == [2]
+    assert [r.x for r in lake.read("b").collect()] == [1]
