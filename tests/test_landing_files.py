@@ -177,3 +177,43 @@ def test_recover_finishes_or_rolls_back_an_interrupted_replace(spark, tmp_path):
     assert lake.names() == ["a", "b"]
     assert [r.x for r in lake.read("a").collect()] == [2]
     assert [r.x for r in lake.read("b").collect()] == [1]
+
+
+def test_appending_later_loads_equals_one_full_merge(spark, sf001, tmp_path):
+    files = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    stepwise = Lake(spark, "t_stepwise", str(tmp_path / "stepwise"))
+    I.refresh(spark, files, stepwise, loads_per_step=1)
+    at_once = Lake(spark, "t_at_once", str(tmp_path / "at_once"))
+    I.refresh(spark, files, at_once, loads_per_step=100000)
+    assert stepwise.names() == at_once.names()
+    for name in at_once.names():
+        assert sorted(map(repr, stepwise.read(name).collect())) == sorted(map(repr, at_once.read(name).collect()))
+
+
+def test_append_path_with_many_loads_nulls_and_copies(spark, tmp_path):
+    covid = [
+        b"Date,Country/Region,New cases\n2020-01-01,A,1\n2020-01-01,A,1\n,B,2\n,B,2\n",
+        b"Date,Country/Region,New cases\n2020-01-01,A,9\n2020-01-02,A,3\n,B,2\n,B,7\n",
+        b"New cases,Country/Region,Date\n4,C,2020-01-01\n5,A,2020-01-02\n7,B,\n8,,2020-01-03\n8,,2020-01-03\n",
+        b"Date,Country/Region,New cases\n2020-01-03,,8\n2020-01-04,D,NA\n",
+    ]
+    video = [
+        (VIDEO_HEADER + "\n" + video_line("a") + "\n" + video_line("a") + "\n").encode(),
+        (VIDEO_HEADER + "\n" + video_line("a", views="99") + "\n" + video_line("b") + "\n").encode(),
+        (VIDEO_HEADER + "\n" + video_line("", views="1") + "\n" + video_line("", views="1") + "\n"
+         + video_line("c") + "\n").encode(),
+    ]
+    rows = [(i + 1, "corona", "full_grouped.csv", i + 1, c) for i, c in enumerate(covid)]
+    rows += [(10 + i, "youtube", "USvideos.csv", i + 1, c) for i, c in enumerate(video)]
+    files = landing(spark, rows)
+    stepwise = Lake(spark, "t_many_stepwise", str(tmp_path / "s"))
+    I.refresh(spark, files, stepwise)
+    at_once = Lake(spark, "t_many_once", str(tmp_path / "o"))
+    I.refresh(spark, files, at_once, loads_per_step=100)
+    for name in ("full_grouped", "youtube_usvideos"):
+        assert sorted(map(repr, stepwise.read(name).collect())) == sorted(map(repr, at_once.read(name).collect()))
+    got = sorted((r["Date"] or "", r["Country/Region"] or "", r["New cases"]) for r in stepwise.read("full_grouped").collect())
+    assert got == [("", "B", 2), ("", "B", 7), ("2020-01-01", "A", 1), ("2020-01-01", "C", 4),
+                   ("2020-01-02", "A", 3), ("2020-01-03", "", 8), ("2020-01-04", "D", None)]
+    assert sorted((r.video_id or "", r.views) for r in stepwise.read("youtube_usvideos").collect()) == [
+        ("", 1), ("a", 10), ("b", 10), ("c", 10)]

@@ -28,6 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions import any_null
 from trendlake.operators.merge import merge_by_key
 from trendlake.plans.lake import BOOKKEEPING, PROGRESS_TABLE, STATUS_TABLE, Lake
 from trendlake.sources import landing as L
@@ -197,24 +198,59 @@ def _cast_all(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
 # ---------------------------------------------------------------- applying loads
 
 def merge_into(lake: Lake, table: str, incoming: DataFrame, keys: Sequence[str],
-               columns: Sequence[tuple[str, str]], first_files: int) -> None:
-    """Merge bookkept rows into a lake table and publish it.
+               columns: Sequence[tuple[str, str]], first_files: int, deduplicated: bool = False) -> None:
+    """Merge bookkept rows into a lake table and publish them.
 
     ``first_files`` is how many files of this table the incoming rows hold; a table that does
     not exist yet and receives exactly one file stores it unchanged (0 forces a merge).
+
+    ``deduplicated`` says the stored table already holds one row per key (it has been merged at
+    least once). Every incoming row comes from a later load than every stored row, so stored rows
+    win every tie: only incoming rows whose key (or, with a NULL key part, whose whole row) is not
+    stored yet are new, and they are appended, found by an anti join on the key columns, instead
+    of rewriting the table. A change of column types falls back to a full rewrite.
     """
     incoming = _cast_all(incoming, columns)
+    order = list(BOOKKEEPING)
     if lake.exists(table):
-        stored = _cast_all(lake.stored(table), columns)
-        rows = merge_by_key(stored.unionByName(incoming), keys, order_cols=list(BOOKKEEPING),
-                            position_cols=list(BOOKKEEPING))
+        stored_raw = lake.stored(table)
+        stored_types = {f.name: f.dataType.simpleString() for f in stored_raw.schema.fields}
+        same_shape = all(stored_types.get(n) == t for n, t in columns) and set(stored_raw.columns) == set(incoming.columns)
+        if deduplicated and same_shape:
+            lake.append(table, new_rows(stored_raw, incoming, keys).select(*stored_raw.columns))
+            return
+        stored = _cast_all(stored_raw, columns)
+        rows = merge_by_key(stored.unionByName(incoming), keys, order_cols=order, position_cols=order)
     elif first_files == 1:
         rows = incoming
     else:
-        rows = merge_by_key(incoming, keys, order_cols=list(BOOKKEEPING), position_cols=list(BOOKKEEPING))
+        rows = merge_by_key(incoming, keys, order_cols=order, position_cols=order)
     lake.replace(table, rows)
 
 
+def new_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows a keep-first merge would add to a deduplicated stored table.
+
+    Incoming rows are first reduced to one per key (earliest), then keyed rows whose key is
+    stored and NULL-keyed rows equal to a stored row (NULLs equal) are dropped by anti joins.
+    """
+    keys = list(keys)
+    order = list(BOOKKEEPING)
+    data = [c for c in incoming.columns if c not in order]
+    firsts = merge_by_key(incoming, keys, order_cols=order, position_cols=order)
+    keyed = firsts.where(~any_null(keys))
+    stored_keys = stored.where(~any_null(keys)).select(*keys)
+    new_keyed = keyed.join(stored_keys, on=keys, how="left_anti")
+    nulls = firsts.where(any_null(keys))
+    stored_nulls = stored.where(any_null(keys)).select(*[F.col(f"`{c}`").alias(f"__s{i}") for i, c in enumerate(data)])
+    cond = None
+    for i, c in enumerate(data):
+        eq = F.col(f"`{c}`").eqNullSafe(F.col(f"__s{i}"))
+        cond = eq if cond is None else cond & eq
+    new_nulls = nulls.join(stored_nulls, on=cond, how="left_anti")
+    return new_keyed.unionByName(new_nulls)
+
+
 class Refresh:
     """Everything a refresh needs from the landing table, computed once per run.
 
@@ -284,15 +320,21 @@ class _Run:
                     per_table.setdefault(table, []).append(item)
             for table, items in sorted(per_table.items()):
                 self._merge(folder, table, items)
-                self.held[table] = max(x[0] for x in items)
+
+    def _files_held(self, table: str) -> int:
+        """How many files of ``table`` its stored rows already include (by load order)."""
+        held = self.held.get(table, -1)
+        return sum(1 for x in self.loaded if x[2] == table and x[0] <= held)
 
     def _merge(self, folder: str, table: str, items: list[tuple]) -> None:
         lines = self.lines.where(F.col("load_no").isin(sorted({x[0] for x in items}))
                                  & F.col("file_id").isin([x[4] for x in items]))
+        deduplicated = self._files_held(table) >= 2
         if folder == L.VIDEO_FOLDER:
             names = [n for n, _ in VIDEO_COLUMNS]
             incoming = _with_bookkeeping(video_rows(lines), names)
-            merge_into(self.lake, table, incoming, VIDEO_KEYS, VIDEO_COLUMNS, len(items))
+            merge_into(self.lake, table, incoming, VIDEO_KEYS, VIDEO_COLUMNS, len(items), deduplicated)
+            self.held[table] = max(x[0] for x in items)
             return
         if self.lake.exists(table):
             order = [c for c in self.lake.stored(table).columns if c not in BOOKKEEPING]
@@ -300,7 +342,8 @@ class _Run:
             order = items[0][5]
         columns = [(c, self.types.get((table, c), "string")) for c in order]
         incoming = _with_bookkeeping(covid_rows(lines, columns), order)
-        merge_into(self.lake, table, incoming, covid_keys(table), columns, len(items))
+        merge_into(self.lake, table, incoming, covid_keys(table), columns, len(items), deduplicated)
+        self.held[table] = max(x[0] for x in items)
 
     def note_applied(self, load_nos: list[int]) -> None:
         spark = self.lake.spark

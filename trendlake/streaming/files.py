@@ -38,7 +38,7 @@ def apply_video_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     names = [n for n, _ in I.VIDEO_COLUMNS]
     for table, file_ids in sorted(_loaded(statuses).items()):
         rows = I._with_bookkeeping(I.video_rows(parsed.only(file_ids).lines), names)
-        I.merge_into(lake, table, rows, I.VIDEO_KEYS, I.VIDEO_COLUMNS, first_files=0)
+        I.merge_into(lake, table, rows, I.VIDEO_KEYS, I.VIDEO_COLUMNS, first_files=0, deduplicated=True)
 
 
 def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +72,7 @@ def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         order = list(stored) or list(parsed.files.where(F.col("file_id") == file_ids[0]).select("header").first()[0])
         columns = [(c, L.widen([t for t in found.get(c, []) if t])) for c in order]
         rows = I._with_bookkeeping(I.covid_rows(parsed.only(file_ids).lines, columns), order)
-        I.merge_into(lake, table, rows, I.covid_keys(table), columns, first_files=0)
+        I.merge_into(lake, table, rows, I.covid_keys(table), columns, first_files=0, deduplicated=True)
 
 
 def _loaded(statuses: DataFrame) -> dict[str, list[int]]:
