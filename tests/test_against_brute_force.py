@@ -6,7 +6,6 @@ import io
 from bisect import bisect_right
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from trendlake.operators.profile import column_profile
 from trendlake.plans import ingest as I

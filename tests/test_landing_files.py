@@ -6,7 +6,6 @@ All file contents here are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from trendlake.plans import ingest as I
 from trendlake.plans.lake import Lake
