@@ -103,3 +103,31 @@ def test_landing_stream_restart_gives_same_tables(spark, sf0001, tmp_path):
     assert spark_rows(SF.folder_tables(lake, "youtube")) == spark_rows(SF.folder_tables(once, "youtube"))
     for name in once.names():
         assert spark_rows(lake.read(name)) == spark_rows(once.read(name))
+
+
+def test_covid_stream_judges_files_of_existing_tables_by_stored_columns(spark, tmp_path):
+    import datetime as dt
+
+    from trendlake.plans.lake import Lake
+    from trendlake.streaming import files as SF
+
+    schema = ("file_id bigint, site string, folder string, file_name string, path string, load_no bigint, "
+              "modified_at timestamp, requested_table string, size_bytes bigint, content binary")
+
+    def row(fid, load, content):  # made-up epidemic files for the test
+        path = f"/landing/s/corona/load-{load:03d}/day_wise.csv"
+        return (fid, "s", "corona", "day_wise.csv", path, load, dt.datetime(2020, 1, 1), None, len(content),
+                bytearray(content))
+
+    first = [row(1, 1, b"Date,New cases\n2020-01-01,1\n")]
+    later = [row(2, 2, b"Date,Deaths\n2020-01-02,5\n"), row(3, 2, b"New cases,Date\n7,2020-01-03\n")]
+    src = str(tmp_path / "src")
+    spark.createDataFrame(first, schema).write.partitionBy("load_no").parquet(src)
+    read_schema = spark.read.parquet(src).schema
+    lake = Lake(spark, "t_stream_judge", str(tmp_path / "lake"))
+    ckpt = str(tmp_path / "ckpt")
+    SF.run_landing_stream(spark, src, read_schema, lake, "corona", ckpt)
+    spark.createDataFrame(later, schema).write.mode("append").partitionBy("load_no").parquet(src)
+    SF.run_landing_stream(spark, src, read_schema, lake, "corona", ckpt)
+    got = sorted((r["Date"], r["New cases"]) for r in lake.read("day_wise").collect())
+    assert got == [("2020-01-01", 1), ("2020-01-03", 7)]

@@ -79,7 +79,12 @@ class Lake:
         return sorted(out)
 
     def stored(self, name: str) -> DataFrame:
-        """A table with its bookkeeping columns."""
+        """A table with its bookkeeping columns.
+
+        The cached file listing is refreshed first: writes made from another session (such as a
+        stream's micro-batch) do not invalidate this session's cache.
+        """
+        self.spark.catalog.refreshTable(self.ident(name))
         return self.spark.table(self.ident(name))
 
     def read(self, name: str) -> DataFrame:
@@ -147,6 +152,7 @@ class Lake:
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.format("parquet").mode("append").saveAsTable(self.ident(name))
+        self.spark.catalog.refreshTable(self.ident(name))
 
     def drop(self, name: str, if_exists: bool = True) -> bool:
         """Remove a table and its data. Returns whether a table was dropped."""

@@ -44,19 +44,25 @@ def apply_video_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
 def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     parsed = I.parsed_candidates(batch, L.COVID_FOLDER)
     statuses = I.covid_statuses(parsed)
-    # A table created by an earlier batch fixes the column set: files with another set are rejected.
+    # A table created by an earlier batch fixes the column set: its files are judged against that
+    # set only (not against the first file of this batch).
     stored_sets = {t: sorted(_stored_types(lake, t)) for t in lake.names()}
     if stored_sets:
         sets = F.create_map(*[x for t, cols in stored_sets.items()
                               for x in (F.lit(t), F.array(*[F.lit(c) for c in cols]))])
-        colset = F.array_sort(F.array_distinct(F.coalesce(F.col("header"), F.array().cast("array<string>"))))
+        header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
+        colset = F.array_sort(F.array_distinct(header))
+        missing = F.size(F.filter(I.covid_keys_column(F.col("table_name")), lambda k: ~F.array_contains(header, k)))
         expected = F.try_element_at(sets, F.col("table_name"))
-        clash = parsed.files.select("file_id", (expected.isNotNull() & (expected != colset)).alias("__clash"))
-        statuses = statuses.join(clash, on="file_id").withColumn(
-            "status", F.when((F.col("status") == I.LOADED) & F.col("__clash"), F.lit(I.REJECTED))
-            .otherwise(F.col("status"))).withColumn(
-            "row_count", F.when(F.col("status") == I.LOADED, F.col("row_count")).otherwise(0).cast("bigint")
-        ).drop("__clash")
+        judged = parsed.files.select(
+            "file_id", expected.isNotNull().alias("__stored"),
+            F.when(~F.col("readable"), F.lit(I.FAILED)).when(missing > 0, F.lit(I.REJECTED))
+            .when(colset != expected, F.lit(I.REJECTED)).otherwise(F.lit(I.LOADED)).alias("__status"),
+            F.col("line_count").alias("__lines"))
+        statuses = statuses.join(judged, on="file_id").withColumn(
+            "status", F.when(F.col("__stored"), F.col("__status")).otherwise(F.col("status"))).withColumn(
+            "row_count", F.when(F.col("status") == I.LOADED, F.col("__lines")).otherwise(0).cast("bigint")
+        ).drop("__stored", "__status", "__lines")
     _record(lake, statuses, batch_id)
     loaded = _loaded(statuses)
     if not loaded:
