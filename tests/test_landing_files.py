@@ -216,3 +216,18 @@ def test_append_path_with_many_loads_nulls_and_copies(spark, tmp_path):
                    ("2020-01-02", "A", 3), ("2020-01-03", "", 8), ("2020-01-04", "D", None)]
     assert sorted((r.video_id or "", r.views) for r in stepwise.read("youtube_usvideos").collect()) == [
         ("", 1), ("a", 10), ("b", 10), ("c", 10)]
+
+
+def test_headers_with_slashes_spaces_and_dots_survive_load_merge_and_append(spark, tmp_path):
+    loads = [b"Date,Country/Region,New cases,Tot.x\n2020-01-01,A,1,0.5\n2020-01-01,A,1,0.5\n",
+             b"Date,Country/Region,New cases,Tot.x\n2020-01-01,A,2,1.5\n2020-01-02,B,3,2.5\n",
+             b"Tot.x,Country/Region,New cases,Date\n9.5,C,4,2020-01-03\n1.5,A,9,2020-01-02\n"]
+    files = landing(spark, [(i + 1, "corona", "full_grouped.csv", i + 1, c) for i, c in enumerate(loads)])
+    lake = Lake(spark, "t_odd_names", str(tmp_path / "lake"))
+    I.refresh(spark, files, lake)
+    df = lake.read("full_grouped")
+    assert df.columns == ["Date", "Country/Region", "New cases", "Tot.x"]
+    assert sorted(tuple(r) for r in df.collect()) == [("2020-01-01", "A", 1, 0.5), ("2020-01-02", "A", 9, 1.5),
+                                                       ("2020-01-02", "B", 3, 2.5), ("2020-01-03", "C", 4, 9.5)]
+    over = {r.column_name: r.data_type for r in lake.overview().collect()}
+    assert over == {"Date": "string", "Country/Region": "string", "New cases": "bigint", "Tot.x": "double"}

@@ -7,6 +7,7 @@ from trendlake.functions.columns import (
     any_null,
     category_name,
     engagement_rate,
+    name_col,
     percent_of,
     publish_month,
     sum_or_zero,
@@ -14,5 +15,5 @@ from trendlake.functions.columns import (
 
 __all__ = [
     "BAD_MONTH", "CATEGORY_NAMES", "UNKNOWN_CATEGORY", "any_null", "category_name",
-    "engagement_rate", "percent_of", "publish_month", "sum_or_zero",
+    "engagement_rate", "name_col", "percent_of", "publish_month", "sum_or_zero",
 ]

@@ -29,6 +29,11 @@ BAD_MONTH = "NaT"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 
 
+def name_col(name: str) -> Column:
+    """The column called exactly ``name``: dots, slashes and spaces are part of the name."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -65,7 +70,7 @@ def any_null(cols: list[str]) -> Column:
     """True when at least one of the columns is NULL."""
     out = F.lit(False)
     for c in cols:
-        out = out | F.col(c).isNull()
+        out = out | name_col(c).isNull()
     return out
 
 

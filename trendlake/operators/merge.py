@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.functions import any_null
+from trendlake.functions import any_null, name_col
 
 # Columns that record where a row was delivered: the load number and the row's position in its file.
 POSITION_COLS = ("load_no", "row_no")
@@ -26,9 +26,9 @@ POSITION_COLS = ("load_no", "row_no")
 
 def _order(order_cols: Sequence[str], keep: str) -> list[Column]:
     if keep == "first":
-        return [F.col(c).asc_nulls_last() for c in order_cols]
+        return [name_col(c).asc_nulls_last() for c in order_cols]
     if keep == "last":
-        return [F.col(c).desc_nulls_last() for c in order_cols]
+        return [name_col(c).desc_nulls_last() for c in order_cols]
     raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
 
 
@@ -59,11 +59,11 @@ def merge_by_key(
     if null_keys not in ("distinct", "match"):
         raise ValueError(f"null_keys must be 'distinct' or 'match', not {null_keys!r}")
     positions = list(position_cols if position_cols is not None else [c for c in order_cols if c in rows.columns])
-    partition: list[Column] = [F.col(k) for k in keys]
+    partition: list[Column] = [name_col(k) for k in keys]
     if null_keys == "distinct":
         others = [c for c in rows.columns if c not in positions and c not in keys]
         if others:
-            partition.append(F.when(any_null(keys), F.struct(*[F.col(c) for c in others])))
+            partition.append(F.when(any_null(keys), F.struct(*[name_col(c) for c in others])))
     ordering = _order(list(order_cols) + list(tie_cols), keep)
     w = Window.partitionBy(*partition).orderBy(*ordering)
     return rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
@@ -80,14 +80,14 @@ def drop_if_earlier(rows: DataFrame, batch: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     order_cols = list(order_cols)
-    first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("__first")
-    earliest = batch.where(~any_null(keys)).groupBy(*keys).agg(first)
-    earliest = earliest.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
+    first = F.min(F.struct(*[name_col(c) for c in order_cols])).alias("__first")
+    earliest = batch.where(~any_null(keys)).groupBy(*[name_col(k) for k in keys]).agg(first)
+    earliest = earliest.select(*[name_col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__first")
     cond = None
-    for k in keys:
-        eq = rows[k] == earliest[f"__k_{k}"]
+    for i, k in enumerate(keys):
+        eq = rows[f"`{k}`"] == earliest[f"__k{i}"]
         cond = eq if cond is None else cond & eq
-    later = F.struct(*[rows[c] for c in order_cols]) > earliest["__first"]
+    later = F.struct(*[rows[f"`{c}`"] for c in order_cols]) > earliest["__first"]
     return rows.join(earliest, on=cond & later, how="left_anti")
 
 
@@ -99,9 +99,10 @@ def distinct_rows(rows: DataFrame, position_cols: Sequence[str] = POSITION_COLS)
     """
     positions = list(position_cols)
     data = [c for c in rows.columns if c not in positions]
-    first = F.min(F.struct(*[F.col(c) for c in positions])).alias("__first")
-    out = rows.groupBy(*data).agg(first)
-    return out.select(*[F.col(f"__first.{c}").alias(c) for c in positions], *data).select(*rows.columns)
+    first = F.min(F.struct(*[name_col(c) for c in positions])).alias("__first")
+    out = rows.groupBy(*[name_col(c) for c in data]).agg(first)
+    picked = out.select(*[F.col("__first").getField(c).alias(c) for c in positions], *[name_col(c) for c in data])
+    return picked.select(*[name_col(c) for c in rows.columns])
 
 
 def _common_type(a: T.DataType, b: T.DataType) -> T.DataType:
@@ -132,8 +133,8 @@ def union_by_name(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     st = {f.name: f.dataType for f in stored.schema.fields}
     it = {f.name: f.dataType for f in incoming.schema.fields}
     target = {c: _common_type(st[c], it[c]) for c in stored.columns}
-    left = stored.select(*[F.col(c).cast(target[c]).alias(c) for c in stored.columns])
-    right = incoming.select(*[F.col(c).cast(target[c]).alias(c) for c in stored.columns])
+    left = stored.select(*[name_col(c).cast(target[c]).alias(c) for c in stored.columns])
+    right = incoming.select(*[name_col(c).cast(target[c]).alias(c) for c in stored.columns])
     return left.unionByName(right)
 
 
@@ -153,13 +154,18 @@ def superseded_rows(
     keys = list(keys)
     order_cols = list(order_cols)
     ids = list(dict.fromkeys(order_cols + list(row_id_cols)))
-    keyed = rows.where(~any_null(keys)).select(*keys, *ids)
-    kept = keyed.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in ids])).alias("__kept"))
-    joined = keyed.join(kept, on=keys, how="inner")
+    keyed = rows.where(~any_null(keys)).select(*[name_col(c) for c in keys + ids])
+    kept = keyed.groupBy(*[name_col(k) for k in keys]).agg(F.min(F.struct(*[name_col(c) for c in ids])).alias("__kept"))
+    kept = kept.select(*[name_col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__kept")
+    cond = None
+    for i, k in enumerate(keys):
+        eq = keyed[f"`{k}`"] == kept[f"__k{i}"]
+        cond = eq if cond is None else cond & eq
+    joined = keyed.join(kept, on=cond, how="inner")
     is_kept = F.lit(True)
     for c in ids:
-        is_kept = is_kept & (F.col(c) == F.col(f"__kept.{c}"))
+        is_kept = is_kept & (keyed[f"`{c}`"] == F.col("__kept").getField(c))
     out = joined.where(~is_kept).select(
-        *ids, *keys, *[F.col(f"__kept.{c}").alias(f"kept_{c}") for c in order_cols]
+        *[keyed[f"`{c}`"] for c in ids + keys], *[F.col("__kept").getField(c).alias(f"kept_{c}") for c in order_cols]
     )
     return out.dropDuplicates(ids)

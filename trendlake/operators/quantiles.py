@@ -122,7 +122,7 @@ def outliers(df: DataFrame, value: str, box: DataFrame, groups: Sequence[str] =
     joined = src.join(fences, on=gcols)
     v = F.col(value)
     out = joined.where(v.isNotNull() & ((v < F.col("__lo_fence")) | (v > F.col("__hi_fence"))))
-    return out.select(*df.columns)
+    return out.select(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
 
 
 def approx_box(df: DataFrame, value: str, groups: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -28,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions import any_null
+from trendlake.functions import any_null, name_col
 from trendlake.operators.merge import merge_by_key
 from trendlake.plans.lake import BOOKKEEPING, PROGRESS_TABLE, STATUS_TABLE, Lake
 from trendlake.sources import landing as L
@@ -217,7 +217,7 @@ def merge_into(lake: Lake, table: str, incoming: DataFrame, keys: Sequence[str],
         stored_types = {f.name: f.dataType.simpleString() for f in stored_raw.schema.fields}
         same_shape = all(stored_types.get(n) == t for n, t in columns) and set(stored_raw.columns) == set(incoming.columns)
         if deduplicated and same_shape:
-            lake.append(table, new_rows(stored_raw, incoming, keys).select(*stored_raw.columns))
+            lake.append(table, new_rows(stored_raw, incoming, keys).select(*[name_col(c) for c in stored_raw.columns]))
             return
         stored = _cast_all(stored_raw, columns)
         rows = merge_by_key(stored.unionByName(incoming), keys, order_cols=order, position_cols=order)
@@ -239,13 +239,17 @@ def new_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
     data = [c for c in incoming.columns if c not in order]
     firsts = merge_by_key(incoming, keys, order_cols=order, position_cols=order)
     keyed = firsts.where(~any_null(keys))
-    stored_keys = stored.where(~any_null(keys)).select(*keys)
-    new_keyed = keyed.join(stored_keys, on=keys, how="left_anti")
+    stored_keys = stored.where(~any_null(keys)).select(*[name_col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    key_cond = None
+    for i, k in enumerate(keys):
+        eq = name_col(k) == F.col(f"__k{i}")
+        key_cond = eq if key_cond is None else key_cond & eq
+    new_keyed = keyed.join(stored_keys, on=key_cond, how="left_anti")
     nulls = firsts.where(any_null(keys))
-    stored_nulls = stored.where(any_null(keys)).select(*[F.col(f"`{c}`").alias(f"__s{i}") for i, c in enumerate(data)])
+    stored_nulls = stored.where(any_null(keys)).select(*[name_col(c).alias(f"__s{i}") for i, c in enumerate(data)])
     cond = None
     for i, c in enumerate(data):
-        eq = F.col(f"`{c}`").eqNullSafe(F.col(f"__s{i}"))
+        eq = name_col(c).eqNullSafe(F.col(f"__s{i}"))
         cond = eq if cond is None else cond & eq
     new_nulls = nulls.join(stored_nulls, on=cond, how="left_anti")
     return new_keyed.unionByName(new_nulls)

@@ -138,7 +138,7 @@ class Lake:
 
         def publish(v) -> str:
             name = name_of(v)
-            self.replace(name, staged.where(F.col(column) == F.lit(v)).select(*rows.columns))
+            self.replace(name, staged.where(F.col(_q(column)) == F.lit(v)).select(*[F.col(_q(c)) for c in rows.columns]))
             return name
 
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
