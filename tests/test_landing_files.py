@@ -231,3 +231,11 @@ def test_headers_with_slashes_spaces_and_dots_survive_load_merge_and_append(spar
                                                        ("2020-01-02", "B", 3, 2.5), ("2020-01-03", "C", 4, 9.5)]
     over = {r.column_name: r.data_type for r in lake.overview().collect()}
     assert over == {"Date": "string", "Country/Region": "string", "New cases": "bigint", "Tot.x": "double"}
+
+
+def test_byte_order_mark_is_not_part_of_the_first_header(spark):
+    content = "\ufeff".encode() + (VIDEO_HEADER + "\n" + video_line("a") + "\n").encode()
+    files = landing(spark, [(1, "youtube", "USvideos.csv", 1, content)])
+    parsed = I.parsed_candidates(files, L.VIDEO_FOLDER)
+    assert [r.video_id for r in I.video_rows(parsed.lines).collect()] == ["a"]
+    assert L.file_encodings(files).first().chars == len(content.decode("utf-8"))

@@ -71,7 +71,10 @@ def test_merge_laws(spark, sf001):
     assert spark_rows(loads.merge_county_daily(rows.repartition(7, "deaths"))) == spark_rows(once)
     keyed = once.where(F.col("admin2").isNotNull() & F.col("province_state").isNotNull()
                        & F.col("report_date").isNotNull())
-    assert keyed.count() == keyed.select("admin2", "province_state", "report_date").distinct().count()
+    key = ["admin2", "province_state", "report_date"]
+    assert keyed.count() == keyed.select(*key).distinct().count()
+    every_key = rows.dropna(subset=key).select(*key).distinct()
+    assert spark_rows(keyed.select(*key)) == spark_rows(every_key)
 
 
 def test_superseded_plus_kept_cover_all_positions(spark, sf001):

@@ -180,7 +180,8 @@ def parse_files(files: DataFrame, fallback: bool, keep: list[str] | None = None,
     keep = [c for c in keep if c != "content"]
     n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = files.repartition(n, "file_id")
-    text = decode_text(F.col("content"), fallback)
+    # A leading byte order mark belongs to no field (it still counts as a character of the file).
+    text = F.regexp_replace(decode_text(F.col("content"), fallback), "^\uFEFF", "")
     decoded = spread.select(*keep, encoding_of(F.col("content"), fallback).alias("encoding"), text.alias("__text"))
     head = F.regexp_extract(F.col("__text"), RECORD_PATTERN, 0)
     with_head = decoded.withColumn("__head", F.when(head != "", head)).withColumn(
