@@ -239,3 +239,18 @@ def test_byte_order_mark_is_not_part_of_the_first_header(spark):
     parsed = I.parsed_candidates(files, L.VIDEO_FOLDER)
     assert [r.video_id for r in I.video_rows(parsed.lines).collect()] == ["a"]
     assert L.file_encodings(files).first().chars == len(content.decode("utf-8"))
+
+
+def test_ingest_one_load_of_one_folder(spark, tmp_path):
+    files = landing(spark, [
+        (1, "corona", "day_wise.csv", 1, b"Date,New cases\n2020-01-01,1\n2020-01-01,1\n"),
+        (2, "corona", "day_wise.csv", 2, b"Date,New cases\n2020-01-01,5\n2020-01-02,2\n"),
+        (3, "corona", "other.csv", 2, b"Date,New cases\n2020-01-01,5\n"),
+        (4, "youtube", "USvideos.csv", 2, (VIDEO_HEADER + "\n" + video_line("a") + "\n").encode()),
+    ])
+    lake = Lake(spark, "t_one_load", str(tmp_path / "lake"))
+    got = {r.file_id: (r.table_name, r.status, r.row_count) for r in
+           I.ingest_folder(spark, files, "corona", 2, lake).collect()}
+    assert got == {2: ("day_wise", "loaded", 2), 3: ("other", "rejected", 0)}
+    assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 1), ("2020-01-02", 2)]
+    assert lake.names() == ["day_wise"]

@@ -89,8 +89,11 @@ def _loaded(statuses: DataFrame) -> dict[str, list[int]]:
 
 
 def _record(lake: Lake, statuses: DataFrame, batch_id: int) -> None:
-    rows = statuses.withColumn("run_id", F.lit(f"stream-{batch_id}"))
-    lake.append(STATUS_TABLE, rows)
+    """Store a batch's file statuses once: a retried batch finds them stored and adds nothing."""
+    run_id = f"stream-{batch_id}"
+    stored = lake.exists(STATUS_TABLE) and lake.stored(STATUS_TABLE).where(F.col("run_id") == run_id).limit(1).count() > 0
+    if not stored:
+        lake.append(STATUS_TABLE, statuses.withColumn("run_id", F.lit(run_id)))
     for r in statuses.where(F.col("status") != I.LOADED).collect():
         log.warning("batch %s: %s file %s", batch_id, r["status"], r["path"])
 
