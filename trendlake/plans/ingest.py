@@ -323,14 +323,15 @@ class _Run:
                 if f == folder and load_no in wanted and load_no > self.held.get(table, -1):
                     per_table.setdefault(table, []).append(item)
             for table, items in sorted(per_table.items()):
-                self._merge(folder, table, items)
+                self.merge_step(folder, table, items)
 
     def _files_held(self, table: str) -> int:
         """How many files of ``table`` its stored rows already include (by load order)."""
         held = self.held.get(table, -1)
         return sum(1 for x in self.loaded if x[2] == table and x[0] <= held)
 
-    def _merge(self, folder: str, table: str, items: list[tuple]) -> None:
+    def merge_step(self, folder: str, table: str, items: list[tuple]) -> None:
+        """Merge the given loaded files (all of one table) into that table and publish it."""
         lines = self.lines.where(F.col("load_no").isin(sorted({x[0] for x in items}))
                                  & F.col("file_id").isin([x[4] for x in items]))
         deduplicated = self._files_held(table) >= 2
@@ -396,7 +397,7 @@ def refresh(spark: SparkSession, files: DataFrame, lake: Lake, run_id: str | Non
         loads = sorted({x[0] for x in items})
         for i in range(0, len(loads), loads_per_step):
             step = set(loads[i:i + loads_per_step])
-            run._merge(folder, table, [x for x in items if x[0] in step])
+            run.merge_step(folder, table, [x for x in items if x[0] in step])
 
     order = sorted(per_table, key=lambda k: (k[0] != L.COVID_FOLDER, min(x[0] for x in per_table[k]), k[1]))
     if parallel_tables > 1 and len(order) > 1:
