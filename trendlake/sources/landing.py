@@ -180,10 +180,11 @@ def parse_files(files: DataFrame, fallback: bool, keep: list[str] | None = None,
     keep = [c for c in keep if c != "content"]
     n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = files.repartition(n, "file_id")
-    # A leading byte order mark belongs to no field (it still counts as a character of the file).
-    text = F.regexp_replace(decode_text(F.col("content"), fallback), "^\uFEFF", "")
+    text = decode_text(F.col("content"), fallback)
     decoded = spread.select(*keep, encoding_of(F.col("content"), fallback).alias("encoding"), text.alias("__text"))
-    head = F.regexp_extract(F.col("__text"), RECORD_PATTERN, 0)
+    # A leading byte order mark belongs to no field (it still counts as a character of the file);
+    # it can only open the header, so only the header record is stripped of it.
+    head = F.regexp_replace(F.regexp_extract(F.col("__text"), RECORD_PATTERN, 0), "^\ufeff", "")
     with_head = decoded.withColumn("__head", F.when(head != "", head)).withColumn(
         "__hcount", F.when(F.col("__head").isNotNull(), field_count(F.col("__head"))))
     width = with_head.agg(F.max("__hcount")).first()[0] or 1
