@@ -59,6 +59,14 @@ def test_top_k_without_full_sort_and_no_python(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_csv_parsing_stays_in_the_jvm(spark, sf001):
+    from trendlake.plans import ingest as I
+
+    for q in (I.query_parse_video_files, I.query_parse_corona_cells, I.query_infer_csv_column_types):
+        text = q(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
 def test_keyed_merge_limits_before_the_shuffle(spark, sf001):
     plan = videos.query_merge_video_loads(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
