@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from trendlake.plans import ingest as I
-from trendlake.plans.lake import Lake
+from trendlake.plans.lake import Internal, Lake
 from trendlake.sources import landing as L
 
 SCHEMA = ("file_id bigint, site string, folder string, file_name string, path string, load_no bigint, "
@@ -168,10 +168,10 @@ def test_recover_finishes_or_rolls_back_an_interrupted_replace(spark, tmp_path):
     lake.replace("a", spark.createDataFrame([(1,)], "x int"))
     lake.replace("b", spark.createDataFrame([(1,)], "x int"))
     # stopped after the old table moved aside, with the new rows complete under the staging name
-    spark.createDataFrame([(2,)], "x int").write.saveAsTable(lake.ident("a__staging"))
-    spark.sql(f"ALTER TABLE {lake.ident('a')} RENAME TO {lake.ident('a__old')}")
+    spark.createDataFrame([(2,)], "x int").write.saveAsTable(lake.ident(Internal("a_x_staging")))
+    spark.sql(f"ALTER TABLE {lake.ident('a')} RENAME TO {lake.ident(Internal('a_x_old'))}")
     # stopped while the new rows of b were still being written
-    spark.createDataFrame([(3,)], "x int").write.saveAsTable(lake.ident("b__staging"))
+    spark.createDataFrame([(3,)], "x int").write.saveAsTable(lake.ident(Internal("b_x_staging")))
     lake.recover()
     assert lake.names() == ["a", "b"]
     assert [r.x for r in lake.read("a").collect()] == [2]
@@ -254,3 +254,57 @@ def test_ingest_one_load_of_one_folder(spark, tmp_path):
     assert got == {2: ("day_wise", "loaded", 2), 3: ("other", "rejected", 0)}
     assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 1), ("2020-01-02", 2)]
     assert lake.names() == ["day_wise"]
+
+
+def test_folders_of_one_load_may_come_in_separate_runs(spark, tmp_path):
+    lake = Lake(spark, "t_two_folders", str(tmp_path / "lake"))
+    I.refresh(spark, landing(spark, [(1, "corona", "day_wise.csv", 7, b"Date,New cases\n2020-01-01,1.5\n")]), lake)
+    I.refresh(spark, landing(spark, [(2, "youtube", "USvideos.csv", 7, (VIDEO_HEADER + "\n" + video_line("a") + "\n").encode())]), lake)
+    assert lake.names() == ["day_wise", "youtube_usvideos"]
+    # Whole numbers that arrive later leave the stored fractions alone; other columns are rejected.
+    status = I.refresh(spark, landing(spark, [
+        (3, "corona", "day_wise.csv", 8, b"Date,New cases\n2020-01-02,2\n"),
+        (4, "corona", "day_wise.csv", 9, b"Date,New cases,Extra\n2020-01-03,3,1\n")]), lake)
+    assert {r.file_id: r.status for r in status.collect()} == {3: "loaded", 4: "rejected"}
+    assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 1.5), ("2020-01-02", 2.0)]
+    # An earlier load that arrives late wins its keys.
+    I.refresh(spark, landing(spark, [(5, "corona", "day_wise.csv", 6, b"Date,New cases\n2020-01-02,9\n")]), lake)
+    assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 1.5), ("2020-01-02", 9.0)]
+
+
+def test_a_run_without_new_files_parses_nothing(spark, tmp_path, monkeypatch):
+    files = landing(spark, [(1, "corona", "day_wise.csv", 1, b"Date,New cases\n2020-01-01,1\n")])
+    lake = Lake(spark, "t_nothing_new", str(tmp_path / "lake"))
+    I.refresh(spark, files, lake)
+    monkeypatch.setattr(I, "Refresh", None)
+    assert I.refresh(spark, files, lake).collect() == []
+
+
+def test_a_run_that_stops_between_loads_goes_on_where_it_was(spark, tmp_path, monkeypatch):
+    files = landing(spark, [(i, "corona", "day_wise.csv", i, f"Date,New cases\n2020-01-0{i},{i}\n2020-01-0{i},{i}\n".encode()) for i in (1, 2, 3)])
+    lake = Lake(spark, "t_stopped", str(tmp_path / "lake"))
+    merge = I.merge_into
+
+    def stop(lake, table, rows, *more):
+        if rows.where("_load_no = 2").count():
+            raise RuntimeError("stopped for the test")
+        merge(lake, table, rows, *more)
+
+    monkeypatch.setattr(I, "merge_into", stop)
+    with pytest.raises(RuntimeError):
+        I.refresh(spark, files, lake)
+    monkeypatch.setattr(I, "merge_into", merge)
+    assert sorted(r.file_id for r in I.refresh(spark, files, lake).collect()) == [2, 3]
+    assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 1), ("2020-01-02", 2), ("2020-01-03", 3)]
+
+
+def test_any_file_or_table_name_is_safe(spark, tmp_path):
+    content = b"Date,Country/Region,New cases\n2020-01-01,A,1\n"
+    names = ["covid-19 extra.csv", "sales__old.csv", "a_x_staging.csv", "_lake.csv", "ΟΔΟΣ.csv"]
+    files = landing(spark, [(i, "corona", n, 1, content) for i, n in enumerate(names)])
+    lake = Lake(spark, "t_any_name", str(tmp_path / "lake"))
+    I.refresh(spark, files, lake)
+    lake.recover()
+    assert lake.names() == ["a_x_staging", "covid-19 extra", "sales__old", "οδοσ"]
+    with pytest.raises(ValueError):
+        lake.drop("sales__old\n")

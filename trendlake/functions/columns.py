@@ -26,7 +26,7 @@ UNKNOWN_CATEGORY = "unknown"
 BAD_MONTH = "NaT"
 
 # ISO 8601 date-time as written in the trending files: date, 'T', time, optional fraction, optional Z.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+ISO_DATETIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 
 
 def name_col(name: str) -> Column:

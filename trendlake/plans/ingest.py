@@ -11,11 +11,11 @@ merged first, then video files:
   merged by the table's key, keeping the earliest row by (load, path, line); rows with a NULL key
   part only collapse with rows equal in every column.
 
-All checks are vectorised over the landing table; only file names, statuses and column lists
-reach Spark's driver. The refresh applies each table's pending loads one at a time in load order
-(different tables in parallel) and notes applied loads in the lake's progress table, so a stop
-and rerun neither skips nor repeats a load: a table that already holds rows of a load is not
-merged with that load again.
+All checks are vectorised over the landing table; only names, statuses and column lists of new files
+reach Spark's driver. Progress is kept by file: the lake's status table names every file applied, and
+a run parses only files that it does not name. New files are judged and typed against the stored
+tables, whose columns only ever widen. A file whose rows a stopped run had already published is found
+by its path in the table and not merged again.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions import any_null, name_col
 from trendlake.operators.merge import merge_by_key
-from trendlake.plans.lake import BOOKKEEPING, PROGRESS_TABLE, STATUS_TABLE, Lake
+from trendlake.plans.lake import BOOKKEEPING, LINES_PREFIX, STATUS_TABLE, Internal, Lake
 from trendlake.sources import landing as L
 from trendlake.sources.tables import read_table
 
@@ -103,13 +103,19 @@ def video_statuses(parsed: L.ParsedFiles) -> DataFrame:
     )
 
 
-def covid_statuses(parsed: L.ParsedFiles) -> DataFrame:
-    """Status of each epidemic file over the whole ordered history of its table.
+def stored_columns(lake: Lake, tables: Sequence[str]) -> dict[str, dict[str, str]]:
+    """Column types of those of ``tables`` that exist."""
+    return {t: {f.name: f.dataType.simpleString() for f in lake.stored(t).schema.fields if f.name not in BOOKKEEPING}
+            for t in tables if lake.exists(t)}
+
+
+def covid_statuses(parsed: L.ParsedFiles, stored: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Status of each epidemic file, given the columns of the tables ``stored`` before them.
 
     failed: invalid UTF-8 or a line of the wrong field count. rejected: a key column missing, or
     the table already exists (an earlier file of it loaded) with another column-name set.
-    The column set of a table is that of its first loaded file, found with a window over the
-    table's files in (load, path) order: one small row per file, no file contents.
+    A table that is not stored yet gets the column set of its first loaded file, found with a window
+    over the table's files in (load, path) order: one small row per file, no file contents.
     """
     keys = covid_keys_column(F.col("table_name"))
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
@@ -121,7 +127,12 @@ def covid_statuses(parsed: L.ParsedFiles) -> DataFrame:
     ok = F.col("readable") & (F.size("missing_keys") == 0)
     w = (Window.partitionBy("table_name").orderBy("load_no", "path")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    meta = meta.withColumn("__ref", F.first(F.when(ok, F.col("__colset")), ignorenulls=True).over(w))
+    first = F.first(F.when(ok, F.col("__colset")), ignorenulls=True).over(w)
+    if stored:
+        sets = F.create_map(*[x for t, cols in stored.items() for x in (
+            F.lit(t), F.array_sort(F.array(*[F.lit(c) for c in cols]).cast("array<string>")))])
+        first = F.coalesce(F.try_element_at(sets, F.col("table_name")), first)
+    meta = meta.withColumn("__ref", first)
     status = (F.when(~F.col("readable"), F.lit(FAILED))
               .when(F.size("missing_keys") > 0, F.lit(REJECTED))
               .when(F.col("__ref") != F.col("__colset"), F.lit(REJECTED))
@@ -163,11 +174,15 @@ def file_column_types(parsed: L.ParsedFiles) -> DataFrame:
     return L.infer_types(cell_rows, L.header_columns(parsed.files.where(F.col("readable"))))
 
 
-def table_types(file_types: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Per (table, column) the type all loaded files share; all-missing columns do not count."""
+def table_types(file_types: DataFrame, statuses: DataFrame, stored: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+    """Per (table, column) the type all loaded files and the ``stored`` (table, column, type) share.
+
+    Columns without a value do not count."""
     loaded = statuses.where(F.col("status") == LOADED).select("file_id", "table_name")
     typed = file_types.join(loaded, on="file_id").select(
         "table_name", "column_name", F.when(F.col("non_null") > 0, F.col("data_type")).alias("data_type"))
+    if stored:
+        typed = typed.union(file_types.sparkSession.createDataFrame(list(stored), typed.schema))
     return typed.groupBy("table_name", "column_name").agg(
         L.widen_column(F.collect_set("data_type")).alias("data_type"))
 
@@ -263,16 +278,16 @@ class Refresh:
     later step reads only the lines of the files it applies.
     """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, stored: dict[str, dict[str, str]] | None = None):
         self.files = files
         self.video_parsed = parsed_candidates(files, L.VIDEO_FOLDER)
         self.covid_parsed = parsed_candidates(files, L.COVID_FOLDER)
         self.video = video_statuses(self.video_parsed)
-        self.covid = covid_statuses(self.covid_parsed)
+        self.covid = covid_statuses(self.covid_parsed, stored)
         self.statuses = self.covid.unionByName(self.video)
 
-    def covid_types(self) -> DataFrame:
-        return table_types(file_column_types(self.covid_parsed), self.covid)
+    def covid_types(self, stored: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+        return table_types(file_column_types(self.covid_parsed), self.covid, stored)
 
     def loaded_file_types(self) -> DataFrame:
         """Per loaded file and column, its inferred type, both folders."""
@@ -288,130 +303,141 @@ class Refresh:
         return lines.join(loaded, on="file_id", how="left_semi")
 
 
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 class _Run:
-    """The staged inputs of one refresh run and the small metadata Spark's driver steps through."""
+    """The new files of a landing table, staged for one run, and the small metadata its steps go by."""
 
     def __init__(self, spark: SparkSession, lake: Lake, files: DataFrame, run_id: str):
-        self.lake, self.run_id = lake, run_id
-        plan = Refresh(files)
-        lake.append(STATUS_TABLE, plan.statuses.withColumn("run_id", F.lit(run_id)))
-        self.statuses = lake.stored(STATUS_TABLE).where(F.col("run_id") == run_id)
-        self.lines_table = f"_lake_lines_{run_id}"
+        self.lake, self.run_id, self.applied = lake, run_id, []
+        self.staged = False
+        if lake.exists(STATUS_TABLE):
+            known = lake.stored(STATUS_TABLE)
+            files = files.join(known.select("path"), on="path", how="left_anti").select(files.columns)
+            held = known.where(F.col("status") == LOADED).groupBy("table_name").count().collect()
+            self.merged_files = {r["table_name"]: r["count"] for r in held}
+        else:
+            self.merged_files = {}
+        new = candidates(files, L.COVID_FOLDER).unionByName(candidates(files, L.VIDEO_FOLDER))
+        targets = [r[0] for r in new.select("table_name").distinct().collect()]
+        self.loaded, self.loads, self.latest = [], [], {}
+        self.statuses = spark.createDataFrame([], _STATUS_SCHEMA)
+        if not targets:
+            return
+        stored = stored_columns(lake, targets)
+        plan = Refresh(files, stored)
+        self.status_table = Internal(f"{LINES_PREFIX}{run_id}_status")
+        lake.append(self.status_table, plan.statuses)
+        self.statuses = lake.stored(self.status_table)
+        self.lines_table = Internal(f"{LINES_PREFIX}{run_id}")
         # Partitioned by load, so each step reads only the lines of the loads it applies.
         lake.create_partitioned(self.lines_table, plan.loaded_lines(), "load_no")
-        self.lines = lake.stored(self.lines_table)
-        self.types = {(r["table_name"], r["column_name"]): r["data_type"] for r in plan.covid_types().collect()}
+        self.lines, self.staged = lake.stored(self.lines_table), True
+        self.types = {(r["table_name"], r["column_name"]): r["data_type"]
+                      for r in plan.covid_types(self._filled_types(stored)).collect()}
         heads = {r["file_id"]: list(r["header"] or []) for r in
                  plan.covid_parsed.files.select("file_id", "header").collect()}
-        self.loaded = [(r["load_no"], r["folder"], r["table_name"], r["path"], r["file_id"], heads.get(r["file_id"]))
-                       for r in self.statuses.where(F.col("status") == LOADED)
-                       .select("load_no", "folder", "table_name", "path", "file_id").collect()]
+        self.loads = sorted(r[0] for r in self.statuses.select("load_no").distinct().collect())
+        published = self._published(stored)
+        for r in self.statuses.where(F.col("status") == LOADED).select("load_no", "folder", "table_name", "path", "file_id").collect():
+            if r["path"] in published:
+                self.merged_files[r["table_name"]] = self.merged_files.get(r["table_name"], 0) + 1
+            else:
+                self.loaded.append((r["load_no"], r["folder"], r["table_name"], r["path"], r["file_id"], heads.get(r["file_id"])))
         self.loaded.sort(key=lambda x: (x[0], x[3]))
-        self.loads = sorted(r[0] for r in files.select("load_no").distinct().collect())
-        self.held = {t: _latest_load(lake, t) for t in {x[2] for x in self.loaded} if lake.exists(t)}
 
-    def drop_staging(self) -> None:
-        self.lake.spark.sql(f"DROP TABLE IF EXISTS {self.lake.ident(self.lines_table)}")
-
-    def apply(self, load_nos: list[int], folders: Sequence[str] = (L.COVID_FOLDER, L.VIDEO_FOLDER)) -> None:
-        """Merge the loaded files of ``load_nos`` into their tables, epidemic folder first."""
+    def _filled_types(self, stored: dict[str, dict[str, str]]) -> list[tuple[str, str, str]]:
+        """Types of stored epidemic columns that hold a value; one without any takes the type of new values."""
+        out = []
+        for table, columns in stored.items():
+            if columns and not table.startswith(L.VIDEO_TABLE_PREFIX):
+                filled = self.lake.stored(table).agg(*[F.count(name_col(c)) for c in columns]).first()
+                out += [(table, c, t) for (c, t), n in zip(columns.items(), filled) if n]
+        return out
+
+    def _published(self, stored: dict[str, dict[str, str]]) -> set[str]:
+        """Paths of new files whose rows a stopped run left in their tables; notes each table's latest load."""
+        if not stored:
+            return set()
+        rows = _union([self.lake.stored(t).select(F.lit(t).alias("table_name"), "_load_no", "_path") for t in stored])
+        self.latest = {r[0]: r[1] for r in rows.groupBy("table_name").agg(F.max("_load_no")).collect()}
+        new = self.statuses.select(F.col("path").alias("_path"))
+        return {r[0] for r in rows.join(new, on="_path", how="left_semi").select("_path").distinct().collect()}
+
+    def apply(self, load_nos: Sequence[int], folders: Sequence[str] = (L.COVID_FOLDER, L.VIDEO_FOLDER), parallel: int = 4) -> None:
+        """Merge the loaded files of ``load_nos``: epidemic tables first, the tables of one folder side by side."""
         wanted = set(load_nos)
         for folder in folders:
             per_table: dict[str, list[tuple]] = {}
             for item in self.loaded:
-                load_no, f, table = item[0], item[1], item[2]
-                if f == folder and load_no in wanted and load_no > self.held.get(table, -1):
-                    per_table.setdefault(table, []).append(item)
-            for table, items in sorted(per_table.items()):
-                self.merge_step(folder, table, items)
-
-    def _files_held(self, table: str) -> int:
-        """How many files of ``table`` its stored rows already include (by load order)."""
-        held = self.held.get(table, -1)
-        return sum(1 for x in self.loaded if x[2] == table and x[0] <= held)
+                if item[1] == folder and item[0] in wanted:
+                    per_table.setdefault(item[2], []).append(item)
+            with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+                list(pool.map(lambda x: self.merge_step(folder, *x), sorted(per_table.items())))
+            self.applied += [(n, folder) for n in load_nos]
 
     def merge_step(self, folder: str, table: str, items: list[tuple]) -> None:
         """Merge the given loaded files (all of one table) into that table and publish it."""
         lines = self.lines.where(F.col("load_no").isin(sorted({x[0] for x in items}))
                                  & F.col("file_id").isin([x[4] for x in items]))
-        deduplicated = self._files_held(table) >= 2
+        # Appending is enough only for files later than all stored ones.
+        later = items[0][0] > self.latest.get(table, -1)
+        deduplicated = later and self.merged_files.get(table, 0) >= 2
         if folder == L.VIDEO_FOLDER:
-            names = [n for n, _ in VIDEO_COLUMNS]
-            incoming = _with_bookkeeping(video_rows(lines), names)
-            merge_into(self.lake, table, incoming, VIDEO_KEYS, VIDEO_COLUMNS, len(items), deduplicated)
-            self.held[table] = max(x[0] for x in items)
-            return
-        if self.lake.exists(table):
-            order = [c for c in self.lake.stored(table).columns if c not in BOOKKEEPING]
+            keys, columns = VIDEO_KEYS, VIDEO_COLUMNS
+            incoming = _with_bookkeeping(video_rows(lines), [n for n, _ in VIDEO_COLUMNS])
         else:
             order = items[0][5]
-        columns = [(c, self.types.get((table, c), "string")) for c in order]
-        incoming = _with_bookkeeping(covid_rows(lines, columns), order)
-        merge_into(self.lake, table, incoming, covid_keys(table), columns, len(items), deduplicated)
-        self.held[table] = max(x[0] for x in items)
-
-    def note_applied(self, load_nos: list[int]) -> None:
-        spark = self.lake.spark
-        rows = spark.createDataFrame([(n, self.run_id) for n in load_nos], "load_no bigint, run_id string")
-        self.lake.append(PROGRESS_TABLE, rows)
-
-
-def _latest_load(lake: Lake, table: str) -> int:
-    latest = lake.stored(table).agg(F.max("_load_no")).first()[0]
-    return -1 if latest is None else int(latest)
-
-
-def applied_loads(lake: Lake) -> set[int]:
-    if not lake.exists(PROGRESS_TABLE):
-        return set()
-    return {r[0] for r in lake.stored(PROGRESS_TABLE).select("load_no").distinct().collect()}
+            if self.lake.exists(table):
+                order = [c for c in self.lake.stored(table).columns if c not in BOOKKEEPING]
+            keys, columns = covid_keys(table), [(c, self.types.get((table, c), "string")) for c in order]
+            incoming = _with_bookkeeping(covid_rows(lines, columns), order)
+        merge_into(self.lake, table, incoming, keys, columns, len(items), deduplicated)
+        self.merged_files[table] = self.merged_files.get(table, 0) + len(items)
+        self.latest[table] = max(self.latest.get(table, -1), *[x[0] for x in items])
+
+    def finish(self) -> DataFrame:
+        """Store the statuses of the files applied, drop what was staged, and return those statuses."""
+        if self.staged:
+            if self.applied:
+                done = self.lake.spark.createDataFrame(self.applied, "load_no bigint, folder string")
+                applied = self.statuses.join(F.broadcast(done), on=["load_no", "folder"], how="left_semi")
+                self.lake.append(STATUS_TABLE, applied.select(*STATUS_COLUMNS, "load_no", "folder", F.lit(self.run_id).alias("run_id")))
+            for name in (self.lines_table, self.status_table):
+                self.lake.spark.sql(f"DROP TABLE IF EXISTS {self.lake.ident(name)}")
+        if not self.applied or not self.lake.exists(STATUS_TABLE):
+            return self.lake.spark.createDataFrame([], _STATUS_SCHEMA)
+        return self.lake.stored(STATUS_TABLE).where(F.col("run_id") == self.run_id).drop("run_id")
+
+
+_STATUS_SCHEMA = ("file_id bigint, path string, table_name string, encoding string, status string, row_count bigint, "
+                  "load_no bigint, folder string")
 
 
 def refresh(spark: SparkSession, files: DataFrame, lake: Lake, run_id: str | None = None,
             until_load: int | None = None, loads_per_step: int = 1, parallel_tables: int = 4) -> DataFrame:
-    """Apply every pending load in load order, epidemic files before video files; return file statuses.
-
-    Every file feeds exactly one table and all statuses are decided up front from the ordered
-    history, so tables are independent: each table takes its pending loads strictly in load
-    order, ``loads_per_step`` at a time (one by default), while up to ``parallel_tables`` tables
-    are brought forward at once as concurrent Spark jobs. Each table records the loads it holds
-    (its rows' ``_load_no``) and is never merged again with a load it already holds, so a rerun
-    after a stop at any point neither repeats nor skips a load. Applied loads are noted in the
-    lake's progress table once every table is published. ``until_load`` stops after that load.
+    """Apply every new file in load order, epidemic files before video files; return their statuses.
+
+    ``files`` may be the whole landing table or only part of it: files the lake has applied are
+    passed over unparsed. Loads are applied ``loads_per_step`` at a time, up to ``parallel_tables``
+    tables of a folder at once. Statuses are stored for the loads that were applied, also when a
+    later one fails. ``until_load`` stops after that load.
     """
-    run_id = run_id or uuid.uuid4().hex[:12]
     lake.recover()
-    run = _Run(spark, lake, files, run_id)
-    done = applied_loads(lake)
-    pending = [n for n in run.loads if n not in done and (until_load is None or n <= until_load)]
-    wanted = set(pending)
-    per_table: dict[tuple[str, str], list[tuple]] = {}
-    for item in run.loaded:
-        load_no, folder, table = item[0], item[1], item[2]
-        if load_no in wanted and load_no > run.held.get(table, -1):
-            per_table.setdefault((folder, table), []).append(item)
-
-    def bring_forward(key: tuple[str, str]) -> None:
-        folder, table = key
-        items = per_table[key]
-        loads = sorted({x[0] for x in items})
-        for i in range(0, len(loads), loads_per_step):
-            step = set(loads[i:i + loads_per_step])
-            run.merge_step(folder, table, [x for x in items if x[0] in step])
-
-    order = sorted(per_table, key=lambda k: (k[0] != L.COVID_FOLDER, min(x[0] for x in per_table[k]), k[1]))
-    if parallel_tables > 1 and len(order) > 1:
-        with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
-            list(pool.map(bring_forward, order))
-    else:
-        for key in order:
-            bring_forward(key)
-    if pending:
-        run.note_applied(pending)
-    for r in run.statuses.where(F.col("status") != LOADED).collect():
-        log.warning("load %s: %s file %s (%s)", r["load_no"], r["status"], r["path"], r["encoding"])
-    run.drop_staging()
-    return run.statuses.select(*STATUS_COLUMNS, "load_no", "folder")
+    if until_load is not None:
+        files = files.where(F.col("load_no") <= until_load)
+    run = _Run(spark, lake, files, run_id or uuid.uuid4().hex[:12])
+    try:
+        for i in range(0, len(run.loads), loads_per_step):
+            run.apply(run.loads[i:i + loads_per_step], parallel=parallel_tables)
+    finally:
+        statuses = run.finish()
+    return statuses
 
 
 def lake_summary(lake: Lake, statuses: DataFrame) -> DataFrame:
@@ -443,11 +469,12 @@ def ingest_folder(spark: SparkSession, files: DataFrame, folder: str, load_no: i
         return spark.createDataFrame([], "file_id bigint, path string, table_name string, encoding string, "
                                          "status string, row_count bigint")
     refresh(spark, files, lake, until_load=load_no - 1)
-    run = _Run(spark, lake, files, uuid.uuid4().hex[:12])
-    run.apply([load_no], folders=[folder])
-    out = run.statuses.where((F.col("load_no") == load_no) & (F.col("folder") == folder)).select(*STATUS_COLUMNS)
-    run.drop_staging()
-    return out
+    run = _Run(spark, lake, files.where((F.col("load_no") == load_no) & (F.col("folder") == folder)), uuid.uuid4().hex[:12])
+    try:
+        run.apply(run.loads, folders=[folder])
+    finally:
+        statuses = run.finish()
+    return statuses.select(*STATUS_COLUMNS)
 
 
 # ---------------------------------------------------------------- uploads

@@ -25,21 +25,41 @@ from trendlake.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 BOOKKEEPING = ("_load_no", "_path", "_line")
-STAGING_SUFFIX = "__staging"
-OLD_SUFFIX = "__old"
-# Internal tables of the lake: applied loads and per-file statuses of every run.
-PROGRESS_TABLE = "_lake_progress"
-STATUS_TABLE = "_lake_file_status"
-_IDENT = re.compile(r"^[A-Za-z0-9_]+$")
+
+
+class Internal(str):
+    """The catalog name of a table that belongs to the lake itself.
+
+    It holds the mark "_x_", which the catalog name of a user's table never does.
+    """
+
+
+STAGING_SUFFIX = "_x_staging"
+OLD_SUFFIX = "_x_old"
+STATUS_TABLE = Internal("lake_x_file_status")
+LINES_PREFIX = "lake_x_lines_"
+_IDENT = re.compile(r"[A-Za-z0-9_]+")
 
 
 def check_name(name: str | None) -> str:
     """A user-typed table name, lower-cased; only ASCII letters, digits and underscores pass."""
-    if not name or not _IDENT.match(name):
+    if not name or not _IDENT.fullmatch(name):
         raise ValueError(f"invalid table name {name!r}: use ASCII letters, digits and underscores")
     return name.lower()
 
 
+def catalog_name(name: str) -> str:
+    """The catalog's name of a table: characters it rejects are written as _x<code>_."""
+    if isinstance(name, Internal):
+        return str(name)
+    return re.sub(r"[^a-z0-9_]|(?<=_)x(?=[0-9a-f]*_)", lambda m: f"_x{ord(m[0]):x}_", name.lower())
+
+
+def table_name(stored: str) -> str:
+    """The table's own name, from its name in the catalog."""
+    return re.sub(r"_x([0-9a-f]+)_", lambda m: chr(int(m[1], 16)), stored)
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -61,7 +81,7 @@ class Lake:
         return cls(spark, f"{purpose}_{tag}", f"{checkpoint_root(spark)}/{purpose}-{tag}")
 
     def ident(self, name: str) -> str:
-        return f"{_q(self.database)}.{_q(name)}"
+        return f"{_q(self.database)}.{_q(catalog_name(name))}"
 
     # ------------------------------------------------------------ catalog views
 
@@ -70,13 +90,8 @@ class Lake:
 
     def names(self) -> list[str]:
         """User tables of the lake, sorted (staging, old and internal tables left out)."""
-        out = []
-        for t in self.spark.catalog.listTables(self.database):
-            n = t.name
-            if n.startswith("_lake_") or n.endswith(STAGING_SUFFIX) or n.endswith(OLD_SUFFIX):
-                continue
-            out.append(n)
-        return sorted(out)
+        stored = [t.name for t in self.spark.catalog.listTables(self.database)]
+        return sorted(table_name(n) for n in stored if "_x_" not in n)
 
     def stored(self, name: str) -> DataFrame:
         """A table with its bookkeeping columns.
@@ -96,7 +111,7 @@ class Lake:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Publish ``rows`` as table ``name``, replacing it only after the new rows are complete."""
-        staging, old = name + STAGING_SUFFIX, name + OLD_SUFFIX
+        staging, old = Internal(catalog_name(name) + STAGING_SUFFIX), Internal(catalog_name(name) + OLD_SUFFIX)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(staging)}")
         rows.write.format("parquet").mode("overwrite").saveAsTable(self.ident(staging))
         if self.exists(name):
@@ -108,21 +123,22 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {self.ident(staging)} RENAME TO {self.ident(name)}")
 
     def recover(self) -> None:
-        """Finish or roll back replaces that a stop interrupted."""
+        """Finish or roll back replaces that a stop interrupted, and drop what stopped runs staged."""
         all_names = {t.name for t in self.spark.catalog.listTables(self.database)}
+        ident = lambda name: self.ident(Internal(name))
         for n in sorted(all_names):
             if n.endswith(OLD_SUFFIX):
                 base = n[: -len(OLD_SUFFIX)]
                 if base in all_names:
-                    self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(n)}")
+                    self.spark.sql(f"DROP TABLE IF EXISTS {ident(n)}")
                 elif base + STAGING_SUFFIX in all_names:
-                    self.spark.sql(f"ALTER TABLE {self.ident(base + STAGING_SUFFIX)} RENAME TO {self.ident(base)}")
-                    self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(n)}")
+                    self.spark.sql(f"ALTER TABLE {ident(base + STAGING_SUFFIX)} RENAME TO {ident(base)}")
+                    self.spark.sql(f"DROP TABLE IF EXISTS {ident(n)}")
                 else:
-                    self.spark.sql(f"ALTER TABLE {self.ident(n)} RENAME TO {self.ident(base)}")
+                    self.spark.sql(f"ALTER TABLE {ident(n)} RENAME TO {ident(base)}")
         for n in sorted(all_names):
-            if n.endswith(STAGING_SUFFIX) and self.exists(n):
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(n)}")
+            if (n.endswith(STAGING_SUFFIX) or n.startswith(LINES_PREFIX)) and self.exists(Internal(n)):
+                self.spark.sql(f"DROP TABLE IF EXISTS {ident(n)}")
 
     def replace_per_value(self, rows: DataFrame, column: str, name_of, parallel: int = 4) -> list[str]:
         """Publish one table per value of ``column``, named ``name_of(value)``; returns the names.
@@ -131,7 +147,7 @@ class Lake:
         each table is then published from its own partition (partition pruning), up to
         ``parallel`` at once, and the staging table is dropped. NULL values are not published.
         """
-        staging = f"_lake_split_{uuid.uuid4().hex[:12]}"
+        staging = Internal(f"lake_x_split_{uuid.uuid4().hex[:12]}")
         self.create_partitioned(staging, rows, column)
         staged = self.stored(staging)
         values = sorted(r[0] for r in staged.select(column).distinct().collect() if r[0] is not None)

@@ -29,11 +29,11 @@ LATIN1 = "ISO-8859-1"
 NULL_TOKENS = ("NA", "null", "")
 
 # A valid user-typed table name: ASCII letters, digits and underscores.
-TABLE_NAME_PATTERN = r"^[A-Za-z0-9_]+$"
+TABLE_NAME_PATTERN = r"\A[A-Za-z0-9_]+\z"
 
 # Inferred column types, and the patterns that decide them.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 # ---------------------------------------------------------------- file listing
@@ -50,7 +50,8 @@ def valid_table_name(name: Column) -> Column:
 
 def target_table(folder: Column, file_name: Column, size_bytes: Column, requested: Column) -> Column:
     """Table a landing file loads into, following its folder's naming rule; NULL when it loads nowhere."""
-    stem = F.lower(F.regexp_replace(file_name, r"\.csv$", ""))
+    # Character by character: lower() alone turns a final capital sigma into another letter.
+    stem = F.lower(F.replace(F.regexp_replace(file_name, r"\.csv\z", ""), F.lit("Σ"), F.lit("σ")))
     name = (F.when(folder == VIDEO_FOLDER, F.concat(F.lit(VIDEO_TABLE_PREFIX), stem))
             .when(folder == COVID_FOLDER, stem)
             .when((folder == UPLOAD_FOLDER) & valid_table_name(requested), F.lower(requested)))

@@ -34,36 +34,18 @@ def _stored_types(lake: Lake, table: str) -> dict[str, str]:
 def apply_video_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     parsed = I.parsed_candidates(batch, L.VIDEO_FOLDER)
     statuses = I.video_statuses(parsed)
-    _record(lake, statuses, batch_id)
+    _record(lake, statuses, L.VIDEO_FOLDER, batch_id)
     names = [n for n, _ in I.VIDEO_COLUMNS]
     for table, file_ids in sorted(_loaded(statuses).items()):
         rows = I._with_bookkeeping(I.video_rows(parsed.only(file_ids).lines), names)
-        I.merge_into(lake, table, rows, I.VIDEO_KEYS, I.VIDEO_COLUMNS, first_files=0, deduplicated=True)
+        I.merge_into(lake, table, rows, I.VIDEO_KEYS, I.VIDEO_COLUMNS, first_files=0)
 
 
 def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     parsed = I.parsed_candidates(batch, L.COVID_FOLDER)
-    statuses = I.covid_statuses(parsed)
-    # A table created by an earlier batch fixes the column set: its files are judged against that
-    # set only (not against the first file of this batch).
-    stored_sets = {t: sorted(_stored_types(lake, t)) for t in lake.names()}
-    if stored_sets:
-        sets = F.create_map(*[x for t, cols in stored_sets.items()
-                              for x in (F.lit(t), F.array(*[F.lit(c) for c in cols]))])
-        header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-        colset = F.array_sort(F.array_distinct(header))
-        missing = F.size(F.filter(I.covid_keys_column(F.col("table_name")), lambda k: ~F.array_contains(header, k)))
-        expected = F.try_element_at(sets, F.col("table_name"))
-        judged = parsed.files.select(
-            "file_id", expected.isNotNull().alias("__stored"),
-            F.when(~F.col("readable"), F.lit(I.FAILED)).when(missing > 0, F.lit(I.REJECTED))
-            .when(colset != expected, F.lit(I.REJECTED)).otherwise(F.lit(I.LOADED)).alias("__status"),
-            F.col("line_count").alias("__lines"))
-        statuses = statuses.join(judged, on="file_id").withColumn(
-            "status", F.when(F.col("__stored"), F.col("__status")).otherwise(F.col("status"))).withColumn(
-            "row_count", F.when(F.col("status") == I.LOADED, F.col("__lines")).otherwise(0).cast("bigint")
-        ).drop("__stored", "__status", "__lines")
-    _record(lake, statuses, batch_id)
+    # A table created by an earlier batch fixes the column set.
+    statuses = I.covid_statuses(parsed, {t: _stored_types(lake, t) for t in lake.names()})
+    _record(lake, statuses, L.COVID_FOLDER, batch_id)
     loaded = _loaded(statuses)
     if not loaded:
         return
@@ -78,7 +60,7 @@ def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         order = list(stored) or list(parsed.files.where(F.col("file_id") == file_ids[0]).select("header").first()[0])
         columns = [(c, L.widen([t for t in found.get(c, []) if t])) for c in order]
         rows = I._with_bookkeeping(I.covid_rows(parsed.only(file_ids).lines, columns), order)
-        I.merge_into(lake, table, rows, I.covid_keys(table), columns, first_files=0, deduplicated=True)
+        I.merge_into(lake, table, rows, I.covid_keys(table), columns, first_files=0)
 
 
 def _loaded(statuses: DataFrame) -> dict[str, list[int]]:
@@ -88,12 +70,12 @@ def _loaded(statuses: DataFrame) -> dict[str, list[int]]:
     return out
 
 
-def _record(lake: Lake, statuses: DataFrame, batch_id: int) -> None:
+def _record(lake: Lake, statuses: DataFrame, folder: str, batch_id: int) -> None:
     """Store a batch's file statuses once: a retried batch finds them stored and adds nothing."""
-    run_id = f"stream-{batch_id}"
+    run_id = f"stream-{folder}-{batch_id}"
     stored = lake.exists(STATUS_TABLE) and lake.stored(STATUS_TABLE).where(F.col("run_id") == run_id).limit(1).count() > 0
     if not stored:
-        lake.append(STATUS_TABLE, statuses.withColumn("run_id", F.lit(run_id)))
+        lake.append(STATUS_TABLE, statuses.select(*I.STATUS_COLUMNS, "load_no", "folder", F.lit(run_id).alias("run_id")))
     for r in statuses.where(F.col("status") != I.LOADED).collect():
         log.warning("batch %s: %s file %s", batch_id, r["status"], r["path"])
 
