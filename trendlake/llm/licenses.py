@@ -1,14 +1,14 @@
 """Detect licence notices through a positional index of their rare words.
 
 Each known notice is indexed by its words and their places. Document counts over the whole corpus
-tell which of a notice's words are rarest; where a file holds those, each occurrence votes for the
-place at which the notice would begin. Places on which enough rare words agree are candidates, and
+tell which of the licence words in a file are rarest; each of their occurrences votes for the place
+at which a notice would begin. Places on which enough rare words agree are candidates, and
 a candidate counts once the notice's mandatory phrase stands there too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm.support import cut
@@ -84,12 +84,13 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     postings = docs.sparkSession.createDataFrame(
         [(label, w, i) for label, (notice, _) in NOTICES.items() for i, w in enumerate(notice.split()) if len(w) > 3],
         "label string, w string, at int")
-    # A notice's rarest words by the corpus. The index is as small as the list of notices.
-    rank = F.expr("row_number() OVER (PARTITION BY label ORDER BY docs, w)")
-    rarest = postings.select("label", "w").distinct().join(seen, "w", "left").select(
-        "label", "w", F.coalesce("docs", F.lit(0)).alias("docs")).withColumn("r", rank).where(F.col("r") <= RARE_WORDS)
-    index = F.broadcast(postings.join(rarest.select("label", "w"), ["label", "w"]))
-    votes = places.select("row", "w", "i").join(index, "w").groupBy("row", "label", (F.col("i") - F.col("at")).alias("start")).agg(
+    # Of each notice's words that a file holds, the rarest in the corpus are looked up. The index is
+    # as small as the list of notices.
+    rarity = F.broadcast(postings.select("label", "w").distinct().join(seen, "w"))
+    rank = F.row_number().over(Window.partitionBy("row", "label").orderBy("docs", "w"))
+    rarest = places.select("row", "w").distinct().join(rarity, "w").withColumn("r", rank).where(F.col("r") <= RARE_WORDS)
+    votes = places.select("row", "w", "i").join(rarest.select("row", "label", "w"), ["row", "w"]).join(
+        F.broadcast(postings), ["label", "w"]).groupBy("row", "label", (F.col("i") - F.col("at")).alias("start")).agg(
         F.count_distinct("w").alias("agree")).where(F.col("agree") >= MIN_AGREEING)
     checked = places.select("row", "i", F.explode("phrases").alias("label")).select(
         "row", "label", (F.col("i") - _offsets()).alias("start")).distinct()
