@@ -7,7 +7,7 @@
     python -m trendlake drop     --database DB --table NAME [--must-exist]
 
 ``--landing`` is a Parquet landing table (one row per file with its bytes); ``folder`` reads a
-real folder of files instead. The session is taken from ``spark-submit`` when there is one.
+real folder of files instead. The exit code is 1 if a file failed. The session is taken from ``spark-submit`` when there is one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import argparse
 import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from trendlake.plans import ingest
 from trendlake.plans.lake import Lake
@@ -27,6 +27,17 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or SparkSession.builder.appName("trendlake").getOrCreate()
 
 
+def _print(df: DataFrame) -> list[Row]:
+    """Print every row, tab-separated, as partitions arrive; return those of files that failed."""
+    print("\t".join(df.columns))
+    failed = []
+    for row in df.toLocalIterator():
+        print("\t".join(map(str, row)))
+        if row.asDict().get("status") == ingest.FAILED:
+            failed.append(row)
+    return failed
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="trendlake")
     sub = p.add_subparsers(dest="cmd", required=True)
@@ -53,19 +64,19 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     lake = Lake(spark, args.database, getattr(args, "location", None))
     if args.cmd == "refresh":
-        ingest.refresh(spark, spark.read.parquet(args.landing), lake).show(1000, truncate=False)
+        result = ingest.refresh(spark, spark.read.parquet(args.landing), lake)
     elif args.cmd == "folder":
         files = landing_from_folder(spark, args.path, args.folder, args.load)
-        ingest.refresh(spark, files, lake).show(1000, truncate=False)
+        result = ingest.refresh(spark, files, lake)
     elif args.cmd == "import":
-        ingest.import_uploads(spark, spark.read.parquet(args.landing), lake).show(1000, truncate=False)
+        result = ingest.import_uploads(spark, spark.read.parquet(args.landing), lake)
     elif args.cmd == "overview":
-        lake.log_samples(5)
-        lake.overview().show(10000, truncate=False)
+        lake.show_samples(5)
+        result = lake.overview()
     elif args.cmd == "drop":
         lake.drop(args.table, if_exists=not args.must_exist)
-        lake.row_counts().show(1000, truncate=False)
-    return 0
+        result = lake.row_counts()
+    return 1 if _print(result) else 0
 
 
 if __name__ == "__main__":

@@ -520,7 +520,8 @@ def import_uploads(spark: SparkSession, files: DataFrame, lake: Lake, preview_ro
         rows = one.lines.select(F.col("load_no").alias("_load_no"), F.col("path").alias("_path"),
                             F.col("line_no").alias("_line"), *cols)
         lake.replace(r["table_name"], rows)
-        log.info("imported %s: %s", r["table_name"], [x.asDict() for x in lake.preview(r["table_name"], preview_rows).collect()])
+        print(r["table_name"])
+        lake.preview(r["table_name"], preview_rows).show(preview_rows)
     return statuses.select("file_id", "requested_table", "table_name", "status", "row_count")
 
 
@@ -597,5 +598,5 @@ def query_drop_lake_table(spark, data_dir, name="youtube_usvideos", if_exists=Tr
 
 def query_lake_overview(spark, data_dir):
     lake, _ = refreshed_lake(spark, data_dir)
-    lake.log_samples(5)
+    lake.show_samples(5)
     return lake.overview()

@@ -12,7 +12,6 @@ row was delivered. Merges order rows by them; ``read`` and the profiles leave th
 
 from __future__ import annotations
 
-import logging
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 
 from trendlake.session import checkpoint_root
 
-log = logging.getLogger(__name__)
-
 BOOKKEEPING = ("_load_no", "_path", "_line")
 
 
@@ -222,8 +219,8 @@ class Lake:
             out = out.unionByName(p)
         return out
 
-    def log_samples(self, n: int = 5) -> None:
-        """Show ``n`` rows of every table in the log (a bounded preview, ``n`` rows per table)."""
+    def show_samples(self, n: int = 5) -> None:
+        """Print ``n`` rows of every table."""
         for name in self.names():
-            rows = self.preview(name, n).collect()
-            log.info("sample of %s: %s", name, [r.asDict() for r in rows])
+            print(name)
+            self.preview(name, n).show(n)

@@ -29,8 +29,8 @@ DEFAULT_COUNTRY = "US"
 ROW_ID = ["load_no", "source_file", "row_no"]
 # Merge key of the per-country video tables.
 VIDEO_KEY = ["country", "video_id"]
-# Distinct-video counts below this sketch estimate are recounted exactly.
-EXACT_DISTINCT_BELOW = 1000
+# Size of the distinct-count sketches (log2 of the number of buckets): about 0.8 % standard error.
+SKETCH_BITS = 14
 
 
 # ---------------------------------------------------------------- row-level helpers
@@ -207,20 +207,10 @@ def engagement_box_approx(trends: DataFrame, accuracy: int = 10000) -> DataFrame
     return approx_box(with_engagement(trends), "engagement_rate", ["country"], accuracy)
 
 
-def distinct_videos_approx(trends: DataFrame, rsd: float = 0.01,
-                           exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Estimated distinct non-NULL video ids per country (HyperLogLog++, ``rsd`` standard error).
-
-    Countries whose estimate is below ``exact_below`` are recounted exactly, so small counts are
-    exact; the recount reads only those countries' ids and shuffles distinct (country, id) pairs.
-    """
-    est = trends.groupBy("country").agg(F.approx_count_distinct("video_id", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("country")
-    ids = trends.select("country", "video_id").where(F.col("video_id").isNotNull())
-    exact = (ids.join(small, on="country", how="left_semi").distinct()
-             .groupBy("country").agg(F.count(F.lit(1)).alias("exact")))
-    out = est.join(exact, on="country", how="left")
-    return out.select("country", F.coalesce("exact", "estimate").cast("bigint").alias("approx_videos"))
+def distinct_videos_approx(trends: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct non-NULL video ids per country, from one sketch per country and task."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("video_id", F.lit(sketch_bits)))
+    return trends.groupBy("country").agg(F.coalesce(estimate, F.lit(0)).alias("approx_videos"))
 
 
 def trending_date(text: str = "trending_date"):
@@ -253,10 +243,9 @@ def merge_video_rows(trends: DataFrame) -> DataFrame:
 
 def latest_video_stats(trends: DataFrame) -> DataFrame:
     """Per (country, video id) the statistics of the most recently delivered row."""
-    keyed = trends.where(F.col("video_id").isNotNull())
-    latest = merge_by_key(keyed, VIDEO_KEY, keep="last", tie_cols=["source_file"])
-    return latest.select("country", "video_id", "load_no", "row_no", "trending_date", "views", "likes",
-                         "dislikes", "comment_count")
+    stats = ["country", "video_id", "load_no", "row_no", "trending_date", "views", "likes", "dislikes", "comment_count"]
+    keyed = trends.where(F.col("video_id").isNotNull()).select(*stats, "source_file")
+    return merge_by_key(keyed, VIDEO_KEY, keep="last", tie_cols=["source_file"]).select(*stats)
 
 
 def category_stats_merged(trends: DataFrame) -> DataFrame:

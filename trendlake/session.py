@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their lake tables, stream progress and lineage cuts below it. Only when no
-    checkpoint folder is configured (a local test session) is a private temporary folder made
+    checkpoint folder is configured and the session is local is a private temporary folder made
     and set as the context's checkpoint folder.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
@@ -41,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="trendlake-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
