@@ -24,7 +24,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 2
 QUADRATIC_TOKENS = 2048
 TOKENS_AT_ONCE = 1 << 22
-WORDS_KEPT = 600_000
+WORDS_KEPT = 350_000
 
 # Words in which lower-casing and splitting work alike here and in the tokenizer: printable ASCII and
 # composed Latin letters. All others go through the whole tokenizer.
