@@ -9,6 +9,8 @@ from trendlake.plans import epidemic, loads, profiling, videos
 RAW = ["trend_rows", "landing_files", "region_reports", "day_totals", "county_daily", "province_daily"]
 
 CASES = [
+    (videos.query_video_country_overlap, videos.COUNTRY_OVERLAP_SQL),
+    (epidemic.query_covid_country_daily, epidemic.COUNTRY_DAILY_SQL),
     (videos.query_videos_for_country, videos.VIDEOS_FOR_COUNTRY_SQL),
     (videos.query_video_category_label, videos.CATEGORY_LABEL_SQL),
     (videos.query_video_totals, videos.VIDEO_TOTALS_SQL),

@@ -8,10 +8,11 @@ aggregates and ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions import percent_of
+from trendlake.operators.merge import merge_by_key
 from trendlake.operators.topk import top_k
 from trendlake.plans.loads import (
     MERGE_DAY_TOTALS_SQL,
@@ -197,3 +198,59 @@ SELECT continent, COUNT(*) AS regions, CAST(SUM(total_cases) AS BIGINT) AS total
 FROM ({MERGE_REGION_REPORTS_SQL}) WHERE country_region IS NULL OR country_region <> 'World'
 GROUP BY continent
 """
+
+
+# ---------------------------------------------------------------- daily series per country
+
+def country_daily(provinces: DataFrame) -> DataFrame:
+    """Daily totals and new figures per country, from the latest row of each province and date.
+
+    Dates are those written yyyy-MM-dd; a missing province is one of its own. New figures compare
+    with the country's previous date present and may be negative.
+    """
+    dated = provinces.where(F.col("country_region").isNotNull() & F.col("report_date").rlike(r"\A\d{4}-\d{2}-\d{2}\z")).withColumn(
+        "date", F.col("report_date").try_cast("date")).where(F.col("date").isNotNull())
+    latest = merge_by_key(dated, ["report_date", "country_region", "province_state"], keep="last", null_keys="match")
+    totals = latest.groupBy("country_region", "date").agg(*[F.sum(c).alias(c) for c in ("confirmed", "deaths", "recovered", "active")])
+    before = Window.partitionBy("country_region").orderBy("date")
+    new = {"new_cases": "confirmed", "new_deaths": "deaths", "new_recovered": "recovered"}
+    return totals.select("*", *[(F.col(c) - F.lag(c).over(before)).alias(name) for name, c in new.items()])
+
+
+COUNTRY_DAILY_SQL = r"""
+WITH latest AS (
+  SELECT * FROM province_daily
+  WHERE country_region IS NOT NULL AND regexp_full_match(report_date, '\d{4}-\d{2}-\d{2}') AND try_cast(report_date AS date) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY report_date, country_region, province_state ORDER BY load_no DESC, row_no DESC) = 1),
+totals AS (
+  SELECT country_region, CAST(report_date AS date) AS date, sum(confirmed)::bigint AS confirmed, sum(deaths)::bigint AS deaths,
+         sum(recovered)::bigint AS recovered, sum(active)::bigint AS active
+  FROM latest GROUP BY 1, 2)
+SELECT *, confirmed - lag(confirmed) OVER w AS new_cases, deaths - lag(deaths) OVER w AS new_deaths,
+       recovered - lag(recovered) OVER w AS new_recovered
+FROM totals WINDOW w AS (PARTITION BY country_region ORDER BY date)"""
+
+
+def totals_check(day_totals: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Per date the reported global totals, the sums of all countries, and how far they lie apart.
+
+    Reported dates may be written yyyy-MM-dd or M/D/YY; the latest row of a date counts.
+    """
+    text = F.col("report_date")
+    parts = F.split(text, "/")
+    american = F.concat_ws("-", F.concat(F.lit("20"), F.get(parts, F.lit(2))), F.lpad(F.get(parts, F.lit(0)), 2, "0"), F.lpad(F.get(parts, F.lit(1)), 2, "0"))
+    iso = F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), text).when(text.rlike(r"\A\d{1,2}/\d{1,2}/\d{2}\z"), american)
+    dated = day_totals.withColumn("date", iso.try_cast("date")).where(F.col("date").isNotNull())
+    measures = ("confirmed", "deaths", "recovered")
+    reported = merge_by_key(dated, ["date"], keep="last").select("date", *[F.col(m).alias(f"reported_{m}") for m in measures])
+    summed = country_daily(provinces).groupBy("date").agg(*[F.sum(m).alias(f"summed_{m}") for m in measures])
+    return reported.join(summed, "date", "full").select("date", *[c for m in measures for c in (
+        F.col(f"reported_{m}"), F.col(f"summed_{m}"), (F.col(f"reported_{m}") - F.col(f"summed_{m}")).alias(f"{m}_gap"))])
+
+
+def query_covid_country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return country_daily(read_table(spark, data_dir, "province_daily"))
+
+
+def query_covid_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals_check(read_table(spark, data_dir, "day_totals"), read_table(spark, data_dir, "province_daily"))

@@ -600,3 +600,8 @@ def query_lake_overview(spark, data_dir):
     lake, _ = refreshed_lake(spark, data_dir)
     lake.show_samples(5)
     return lake.overview()
+
+
+def query_lake_file_status_history(spark, data_dir):
+    lake, _ = refreshed_lake(spark, data_dir)
+    return lake.stored(STATUS_TABLE).select("file_id", "load_no", "folder", "path", "run_id", "table_name", "encoding", "status", "row_count")

@@ -576,3 +576,38 @@ FROM (SELECT *, CASE WHEN regexp_full_match(trending_date, '\\d{2}\\.\\d{2}\\.\\
       FROM trend_rows WHERE video_id IS NOT NULL)
 GROUP BY country, video_id
 """
+
+
+# ---------------------------------------------------------------- videos that countries share
+
+def country_overlap(trends: DataFrame) -> DataFrame:
+    """For every pair of countries their distinct videos, the shared ones and the Jaccard share.
+
+    Each video is reduced to the set of its countries first, so a pair costs one row per video and
+    not one per delivered row.
+    """
+    sets = trends.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(F.array_sort(F.collect_set("country")).alias("c"))
+    both = F.flatten(F.transform("c", lambda a: F.transform(F.filter("c", lambda b: b >= a), lambda b: F.struct(
+        a.alias("country_a"), b.alias("country_b")))))
+    counts = sets.select(F.explode(both).alias("p")).groupBy("p.country_a", "p.country_b").agg(F.count(F.lit(1)).alias("n"))
+    own = counts.where("country_a = country_b")
+    a = own.select("country_a", F.col("n").alias("videos_a"))
+    b = own.select("country_b", F.col("n").alias("videos_b"))
+    pairs = a.join(b, F.col("country_a") < F.col("country_b"))  # one row for each country on either side
+    shared = F.coalesce("n", F.lit(0))
+    return pairs.join(counts, ["country_a", "country_b"], "left").select(
+        "country_a", "country_b", "videos_a", "videos_b", shared.alias("shared_videos"),
+        (shared / (F.col("videos_a") + F.col("videos_b") - shared)).alias("jaccard"))
+
+
+COUNTRY_OVERLAP_SQL = """
+WITH v AS (SELECT DISTINCT country, video_id FROM trend_rows WHERE video_id IS NOT NULL),
+n AS (SELECT country, count(*) AS videos FROM v GROUP BY 1),
+s AS (SELECT a.country AS x, b.country AS y, count(*) AS shared FROM v a JOIN v b USING (video_id) WHERE a.country < b.country GROUP BY 1, 2)
+SELECT a.country AS country_a, b.country AS country_b, a.videos AS videos_a, b.videos AS videos_b, coalesce(shared, 0) AS shared_videos,
+       coalesce(shared, 0) / (a.videos + b.videos - coalesce(shared, 0)) AS jaccard
+FROM n a JOIN n b ON a.country < b.country LEFT JOIN s ON x = a.country AND y = b.country"""
+
+
+def query_video_country_overlap(spark, data_dir):
+    return country_overlap(read_table(spark, data_dir, TREND_TABLE))
