@@ -308,3 +308,14 @@ def test_any_file_or_table_name_is_safe(spark, tmp_path):
     assert lake.names() == ["a_x_staging", "covid-19 extra", "sales__old", "οδοσ"]
     with pytest.raises(ValueError):
         lake.drop("sales__old\n")
+
+
+def test_streamed_files_may_arrive_in_any_order(spark, tmp_path):
+    from trendlake.streaming.files import apply_video_batch
+
+    content = lambda *ids: (VIDEO_HEADER + "\n" + "\n".join(map(video_line, ids)) + "\n").encode()
+    late, early = (2, "youtube", "USvideos.csv", 2, content("a", "b")), (1, "youtube", "USvideos.csv", 1, content("a", "c"))
+    lake = Lake(spark, "t_any_order", str(tmp_path / "lake"))
+    apply_video_batch(lake, landing(spark, [late]), 0)
+    apply_video_batch(lake, landing(spark, [early]), 1)
+    assert sorted((r.video_id, r._load_no) for r in lake.stored("youtube_usvideos").collect()) == [("a", 1), ("b", 2), ("c", 1)]
