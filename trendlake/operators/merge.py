@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.functions import any_null, name_col
+from trendlake.session import checkpoint_root
 
 # Columns that record where a row was delivered: the load number and the row's position in its file.
 POSITION_COLS = ("load_no", "row_no")
@@ -69,6 +70,15 @@ def merge_by_key(
     return rows.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def _stored(per_key: DataFrame) -> DataFrame:
+    """A per-key aggregate written to the checkpoint folder.
+
+    Spark splits a hot key's partition in a join only if no aggregate of the same plan relies on its keys.
+    """
+    checkpoint_root(per_key.sparkSession)
+    return per_key.checkpoint(eager=True)
+
+
 def drop_if_earlier(rows: DataFrame, batch: DataFrame, keys: Sequence[str],
                     order_cols: Sequence[str] = POSITION_COLS) -> DataFrame:
     """Rows of ``rows`` for which ``batch`` holds no row with the same key at an earlier position.
@@ -82,7 +92,7 @@ def drop_if_earlier(rows: DataFrame, batch: DataFrame, keys: Sequence[str],
     order_cols = list(order_cols)
     first = F.min(F.struct(*[name_col(c) for c in order_cols])).alias("__first")
     earliest = batch.where(~any_null(keys)).groupBy(*[name_col(k) for k in keys]).agg(first)
-    earliest = earliest.select(*[name_col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__first")
+    earliest = _stored(earliest.select(*[name_col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__first"))
     cond = None
     for i, k in enumerate(keys):
         eq = rows[f"`{k}`"] == earliest[f"__k{i}"]
@@ -147,16 +157,15 @@ def superseded_rows(
     """The rows a keep-first merge on ``keys`` drops, each with the position of the row kept.
 
     Rows with a NULL key part are never listed, and verbatim copies of a kept row are not
-    listed either. The kept position per key comes from a partial-then-final aggregate (skew
-    safe); joining it back is a one-row-per-key build side, which AQE broadcasts when small and
-    splits with its skew-join handling when a hot key dominates.
+    listed either. The kept position per key comes from a partial-then-final aggregate, stored
+    before it is joined back, so that a hot key's rows are split over tasks.
     """
     keys = list(keys)
     order_cols = list(order_cols)
     ids = list(dict.fromkeys(order_cols + list(row_id_cols)))
     keyed = rows.where(~any_null(keys)).select(*[name_col(c) for c in keys + ids])
     kept = keyed.groupBy(*[name_col(k) for k in keys]).agg(F.min(F.struct(*[name_col(c) for c in ids])).alias("__kept"))
-    kept = kept.select(*[name_col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__kept")
+    kept = _stored(kept.select(*[name_col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__kept"))
     cond = None
     for i, k in enumerate(keys):
         eq = keyed[f"`{k}`"] == kept[f"__k{i}"]

@@ -34,18 +34,15 @@ def _with_group(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[s
     return df.withColumn(_G, F.lit(0)), [_G]
 
 
-def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Non-NULL values of ``value`` with their 0-based rank inside their group, ascending.
+def rank_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` with ``__rank``, each row's 0-based place in its group by the columns ``order``, ascending.
 
-    Output columns: the group columns, ``__v`` and ``__rank``. Equal values get consecutive
-    ranks in an unspecified order, which cannot change any value picked by rank. The numbered
-    values are checkpointed (to the session's checkpoint folder) so that the per-partition
-    counts and the rows they number come from one materialisation, whatever is recomputed later.
+    Rows equal in ``order`` get consecutive ranks in an unspecified order. The numbered rows are
+    checkpointed (to the session's checkpoint folder) so that the per-partition counts and the rows
+    they number come from one materialisation, whatever is recomputed later.
     """
-    groups = list(groups)
     checkpoint_root(df.sparkSession)
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("__v"))
-    spread = vals.repartitionByRange(*[F.col(g) for g in groups], F.col("__v")).sortWithinPartitions(*groups, "__v")
+    spread = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     numbered = spread.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__idx", F.monotonically_increasing_id() - F.spark_partition_id().cast("bigint") * F.lit(1 << 33)
     ).checkpoint(eager=True)
@@ -53,7 +50,17 @@ def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0).cast("bigint")))
     joined = numbered.join(offsets.select("__pid", *groups, "__offset", "__first"), on=["__pid", *groups])
-    return joined.select(*groups, "__v", (F.col("__offset") + F.col("__idx") - F.col("__first")).alias("__rank"))
+    return joined.select(*df.columns, (F.col("__offset") + F.col("__idx") - F.col("__first")).alias("__rank"))
+
+
+def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Non-NULL values of ``value`` with their 0-based rank inside their group, ascending.
+
+    Output columns: the group columns, ``__v`` and ``__rank``. The order of equal values cannot
+    change any value picked by rank.
+    """
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("__v"))
+    return rank_rows(vals, groups, ["__v"])
 
 
 def _positions(n: Column, p: float) -> tuple[Column, Column, Column]:

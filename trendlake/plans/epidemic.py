@@ -8,6 +8,8 @@ aggregates and ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,27 +49,30 @@ def daily_trends(days: DataFrame) -> DataFrame:
     return sums.orderBy(F.col("date").asc_nulls_last())
 
 
-def _ranked_countries(countries: DataFrame, k: int, exclude: str | None = WORLD) -> DataFrame:
+def _ranked_countries(countries: DataFrame, k: int, exclude: str | None = WORLD, ties: Sequence[str] = ()) -> DataFrame:
     named = countries.where(F.col("country_region").isNotNull())
     if exclude is not None:
         named = named.where(F.col("country_region") != F.lit(exclude))
-    order = [F.col("total_cases").desc_nulls_last(), F.col("country_region").asc()]
+    order = [F.col("total_cases").desc_nulls_last(), F.col("country_region").asc(), *map(F.col, ties)]
     return top_k(named, order, k)
 
 
-def top_countries(countries: DataFrame, k: int = 20, exclude: str | None = WORLD) -> DataFrame:
-    """The k regions with most cases (exact name 'World' and NULL names left out), per-population share."""
-    ranked = _ranked_countries(countries, k, exclude)
+def top_countries(countries: DataFrame, k: int = 20, exclude: str | None = WORLD, ties: Sequence[str] = ()) -> DataFrame:
+    """The k regions with most cases (exact name 'World' and NULL names left out), per-population share.
+
+    Rows of one name and number of cases are ordered by the columns ``ties``.
+    """
+    ranked = _ranked_countries(countries, k, exclude, ties)
     return ranked.select(
         "rank", "country_region", "total_cases", "total_deaths", "total_recovered", "active_cases", "population",
         percent_of("total_cases", "population").alias("cases_per_population"),
     )
 
 
-def outcome_rates(countries: DataFrame, min_cases: int = 1000, k: int = 20) -> DataFrame:
+def outcome_rates(countries: DataFrame, min_cases: int = 1000, k: int = 20, ties: Sequence[str] = ()) -> DataFrame:
     """Recovery and death rates of the k regions with most cases above ``min_cases`` ('World' included)."""
     above = countries.where(F.col("total_cases") > F.lit(min_cases))
-    order = [F.col("total_cases").desc(), F.col("country_region").asc_nulls_last()]
+    order = [F.col("total_cases").desc(), F.col("country_region").asc_nulls_last(), *map(F.col, ties)]
     ranked = top_k(above, order, k)
     return ranked.select(
         "rank", "country_region",

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions import any_null, name_col
 from trendlake.operators.merge import merge_by_key
-from trendlake.plans.lake import BOOKKEEPING, LINES_PREFIX, STATUS_TABLE, Internal, Lake
+from trendlake.plans.lake import BOOKKEEPING, LINES_PREFIX, STATUS_TABLE, WITHDRAWN_TABLE, Internal, Lake
 from trendlake.sources import landing as L
 from trendlake.sources.tables import read_table
 
@@ -60,6 +60,7 @@ COVID_KEYS = {
 DEFAULT_COVID_KEYS = ["Date", "Country/Region"]
 
 LOADED, SKIPPED, FAILED, REJECTED = "loaded", "skipped", "failed", "rejected"
+WITHDRAWN = "withdrawn"
 STATUS_COLUMNS = ["file_id", "path", "table_name", "encoding", "status", "row_count"]
 
 
@@ -316,6 +317,8 @@ class _Run:
     def __init__(self, spark: SparkSession, lake: Lake, files: DataFrame, run_id: str):
         self.lake, self.run_id, self.applied = lake, run_id, []
         self.staged = False
+        if lake.exists(WITHDRAWN_TABLE):
+            files = files.join(lake.stored(WITHDRAWN_TABLE), on="load_no", how="left_anti").select(files.columns)
         if lake.exists(STATUS_TABLE):
             known = lake.stored(STATUS_TABLE)
             files = files.join(known.select("path"), on="path", how="left_anti").select(files.columns)
@@ -448,6 +451,45 @@ def lake_summary(lake: Lake, statuses: DataFrame) -> DataFrame:
         "table_name", "row_count", F.coalesce("loads", F.lit(0)).cast("bigint").alias("loads"))
 
 
+# ---------------------------------------------------------------- taking a load back
+
+def withdraw_load(spark: SparkSession, files: DataFrame, lake: Lake, load_no: int | None = None) -> None:
+    """Take load ``load_no`` (the first one that loaded a file) back out of the lake for good.
+
+    Its rows may have kept out later ones, so the tables it loaded into are built again from the
+    landed ``files`` of the other loads, in a lake of their own, and then published one by one. The
+    load is recorded as withdrawn first and its files' statuses change last: a stopped run leaves
+    every table readable, and withdrawing again completes it.
+    """
+    lake.recover()
+    known = lake.stored(STATUS_TABLE) if lake.exists(STATUS_TABLE) else None
+    if load_no is None and known is not None:
+        load_no = known.where(F.col("status") == LOADED).agg(F.min("load_no")).first()[0]
+    if load_no is None:
+        return
+    of_load = F.col("load_no") == load_no
+    if not lake.exists(WITHDRAWN_TABLE) or lake.stored(WITHDRAWN_TABLE).where(of_load).isEmpty():
+        lake.append(WITHDRAWN_TABLE, spark.createDataFrame([(load_no,)], "load_no bigint"))
+    if known is None:
+        return
+    tables = [r[0] for r in known.where(of_load & (F.col("status") == LOADED)).select("table_name").distinct().collect()]
+    others = known.where(~of_load & ~F.col("table_name").isin(tables))
+    taken = known.where(of_load).withColumns({"status": F.lit(WITHDRAWN), "row_count": F.lit(0).cast("bigint")})
+    statuses = others.unionByName(taken)
+    rebuilt = Lake.fresh(spark, "rebuilt")
+    again = known.where(F.col("table_name").isin(tables)).join(lake.stored(WITHDRAWN_TABLE), "load_no", "left_anti").select("path")
+    refresh(spark, files.join(again, "path", "left_semi").select(files.columns), rebuilt)
+    for table in tables:
+        if rebuilt.exists(table):
+            lake.replace(table, rebuilt.stored(table))
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {lake.ident(table)}")
+    if rebuilt.exists(STATUS_TABLE):
+        statuses = statuses.unionByName(rebuilt.stored(STATUS_TABLE))
+    lake.replace(STATUS_TABLE, statuses)
+    rebuilt.remove()
+
+
 # ---------------------------------------------------------------- single-folder ingestion
 
 def _smallest_load(files: DataFrame, folder: str) -> int | None:
@@ -605,3 +647,9 @@ def query_lake_overview(spark, data_dir):
 def query_lake_file_status_history(spark, data_dir):
     lake, _ = refreshed_lake(spark, data_dir)
     return lake.stored(STATUS_TABLE).select("file_id", "load_no", "folder", "path", "run_id", "table_name", "encoding", "status", "row_count")
+
+
+def query_withdraw_load(spark, data_dir, load_no=None):
+    lake, _ = refreshed_lake(spark, data_dir)
+    withdraw_load(spark, _landing(spark, data_dir), lake, load_no)
+    return lake_summary(lake, lake.stored(STATUS_TABLE))

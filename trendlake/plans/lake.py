@@ -34,6 +34,7 @@ class Internal(str):
 STAGING_SUFFIX = "_x_staging"
 OLD_SUFFIX = "_x_old"
 STATUS_TABLE = Internal("lake_x_file_status")
+WITHDRAWN_TABLE = Internal("lake_x_withdrawn_loads")
 LINES_PREFIX = "lake_x_lines_"
 _IDENT = re.compile(r"[A-Za-z0-9_]+")
 
@@ -82,6 +83,10 @@ class Lake:
 
     # ------------------------------------------------------------ catalog views
 
+    def remove(self) -> None:
+        """Drop the whole lake; for one that this run made for itself."""
+        self.spark.sql(f"DROP DATABASE {_q(self.database)} CASCADE")
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.ident(name))
 

@@ -88,9 +88,9 @@ def query_union_loads(spark, data_dir, first_load=None, second_load=None):
 
 
 def query_anti_join_earlier(spark, data_dir):
-    """The two smallest loads of the country statistics stacked, minus rows with an earlier same-name row."""
-    stacked = stack_loads(read_table(spark, data_dir, "region_reports"))
-    return drop_if_earlier(stacked, stacked, REGION_KEY)
+    """All loads of the country statistics, minus rows with an earlier same-name row."""
+    rows = read_table(spark, data_dir, "region_reports")
+    return drop_if_earlier(rows, rows, REGION_KEY)
 
 
 def query_distinct_rows(spark, data_dir):
@@ -158,9 +158,8 @@ FROM k JOIN kept USING (country, video_id)
 WHERE NOT (k.load_no = kept.m.load_no AND k.row_no = kept.m.row_no AND k.source_file = kept.m.source_file)
 """
 
-ANTI_JOIN_EARLIER_SQL = f"""
-WITH s AS ({UNION_LOADS_SQL})
-SELECT * FROM s a
-WHERE NOT EXISTS (SELECT 1 FROM s b WHERE b.country_region = a.country_region
+ANTI_JOIN_EARLIER_SQL = """
+SELECT * FROM region_reports a
+WHERE NOT EXISTS (SELECT 1 FROM region_reports b WHERE b.country_region = a.country_region
                   AND (b.load_no < a.load_no OR (b.load_no = a.load_no AND b.row_no < a.row_no)))
 """

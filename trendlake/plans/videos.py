@@ -64,9 +64,9 @@ def engagement_rates(rows: DataFrame) -> DataFrame:
     return with_engagement(rows).select(*ROW_ID, "video_id", "engagement_rate").distinct()
 
 
-def totals(rows: DataFrame) -> DataFrame:
+def totals(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Row count and sum of views (0 when there are none)."""
-    return rows.agg(F.count(F.lit(1)).alias("total_videos"), sum_or_zero("views").alias("total_views"))
+    return rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("total_videos"), sum_or_zero("views").alias("total_views"))
 
 
 def _most_rows(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -77,16 +77,16 @@ def _most_rows(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
                       F.coalesce(-F.col("__best.neg"), F.lit(0).cast("bigint")).alias("video_count"))
 
 
-def top_category(rows: DataFrame) -> DataFrame:
+def top_category(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The category label carried by most rows and its row count (NULL and 0 without rows)."""
-    counts = with_category(rows).groupBy("category_name").agg(F.count(F.lit(1)).alias("n"))
-    return _most_rows(counts)
+    counts = with_category(rows).groupBy(*groups, "category_name").agg(F.count(F.lit(1)).alias("n"))
+    return _most_rows(counts, groups)
 
 
-def avg_engagement(rows: DataFrame) -> DataFrame:
+def avg_engagement(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Mean of the per-row engagement rates (not a ratio of sums) and how many rows had one."""
     rate = engagement_rate()
-    return rows.agg(F.avg(rate).alias("avg_engagement"), F.count(rate).alias("rated_rows"))
+    return rows.groupBy(*groups).agg(F.avg(rate).alias("avg_engagement"), F.count(rate).alias("rated_rows"))
 
 
 def _category_aggs():
