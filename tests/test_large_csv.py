@@ -1,0 +1,40 @@
+"""Large CSV files cut into many blocks; all file contents are made up for the tests."""
+
+import csv
+import io
+import random
+
+import pytest
+
+from trendlake.sources.large_csv import read_records
+
+
+@pytest.mark.parametrize("block_bytes", [37, 400, 1 << 20])
+def test_records_do_not_depend_on_how_files_are_cut(spark, tmp_path, block_bytes):
+    rnd = random.Random(5)
+    texts = ["a", "", "x,y", 'say "hi"', "two\nlines", 'end"\n\n"', " blank ", "back\\", "é😀", "\n", "cr\r\nlf", "c\rr", '","']
+    expected = {}
+    for name in ("a.csv", "b.csv"):
+        rows = [[rnd.choice(texts) for _ in range(3)] for _ in range(150)] + [["last", "one", ""]]
+        out = io.StringIO(newline="")
+        csv.writer(out, quoting=csv.QUOTE_ALL if name == "a.csv" else csv.QUOTE_MINIMAL, lineterminator="\n" if name == "a.csv" else "\r\n").writerows(
+            [["h1", "h2", "h3"], *rows])
+        (tmp_path / name).write_bytes(out.getvalue().encode())
+        expected.update({(name, i + 1): r for i, r in enumerate(rows)})
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, str(block_bytes) if "max" in k else "0")
+        df = read_records(spark, str(tmp_path))
+        got = {(r.path.split("/")[-1], r.line_no): [v or "" for v in r["values"]] for r in df.collect()}
+        assert df.first()["header"] == ["h1", "h2", "h3"]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == expected
+
+
+def test_a_record_of_another_width_stops_the_job(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("h1,h2\n1,2\n1,2,3\n")
+    with pytest.raises(Exception, match="wrong number of fields in record 2"):
+        read_records(spark, str(tmp_path)).collect()

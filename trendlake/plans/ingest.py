@@ -32,6 +32,7 @@ from trendlake.functions import any_null, name_col
 from trendlake.operators.merge import merge_by_key
 from trendlake.plans.lake import BOOKKEEPING, LINES_PREFIX, STATUS_TABLE, WITHDRAWN_TABLE, Internal, Lake
 from trendlake.sources import landing as L
+from trendlake.sources.large_csv import read_records
 from trendlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -451,6 +452,21 @@ def lake_summary(lake: Lake, statuses: DataFrame) -> DataFrame:
         "table_name", "row_count", F.coalesce("loads", F.lit(0)).cast("bigint").alias("loads"))
 
 
+# ---------------------------------------------------------------- first loads of large files
+
+def load_large_videos(spark: SparkSession, path: str, lake: Lake, load_no: int = 1) -> DataFrame:
+    """Load a folder of ``<country>videos.csv`` files of any size as each table's first load.
+
+    Every record is stored as it came. Returns country, line_no and the video columns of all tables loaded.
+    """
+    lines = read_records(spark, path).withColumns({"file_id": F.xxhash64("path"), "load_no": F.lit(load_no).cast("bigint")})
+    rows = _with_bookkeeping(video_rows(lines), [n for n, _ in VIDEO_COLUMNS])
+    country = F.regexp_extract(F.col("_path"), r"([^/]+)videos\.csv\z", 1)
+    tables = lake.replace_per_value(rows.withColumn("country", country), "country", lambda c: f"{L.VIDEO_TABLE_PREFIX}{c.lower()}videos")
+    columns = ["country", F.col("_line").alias("line_no"), *[n for n, _ in VIDEO_COLUMNS]]
+    return _union([lake.stored(t).select(*columns) for t in tables])
+
+
 # ---------------------------------------------------------------- taking a load back
 
 def withdraw_load(spark: SparkSession, files: DataFrame, lake: Lake, load_no: int | None = None) -> None:

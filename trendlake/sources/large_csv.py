@@ -1,0 +1,96 @@
+"""CSV files of any size, each read by many tasks, with quoted fields that span lines.
+
+Spark cuts a text file into blocks of whole lines, but whether a line begins a record depends on the
+quotes of all blocks before it. A first pass counts each block's quotes and the records it would
+begin if it opened outside or inside a quoted field; running sums over these counts, one row per
+block, settle how each block opens and how many records come before it. The second pass then gives
+every line its record's number on its own. Records of one line need no shuffle; the lines of the
+others meet by their number.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from trendlake.session import scratch_path
+from trendlake.sources.landing import field_count, fields
+
+_LINES = "path string, block long, seq long, text string, odd int, inside int, begun_outside long, begun_inside long"
+
+
+def _number_lines(keep_text: bool):
+    """Per line its place in its block, whether a quote is open before it, and the records begun up to it.
+
+    ``inside`` and ``begun_outside`` hold for a block that opens outside quotes, ``begun_inside`` for
+    one that opens inside them. Without ``keep_text`` only each file's first line keeps its text.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block_now, seq, quotes, begun = None, 0, 0, [0, 0]
+        for batch in batches:
+            at = 0
+            while at < batch.num_rows:
+                block = (batch.column(1)[at].as_py(), batch.column(2)[at].as_py())
+                if block != block_now:
+                    block_now, seq, quotes, begun = block, 0, 0, [0, 0]
+                same = pc.and_(pc.equal(batch.column(1), block[0]), pc.equal(batch.column(2), block[1]))
+                end = at + int(pc.sum(same.slice(at)).as_py())
+                text = batch.column(0).slice(at, end - at)
+                odd = pc.count_substring(text, '"').to_numpy(zero_copy_only=False).astype(np.int64) % 2
+                total = quotes + odd.cumsum()
+                inside = (total - odd) % 2
+                filled = ~pc.is_in(text, pa.array(["", "\r"], text.type)).to_numpy(zero_copy_only=False)
+                counts = [begun[i] + (filled & (inside == i)).cumsum() for i in (0, 1)]
+                places = np.arange(seq, seq + len(odd))
+                if not keep_text:
+                    text = pa.array([text[0].as_py() if seq == 0 and block[1] == 0 else None] + [None] * (len(odd) - 1), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block[0]] * len(odd)), pa.array([block[1]] * len(odd), pa.int64()), pa.array(places), text,
+                     pa.array(odd.astype(np.int32)), pa.array(inside.astype(np.int32)), *map(pa.array, counts)],
+                    names=[c.split()[0] for c in _LINES.split(", ")])
+                seq, quotes, begun, at = seq + len(odd), int(total[-1]), [int(c[-1]) for c in counts], end
+
+    return run
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """(path, line_no, header, values) of every record after the header, from UTF-8 files at ``path``.
+
+    line_no counts a file's records from 1; header and values are arrays of field texts. A header
+    stands on one line; blank lines outside quotes are passed over; a record whose number of fields
+    differs from its header's stops the job. The result does not depend on how files are cut.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    counted = lines.mapInArrow(_number_lines(False), _LINES).groupBy("path", "block").agg(
+        (F.sum("odd") % 2).alias("odd"), F.max("begun_outside").alias("n0"), F.max("begun_inside").alias("n1"), F.max("text").alias("head"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = counted.withColumn("opens_inside", (F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2).cast("int")).withColumn(
+        "n", F.when(F.col("opens_inside") == 0, F.col("n0")).otherwise(F.col("n1")))
+    head = F.regexp_replace(F.max("head").over(Window.partitionBy("path")), "^\ufeff|\r\\z", "")
+    # Written, so that Spark knows the size of this table before it chooses how to join it.
+    folder = scratch_path(spark, "csv-blocks")
+    opened.select("path", "block", "opens_inside", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"), head.alias("head"),
+                  field_count(head).alias("width")).write.parquet(folder)
+    blocks = spark.read.parquet(folder)
+    width = blocks.agg(F.max("width")).first()[0] or 1
+
+    begun = F.when(F.col("opens_inside") == 0, F.col("begun_outside")).otherwise(F.col("begun_inside"))
+    placed = lines.mapInArrow(_number_lines(True), _LINES).join(blocks, ["path", "block"]).select(
+        "path", "block", "seq", "text", "odd", "head", "width", (F.col("earlier") + begun - 1).alias("line_no"),
+        (F.col("inside") == F.col("opens_inside")).alias("outside"))
+    kept = placed.where("line_no > 0 AND NOT (outside AND text IN ('', '\r'))")
+    single = F.col("outside") & (F.col("odd") == 0)
+    whole = kept.where(single).select("path", "line_no", "head", "width", "text")
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "seq", "text"))), lambda x: x["text"]), "\n")
+    parts = kept.where(~single).groupBy("path", "line_no").agg(F.first("head").alias("head"), F.first("width").alias("width"), joined.alias("text"))
+    records = whole.unionByName(parts).withColumn("text", F.regexp_replace("text", "\r\\z", ""))
+    wrong = F.raise_error(F.concat(F.lit("wrong number of fields in record "), F.col("line_no"), F.lit(" of "), F.col("path")))
+    values = F.when(field_count(F.col("text")) == F.col("width"), fields(F.col("text"), width, F.col("width"))).otherwise(
+        wrong.cast("array<string>"))
+    return records.select("path", "line_no", fields(F.col("head"), width, F.col("width")).alias("header"), values.alias("values"))
