@@ -4,6 +4,8 @@
     python -m trendlake folder   --path DIR --folder corona|youtube|upload --load N --database DB
     python -m trendlake import   --landing PATH --database DB
     python -m trendlake overview --database DB
+    python -m trendlake report   --database DB --page videos|epidemic
+    python -m trendlake withdraw --landing PATH --database DB --load N
     python -m trendlake drop     --database DB --table NAME [--must-exist]
 
 ``--landing`` is a Parquet landing table (one row per file with its bytes); ``folder`` reads a
@@ -18,7 +20,7 @@ import sys
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from trendlake.plans import ingest
+from trendlake.plans import ingest, lake_reports
 from trendlake.plans.lake import Lake
 from trendlake.sources.folders import landing_from_folder
 
@@ -54,6 +56,13 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--location")
     s = sub.add_parser("overview")
     s.add_argument("--database", required=True)
+    s = sub.add_parser("report")
+    s.add_argument("--database", required=True)
+    s.add_argument("--page", required=True, choices=["videos", "epidemic"])
+    s = sub.add_parser("withdraw")
+    s.add_argument("--landing", required=True)
+    s.add_argument("--database", required=True)
+    s.add_argument("--load", required=True, type=int)
     s = sub.add_parser("drop")
     s.add_argument("--database", required=True)
     s.add_argument("--table", required=True)
@@ -73,6 +82,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.cmd == "overview":
         lake.show_samples(5)
         result = lake.overview()
+    elif args.cmd == "report":
+        result = lake_reports.video_page(lake) if args.page == "videos" else lake_reports.covid_page(lake)
+    elif args.cmd == "withdraw":
+        ingest.withdraw_load(spark, spark.read.parquet(args.landing), lake, args.load)
+        result = lake.row_counts()
     elif args.cmd == "drop":
         lake.drop(args.table, if_exists=not args.must_exist)
         result = lake.row_counts()
