@@ -5,12 +5,11 @@ value at zero-based position ``p*n - 0.5``, clamped to [0, n-1], interpolated li
 neighbours. Fences lie 1.5 IQR beyond the box; whiskers are the most extreme values inside them.
 
 Exact quantiles need every value's rank. Collecting a group's values into one task (what
-``percentile`` does) fails when one group holds a third of the data, so ranks are computed the
-way a distributed sort computes them: range-partition on (group, value) so a hot group spreads
-over many tasks, number rows inside each sorted partition, count rows per (partition, group),
-and turn those counts into per-partition offsets with a window over that small table. Only the
-handful of rows at the wanted ranks are then picked out. ``approx_box`` uses the mergeable
-``percentile_approx`` sketch instead, one pass with a map-side partial aggregate.
+``percentile`` does) fails when one group holds a third of the data. So equal values are counted
+first, which makes a very frequent value one row, and the counted values are range-partitioned on
+(group, value), so a hot group spreads over many tasks. How many values each partition holds tells
+which partitions contain the wanted ranks; only those are looked at again. ``approx_box`` uses the
+mergeable ``percentile_approx`` sketch instead, one pass with a map-side partial aggregate.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from trendlake.session import checkpoint_root
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 WHISKER_IQR = 1.5
+# A table of partitions or groups is broadcast up to this many rows, and joined by shuffle beyond.
+BROADCAST_ROWS = 100_000
 
 _G = "__grp"
 
@@ -53,14 +54,8 @@ def rank_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Dat
     return joined.select(*df.columns, (F.col("__offset") + F.col("__idx") - F.col("__first")).alias("__rank"))
 
 
-def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Non-NULL values of ``value`` with their 0-based rank inside their group, ascending.
-
-    Output columns: the group columns, ``__v`` and ``__rank``. The order of equal values cannot
-    change any value picked by rank.
-    """
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("__v"))
-    return rank_rows(vals, groups, ["__v"])
+def _broadcast_if_small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
 def _positions(n: Column, p: float) -> tuple[Column, Column, Column]:
@@ -70,50 +65,52 @@ def _positions(n: Column, p: float) -> tuple[Column, Column, Column]:
     return lo, hi, pos - lo
 
 
+def _quartiles(counted: DataFrame, gcols: Sequence[str]) -> DataFrame:
+    """Per group: q1, median, q3 of range-partitioned values ``__v`` that occur ``__c`` times in partition ``__pid``."""
+    pieces = counted.groupBy(*gcols, "__pid").agg(F.sum("__c").alias("__cnt"))
+    group = Window.partitionBy(*gcols)
+    before = group.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.withColumns({"__n": F.sum("__cnt").over(group), "__before": F.coalesce(F.sum("__cnt").over(before), F.lit(0))})
+    ranks = F.array_distinct(F.array(*[r for _, p in QUARTILES for r in _positions(F.col("__n"), p)[:2]]))
+    here = F.filter(ranks, lambda r: (r >= F.col("__before")) & (r < F.col("__before") + F.col("__cnt")))
+    wanted = placed.select(*gcols, "__pid", "__n", "__before", here.alias("__ranks")).where(F.size("__ranks") > 0)
+    upto = F.col("__before") + F.sum("__c").over(Window.partitionBy(*gcols, "__pid").orderBy("__v"))
+    values = counted.join(_broadcast_if_small(wanted), on=[*gcols, "__pid"]).withColumn("__upto", upto)
+    picked = values.select(*gcols, "__n", "__v", F.explode(F.filter(
+        "__ranks", lambda r: (r < F.col("__upto")) & (r >= F.col("__upto") - F.col("__c")))).alias("__rank"))
+    quartiles = []
+    for name, p in QUARTILES:
+        lo, hi, frac = _positions(F.col("__n"), p)
+        low, high = (F.max(F.when(F.col("__rank") == r, F.col("__v"))) for r in (lo, hi))
+        quartiles.append((low + F.max(frac) * (high - low)).alias(name))
+    return picked.groupBy(*gcols).agg(*quartiles)
+
+
 def exact_box(df: DataFrame, value: str, groups: Sequence[str] = (), whisker_iqr: float = WHISKER_IQR) -> DataFrame:
     """Per group: n, q1, median, q3, lower_whisker, upper_whisker over the non-NULL ``value``s.
 
     One output row per group present in ``df`` (one row in all when there are no groups); a
-    group without values gets n = 0 and NULL statistics.
+    group without values gets n = 0 and NULL statistics. The counted values are checkpointed (to
+    the session's checkpoint folder), so that all later steps see the same partitions.
     """
     src, gcols = _with_group(df, groups)
     if groups:
         stats = src.groupBy(*gcols).agg(F.count(F.col(value)).alias("n"))
     else:  # a global aggregate yields its one row even for an empty input
         stats = df.agg(F.count(F.col(value)).alias("n")).withColumn(_G, F.lit(0))
-    wanted_cols = []
-    for name, p in QUARTILES:
-        lo, hi, frac = _positions(F.col("n"), p)
-        wanted_cols += [lo.alias(f"__{name}_lo"), hi.alias(f"__{name}_hi"), frac.alias(f"__{name}_frac")]
-    plan = stats.where(F.col("n") > 0).select(*gcols, *wanted_cols)
-    wanted = plan.select(
-        *gcols,
-        F.explode(F.array_distinct(F.array(*[F.col(f"__{q}_{s}") for q, _ in QUARTILES for s in ("lo", "hi")]))).alias("__rank"),
-    )
-    ranked = ranked_values(src, gcols, value)
-    picked = ranked.join(wanted, on=[*gcols, "__rank"])
-    at_rank = picked.join(plan, on=gcols)
-    aggs = []
-    for name, _ in QUARTILES:
-        aggs.append(F.max(F.when(F.col("__rank") == F.col(f"__{name}_lo"), F.col("__v"))).alias(f"__{name}_vlo"))
-        aggs.append(F.max(F.when(F.col("__rank") == F.col(f"__{name}_hi"), F.col("__v"))).alias(f"__{name}_vhi"))
-        aggs.append(F.first(F.col(f"__{name}_frac")).alias(f"__{name}_frac"))
-    quart = at_rank.groupBy(*gcols).agg(*aggs).select(
-        *gcols,
-        *[(F.col(f"__{q}_vlo") + F.col(f"__{q}_frac") * (F.col(f"__{q}_vhi") - F.col(f"__{q}_vlo"))).alias(q)
-          for q, _ in QUARTILES],
-    )
+    checkpoint_root(df.sparkSession)
+    counted = src.where(F.col(value).isNotNull()).groupBy(*gcols, F.col(value).cast("double").alias("__v")).agg(
+        F.count(F.lit(1)).alias("__c")).repartitionByRange(*gcols, "__v").withColumn(
+        "__pid", F.spark_partition_id()).checkpoint(eager=True)
     iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(*gcols, "q1", "median", "q3",
-                          (F.col("q1") - F.lit(whisker_iqr) * iqr).alias("__lo_fence"),
-                          (F.col("q3") + F.lit(whisker_iqr) * iqr).alias("__hi_fence"))
-    whiskers = ranked.select(*gcols, "__v").join(fences.select(*gcols, "__lo_fence", "__hi_fence"), on=gcols).groupBy(*gcols).agg(
+    box = _quartiles(counted, gcols).withColumns({
+        "__lo_fence": F.col("q1") - F.lit(whisker_iqr) * iqr, "__hi_fence": F.col("q3") + F.lit(whisker_iqr) * iqr}).checkpoint(eager=True)
+    whiskers = counted.join(_broadcast_if_small(box), on=gcols).groupBy(*gcols).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo_fence"), F.col("__v"))).alias("lower_whisker"),
         F.max(F.when(F.col("__v") <= F.col("__hi_fence"), F.col("__v"))).alias("upper_whisker"),
     )
-    out = stats.join(fences.select(*gcols, "q1", "median", "q3"), on=gcols, how="left").join(whiskers, on=gcols, how="left")
-    cols = [*groups, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker"]
-    return out.select(*cols)
+    out = stats.join(box, on=gcols, how="left").join(whiskers, on=gcols, how="left")
+    return out.select(*groups, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker")
 
 
 def outliers(df: DataFrame, value: str, box: DataFrame, groups: Sequence[str] = (),
