@@ -256,6 +256,21 @@ def test_ingest_one_load_of_one_folder(spark, tmp_path):
     assert lake.names() == ["day_wise"]
 
 
+def test_latest_load_with_a_candidate_is_merged_into_earlier_ones(spark, tmp_path):
+    day = lambda n: f"Date,New cases\n2020-01-0{n},{n}\n2020-01-0{n + 1},9\n".encode()
+    video = lambda *ids: "\n".join([VIDEO_HEADER, *map(video_line, ids), ""]).encode()
+    files = landing(spark, [
+        (1, "youtube", "USvideos.csv", 1, b""), (2, "corona", "day_wise.csv", 2, day(1)), (3, "youtube", "USvideos.csv", 2, video("a")),
+        (4, "corona", "day_wise.csv", 3, day(2)), (5, "youtube", "USvideos.csv", 4, video("a", "b")),
+        (6, "corona", "day_wise.csv", 5, b""), (7, "youtube", "notes.txt", 6, b"x"),
+    ])
+    for folder, file_id, table, rows in (("corona", 4, "day_wise", 3), ("youtube", 5, "youtube_usvideos", 2)):
+        lake = Lake(spark, f"t_latest_{folder}", str(tmp_path / folder))
+        got = I.ingest_folder(spark, files, folder, lake=lake).collect()
+        assert [(r.file_id, r.status, r.row_count) for r in got] == [(file_id, "loaded", 2)]
+        assert lake.read(table).count() == rows
+
+
 def test_folders_of_one_load_may_come_in_separate_runs(spark, tmp_path):
     lake = Lake(spark, "t_two_folders", str(tmp_path / "lake"))
     I.refresh(spark, landing(spark, [(1, "corona", "day_wise.csv", 7, b"Date,New cases\n2020-01-01,1.5\n")]), lake)

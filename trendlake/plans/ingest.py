@@ -508,20 +508,20 @@ def withdraw_load(spark: SparkSession, files: DataFrame, lake: Lake, load_no: in
 
 # ---------------------------------------------------------------- single-folder ingestion
 
-def _smallest_load(files: DataFrame, folder: str) -> int | None:
-    """The first load that delivered any file to the folder (it may hold no loadable file)."""
-    return files.where(F.col("folder") == folder).agg(F.min("load_no")).first()[0]
+def _latest_load(files: DataFrame, folder: str) -> int | None:
+    """The last load that delivered a candidate file to the folder."""
+    return candidates(files, folder).agg(F.max("load_no")).first()[0]
 
 
 def ingest_folder(spark: SparkSession, files: DataFrame, folder: str, load_no: int | None = None,
                   lake: Lake | None = None) -> DataFrame:
-    """Load one load's files of one folder into the lake left by the earlier loads.
+    """Load one load's files (by default the latest's) of one folder into the lake left by the earlier loads.
 
     The lake is brought up to the load before (both folders, in order), then this folder's files
     of the load are merged. Returns one status row per candidate file of the load and folder.
     """
     if load_no is None:
-        load_no = _smallest_load(files, folder)
+        load_no = _latest_load(files, folder)
     lake = lake or Lake.fresh(spark, "lake")
     if load_no is None:
         return spark.createDataFrame([], "file_id bigint, path string, table_name string, encoding string, "
