@@ -204,6 +204,27 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert secret_scan.redact("é secret: abcdef.") == "é [secret]" and secret_scan.redact(None) is None
 
 
+def test_keys_are_found_among_lines_that_look_like_them():
+    field = lambda *parts: b"".join(len(x).to_bytes(4, "big") + x for x in parts)
+    found = lambda text: [(kind, text[a:b]) for a, b, kind in secret_scan.find_secrets(text)]
+    b64 = lambda data: base64.b64encode(data).decode()
+    wrapped = lambda data, end: end.join(b64(data)[i:i + 64] for i in range(0, len(b64(data)), 64))
+    public = field(b"ssh-ed25519", bytes(range(32)))
+    private = b"openssh-key-v1\0" + field(b"none", b"none", b"") + b"\0\0\0\1" + field(public, bytes(range(150)))
+    for size in (148, 149, 150):  # with and without padding
+        der = b"\x30\x81" + bytes([size]) + b"\x02\x01\x00\x04\x81" + bytes([size - 6]) + bytes(range(size - 6))
+        for key, kind in ((der, "der"), (private, "ssh")):
+            for end in ("\n", "\r\n", "\\n", "\\r\\n"):
+                text = wrapped(key, end)
+                assert found(f"-----BEGIN KEY-----{end}{text}{end}-----END KEY-----{end}") == [(kind, text)]
+                assert found(f"{text}{end}and more") == [(kind, text)]
+                assert found(f"{'word' * 9}{end}{text}{end}{text}") == [(kind, text)] * 2
+    line = f"ssh-ed25519 {b64(public)}"
+    assert len(b64(public)) % 4 == 0 and found(f"{line}\n{line}\n{line}") == [("ssh", b64(public))] * 3
+    assert found(f"{b64(public)}\n{b64(public)}") == [("ssh", b64(public))] * 2
+    assert found(wrapped(private[:-1], "\n")) == []
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     texts = ["Under THE (MIT) License; under the mit license", "cc by-nc CC by nc", "GNU General Public License, version 3.",
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit license the apache", None, "...", "é1"]

@@ -2,8 +2,9 @@
 
 Assignments, access keys and long hex runs are reported by pattern alone. A long base64 or hex run
 is reported as a key or token only when it decodes to one: a DER sequence whose nested lengths fill
-it exactly, an SSH public key whose length-prefixed fields do, or a signed token whose header is
-JSON that names an algorithm.
+it exactly, an SSH key whose length-prefixed fields do, or a signed token whose header is JSON that
+names an algorithm. Keys may be broken into lines, also by written-out line breaks as in JSON files;
+as the text around a key can look like base64 too, a key may begin and end with any line of a run.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +28,11 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Base64 runs, also broken into the lines of a PEM block.
-ENCODED = re.compile(r"[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+ENCODED = re.compile(r"[A-Za-z0-9+/]{32,}(?:[\\\r]*\n[A-Za-z0-9+/]+)*={0,2}")
+ENCODED_LINE = re.compile(r"[A-Za-z0-9+/]+")
+ENCODED_LEAST = 32
+SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
+SSH_PRIVATE = b"openssh-key-v1\0"
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 LONG_RUN = 20
 REDACTED = "[secret]"
@@ -67,14 +73,56 @@ def is_der_key(data: bytes) -> bool:
     return len(tags) >= 2 and tags[0] in (0x02, 0x30)
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether ``data`` is a chain of length-prefixed fields that begins with a key type."""
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at:at + 4], "big")
-        fields.append(data[at + 4:at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+def _field_end(data: bytes, at: int) -> int:
+    """Where the length-prefixed field at ``at`` ends; past the end of ``data`` if it is cut off."""
+    return at + 4 + int.from_bytes(data[at:at + 4], "big") if at + 4 <= len(data) else len(data) + 1
+
+
+def _ssh_ends(data: bytes, at: int) -> Iterator[int]:
+    """Where an SSH key that begins at ``at`` may end: a private key has one end, a public one several."""
+    if data.startswith(SSH_PRIVATE, at):
+        at += len(SSH_PRIVATE)
+        for _ in range(3):  # cipher, key derivation and its options
+            at = _field_end(data, at)
+        fields, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4  # public keys, and the private part
+        while fields and at <= len(data):
+            fields, at = fields - 1, _field_end(data, at)
+        if at <= len(data):
+            yield at
+    elif data.startswith(SSH_TYPES, at + 4):
+        at = _field_end(data, at)
+        while (end := _field_end(data, at)) <= len(data) and not data.startswith(SSH_TYPES, at + 4):
+            yield end
+            at = end
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of every base64 key in ``text``."""
+    # Written-out line breaks become real ones of the same length, so that places stay as they are.
+    text = text.replace("\\r\\n", "\r\r\r\n").replace("\\n", "\r\n")
+    for run in ENCODED.finditer(text):
+        lines = [m.span() for m in ENCODED_LINE.finditer(text, *run.span())]
+        plain = "".join(text[a:b] for a, b in lines)
+        starts = [0, *accumulate(b - a for a, b in lines)]
+        ends = dict(zip(starts[1:], (b for _, b in lines))) | {len(plain): run.end()}
+        if len(plain) % 4 == 1:  # a single last letter holds no whole byte
+            ends.setdefault(len(plain) - 1, run.end())
+        decoded, done = {}, 0
+        for (start, stop), first in zip(lines, starts):
+            if first < done or stop - start < ENCODED_LEAST or text[start] not in "MAb":  # how keys begin
+                continue
+            if first % 4 not in decoded:
+                decoded[first % 4] = _decoded(plain[first % 4:])
+            data, at = decoded[first % 4], first // 4 * 3
+            place = lambda end: first + -(-(end - at) * 4 // 3)
+            der = _der_end(data, at, len(data))
+            if place(der) in ends and is_der_key(data[at:der]):
+                found, kind = place(der), "der"
+            else:
+                found, kind = max((place(end) for end in _ssh_ends(data, at) if place(end) in ends), default=0), "ssh"
+            if found > first:
+                yield start, ends[found], kind
+                done = found
 
 
 def is_token_header(text: str) -> bool:
@@ -100,12 +148,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
             spans.append((*m.span(), "hex"))
             if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
                 spans.append((*m.span(), "der"))
-        for m in ENCODED.finditer(text):
-            data = _decoded(m[0])
-            if is_der_key(data):
-                spans.append((*m.span(), "der"))
-            elif is_ssh_key(data):
-                spans.append((*m.span(), "ssh"))
+        spans += _encoded_keys(text)
         spans += [(*m.span(), "jwt") for m in SIGNED.finditer(text) if is_token_header(m[1])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
