@@ -233,6 +233,9 @@ def test_licences_by_phrase_and_by_notice(spark):
                                     (4, 4, 0, None, None, ""), (5, 0, 0, None, None, ""), (6, 0, 0, None, None, ""), (7, 1, 0, None, None, "")]
     assert [r[6] for r in got] == ["mit", "cc-by-nc", "gpl-3", "mit", "", "", "", ""]
     assert all(0 <= r[7] <= 1 for r in got)
+    header = "under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation{} version {} of the License"
+    texts = [header.format("", "; either", 3), header.format("", ",", 2), header.format("Lesser ", "; either", 3), "GNU Affero General Public License version 3"]
+    assert [r.labels for r in licenses.scan(docs(spark, texts)).orderBy("doc_id").collect()] == ["gpl-3", "gpl-2", "lgpl", "agpl-3"]
 
 
 def test_toxic_words_are_learnt_and_disguises_recognised(spark):

@@ -16,20 +16,23 @@ from trendlake.llm.support import cut
 # Phrases that name a licence by themselves: (words, label, which word is looked up).
 PHRASES = (("under the mit license", "mit", "mit"), ("apache license version 2", "apache-2", "apache"), ("cc by nc", "cc-by-nc", "cc"))
 
-# Openings of public licence notices: label -> (notice, phrase that must be there).
-NOTICES = {
-    "0bsd": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is", "with or without fee"),
-    "agpl-3": ("gnu affero general public license version 3", "affero general public license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    "cc-by": ("this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
-    "cc0": ("creative commons zero public domain dedication", "public domain dedication"),
-    "gpl-2": ("gnu general public license version 2", "general public license version 2"),
-    "gpl-3": ("gnu general public license version 3", "general public license version 3"),
-    "lgpl": ("gnu lesser general public license", "lesser general public license"),
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the software without restriction", "free of charge to any person obtaining a copy"),
-    "mpl-2": ("this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
-    "unlicense": ("this is free and unencumbered software released into the public domain", "free and unencumbered software"),
-}
+# Openings of public licence notices: (label, notice, phrase that must be there). A licence may have several.
+NOTICES = (
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is", "with or without fee"),
+    ("agpl-3", "gnu affero general public license version 3", "affero general public license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
+    ("cc0", "creative commons zero public domain dedication", "public domain dedication"),
+    ("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
+    ("lgpl", "gnu lesser general public license", "lesser general public license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the software without restriction", "free of charge to any person obtaining a copy"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+)
+# What source files say instead of the licence's name and version in one piece.
+FILE_HEADER = "gnu general public license as published by the free software foundation"
+NOTICES += tuple((f"gpl-{n}", *[f"{FILE_HEADER} {either}version {n}"] * 2) for n in (2, 3) for either in ("", "either "))
 RARE_WORDS = 4
 MIN_AGREEING = 2
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -50,13 +53,13 @@ def _anchor(notice: str, phrase: str) -> str:
 
 def _hits(words: Column) -> Column:
     """Places of licence words in a list of words, with what phrase each place completes."""
-    vocabulary = sorted({w for notice, _ in NOTICES.values() for w in notice.split() if len(w) > 3} | {a for _, _, a in PHRASES})
+    vocabulary = sorted({w for _, notice, _ in NOTICES for w in notice.split() if len(w) > 3} | {a for _, _, a in PHRASES})
 
     def hit(ws: Column, w: Column, i: Column) -> Column:
         base = F.coalesce(*[F.when((w == anchor) & _stands(ws, i, phrase, anchor), F.lit(label)) for phrase, label, anchor in PHRASES])
         checked = F.array_compact(F.array(*[
-            F.when((w == _anchor(notice, phrase)) & _stands(ws, i, phrase, _anchor(notice, phrase)), F.lit(label))
-            for label, (notice, phrase) in NOTICES.items()]))
+            F.when((w == _anchor(notice, phrase)) & _stands(ws, i, phrase, _anchor(notice, phrase)), F.lit(number))
+            for number, (_, notice, phrase) in enumerate(NOTICES)]))
         return F.when(w.isin(vocabulary), F.struct(w.alias("w"), i.cast("long").alias("i"), base.alias("base"), checked.alias("phrases")))
 
     # The list is bound to a variable, so the text is split once and not again for each word.
@@ -82,20 +85,20 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     places = read.where(F.size("hits") > 0).select("row", F.explode("hits").alias("x")).select("row", "x.*")
     seen = places.groupBy("w").agg(F.count_distinct("row").alias("docs"))
     postings = docs.sparkSession.createDataFrame(
-        [(label, w, i) for label, (notice, _) in NOTICES.items() for i, w in enumerate(notice.split()) if len(w) > 3],
-        "label string, w string, at int")
+        [(number, w, i) for number, (_, notice, _) in enumerate(NOTICES) for i, w in enumerate(notice.split()) if len(w) > 3],
+        "notice int, w string, at int")
     # Of each notice's words that a file holds, the rarest in the corpus are looked up. The index is
     # as small as the list of notices.
-    rarity = F.broadcast(postings.select("label", "w").distinct().join(seen, "w"))
-    rank = F.row_number().over(Window.partitionBy("row", "label").orderBy("docs", "w"))
+    rarity = F.broadcast(postings.select("notice", "w").distinct().join(seen, "w"))
+    rank = F.row_number().over(Window.partitionBy("row", "notice").orderBy("docs", "w"))
     rarest = places.select("row", "w").distinct().join(rarity, "w").withColumn("r", rank).where(F.col("r") <= RARE_WORDS)
-    votes = places.select("row", "w", "i").join(rarest.select("row", "label", "w"), ["row", "w"]).join(
-        F.broadcast(postings), ["label", "w"]).groupBy("row", "label", (F.col("i") - F.col("at")).alias("start")).agg(
+    votes = places.select("row", "w", "i").join(rarest.select("row", "notice", "w"), ["row", "w"]).join(
+        F.broadcast(postings), ["notice", "w"]).groupBy("row", "notice", (F.col("i") - F.col("at")).alias("start")).agg(
         F.count_distinct("w").alias("agree")).where(F.col("agree") >= MIN_AGREEING)
-    checked = places.select("row", "i", F.explode("phrases").alias("label")).select(
-        "row", "label", (F.col("i") - _offsets()).alias("start")).distinct()
-    notices = votes.join(checked, ["row", "label", "start"]).groupBy("row").agg(
-        F.collect_set("label").alias("found"), F.max(F.col("agree") / RARE_WORDS).alias("share"))
+    checked = places.select("row", "i", F.explode("phrases").alias("notice")).select(
+        "row", "notice", (F.col("i") - _offsets()).alias("start")).distinct()
+    notices = votes.join(checked, ["row", "notice", "start"]).groupBy("row").agg(
+        F.collect_set(F.get(F.array(*[F.lit(label) for label, _, _ in NOTICES]), F.col("notice"))).alias("found"), F.max(F.col("agree") / RARE_WORDS).alias("share"))
     based = F.filter("hits", lambda x: x["base"].isNotNull())
     labels = F.array_distinct(F.transform(based, lambda x: x["base"]))
     listed = lambda c: F.array_join(F.array_sort(c), ",")
@@ -114,8 +117,8 @@ def _starts(based: Column) -> Column:
 
 
 def _offsets() -> Column:
-    """How far into its notice the checked word of each label stands."""
+    """How far into its notice the checked word stands."""
     def place(notice: str, phrase: str) -> int:
         start = f" {notice} ".index(f" {phrase} ")
         return len(notice[:start].split()) + phrase.split().index(_anchor(notice, phrase))
-    return F.element_at(F.create_map(*[F.lit(x) for label, (n, p) in NOTICES.items() for x in (label, place(n, p))]), F.col("label"))
+    return F.get(F.array(*[F.lit(place(notice, phrase)) for _, notice, phrase in NOTICES]), F.col("notice"))
