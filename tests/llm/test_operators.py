@@ -66,22 +66,28 @@ def test_shards_fit_and_only_full_ones_split(spark):
 
 def test_mix_keeps_every_source_within_a_block_of_its_share(spark):
     rows = spark.createDataFrame([(i, "abbcccc"[i % 7] if i % 70 else None, i) for i in range(7000)], "id long, source string, mix_slot long")
-    mixed = mixing.mix_sources(rows, "source", "id", F.lit(100), block_bytes=1000, period=100)
+    mixed = mixing.mix_sources(rows, "source", "id", F.lit(100), block_bytes=1000)
     got = mixed.orderBy("mix_slot", "mix_rank").collect()
     assert sorted(r.id for r in got) == list(range(7000))
     share = {s: sum(r.source == s for r in got) / len(got) for s in {r.source for r in got}}
     seen = dict.fromkeys(share, 0)
     for n, r in enumerate(got, 1):
         seen[r.source] += 1
-        # One block holds ten rows; rounding shares to a hundred slots adds a little over a long run.
-        assert all(abs(seen[s] - share[s] * n) < 10 + 0.005 * n for s in share)
+        assert all(abs(seen[s] - share[s] * n) <= 10 for s in share)  # one block holds ten rows
     assert mixing.mix_sources(rows.limit(0), "source", "id", F.lit(1)).count() == 0
 
 
-def test_period_meets_releases_and_deadlines(spark):
-    weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.15), ("d", 0.05)], "source string, weight double")
-    for r in mixing.period_slots(weights, 60).collect():
-        assert r.turn * r.slots // r.quota <= r.slot < -(-(r.turn + 1) * r.slots // r.quota)
+def test_long_mixes_stay_within_a_block_of_exact_shares():
+    blocks = [2, 17, 4_003, 9_901, 20_011, 31_337]
+    for weights in (blocks, [n / 7e5 for n in blocks]):
+        order = list(mixing.schedule(weights, blocks))
+        assert sorted(order) == [(i, k) for i, n in enumerate(blocks) for k in range(n)]
+        total, seen = sum(blocks), [0] * len(blocks)
+        for slot, (i, k) in enumerate(order):
+            assert k == seen[i] and k * total // blocks[i] - 1 <= slot <= -(-(k + 1) * total // blocks[i])
+            seen[i] += 1
+            assert all(abs(done * total - n * (slot + 1)) <= total for done, n in zip(seen, blocks))
+    assert list(mixing.schedule([0.0, 1.0, None], [1, 2, 1])) == [(1, 0), (1, 1), (0, 0), (2, 0)]
 
 
 def vectors(spark, groups=3, n=600, dims=16):

@@ -1,20 +1,27 @@
 """Interleave sources so that every prefix follows their target weights.
 
-Each source is cut into blocks of equal size. Over one period of slots a source with share w must
-place its i-th block between the release floor((i-1)/w) and the deadline ceil(i/w); giving each
-slot to the released block with the earliest deadline keeps every source within one block of its
-share at all times. The period is bounded by its length, so only it is worked out slot by slot;
-every block finds its slot from the period table by arithmetic.
+Each source is cut into blocks of equal size. A source with share w must place its i-th block between
+the release floor((i-1)/w) and the deadline ceil(i/w); giving each slot to the released block with
+the earliest deadline keeps every source within one block of its share at all times. Both times come
+from the exact share and the block's number in the whole run, so nothing adds up over a long one.
+Only the blocks are put in order one by one, without their texts.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm.support import cut
 
-PERIOD = 1000
 BLOCK_BYTES = 256 * 1024
 CHUNK_BITS = 12
 
@@ -24,46 +31,51 @@ def proportional_weights(sizes: DataFrame, power: float = 1.0) -> DataFrame:
     return sizes.select("source", F.pow(F.greatest("bytes", F.lit(1)).cast("double"), F.lit(power)).alias("weight"))
 
 
-def period_slots(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """(source, quota, turn, slot, slots): which slot of a period holds each source's ``turn``-th block.
+def schedule(weights: list[float | None], blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """(source, block) slot by slot, by the sources' places in ``weights``; ``blocks`` is how many each has.
 
-    Weights are rounded up to whole blocks per period, at least one for each source, so the period
-    has ``slots`` >= ``period`` slots when sources are many. NULL is a source like any other.
+    Sources without a positive weight follow after the others. When a source has run out, its slots
+    go to the next blocks in time.
+    """
+    exact = [Fraction(w) if w and 0 < w < math.inf else Fraction(0) for w in weights]
+    unit = math.lcm(*[w.denominator for w in exact])
+    parts = [int(w * unit) for w in exact]
+    total, now = sum(parts), 0
+    coming = [(0 if part else math.inf, i, 0) for i, part in enumerate(parts) if blocks[i]]
+    heapq.heapify(coming)
+    ready: list[tuple[float, int, int]] = []
+    while coming or ready:
+        if not ready:
+            now = max(now, coming[0][0])
+        while coming and coming[0][0] <= now:
+            _, i, k = heapq.heappop(coming)
+            heapq.heappush(ready, (-(-(k + 1) * total // parts[i]) if parts[i] else math.inf, i, k))
+        _, i, k = heapq.heappop(ready)
+        yield i, k
+        now += 1
+        if k + 1 < blocks[i]:
+            heapq.heappush(coming, ((k + 1) * total // parts[i] if parts[i] else math.inf, i, k + 1))
+
+
+def block_slots(sources: DataFrame) -> DataFrame:
+    """(__s, __block, __slot) for every block of the sources (__s, weight, blocks).
+
+    The order is worked out on Spark's driver, which holds three numbers for each block.
     """
-    total = weights.agg(F.sum("weight").alias("total"))
-    quotas = weights.crossJoin(F.broadcast(total)).select(  # the total is one row
-        "source", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * period)).cast("long").alias("quota"))
-    listed = quotas.agg(F.sort_array(F.collect_list(F.struct("quota", "source"))).alias("all"), F.sum("quota").alias("slots"))
-
-    def step(state: Column, slot: Column) -> Column:
-        # A block (turn k from 0) is released at floor(k*slots/quota) and due at ceil((k+1)*slots/quota).
-        ready = F.transform(state["open"], lambda s, i: F.when(
-            (s["done"] < s["quota"]) & (F.floor(s["done"] * s["slots"] / s["quota"]) <= slot),
-            F.struct(F.ceil((s["done"] + 1) * s["slots"] / s["quota"]).alias("due"), i.alias("i"))))
-        best = F.array_min(F.array_compact(ready))["i"]
-        return F.transform(F.array(best), lambda b: F.struct(
-            F.transform(state["open"], lambda s, i: F.struct(
-                s["quota"].alias("quota"), s["slots"].alias("slots"),
-                (s["done"] + F.when(i == b, 1).otherwise(0)).alias("done"))).alias("open"),
-            F.concat(state["order"], F.array(b.cast("int"))).alias("order")))[0]
-
-    start = F.struct(F.transform("all", lambda s: F.struct(
-        s["quota"].alias("quota"), F.col("slots").alias("slots"), F.lit(0).cast("long").alias("done"))).alias("open"),
-        F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1), start, step, lambda s: s["order"])
-    slots = listed.where("slots > 0").select("all", "slots", F.posexplode(order).alias("slot", "i"))
-    turn = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return slots.select(F.get("all", F.col("i"))["source"].alias("source"), F.get("all", F.col("i"))["quota"].alias("quota"),
-                        turn.cast("long").alias("turn"), F.col("slot").cast("long").alias("slot"), "slots")
+    numbered = cut(sources.withColumn("__i", F.row_number().over(Window.orderBy("__s")).cast("long") - 1))
+    rows = numbered.orderBy("__i").select(F.col("weight").cast("double"), "blocks").collect()
+    order = np.fromiter(chain.from_iterable(schedule([r[0] for r in rows], [r[1] for r in rows])), np.int64).reshape(-1, 2)
+    slots = pa.table({"__i": order[:, 0], "__block": order[:, 1], "__slot": np.arange(len(order))})
+    return sources.sparkSession.createDataFrame(slots).join(F.broadcast(numbered.select("__i", "__s")), "__i").drop("__i")
 
 
 def mix_sources(docs: DataFrame, source: str, key: str, size: Column, weights: DataFrame | None = None,
-                block_bytes: int = BLOCK_BYTES, period: int = PERIOD) -> DataFrame:
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every row of ``docs`` with ``mix_slot`` and ``mix_rank``; ordered by both, the table is mixed.
 
     ``weights`` has (source, weight), by default the sources' shares of all bytes, so that all run
-    out together. Rows are never dropped or repeated: a source that runs out leaves its slots empty
-    and the others go on in their order. NULL sources form a source of their own, NULL sizes count
+    out together. Rows are never dropped or repeated: when a source runs out, the others go on in
+    their order, and sources without a weight come last. NULL sources form a source of their own, NULL sizes count
     as 0. Inside a source, rows follow a hash of ``key``; rows of equal keys have no fixed order.
     Columns of ``docs`` named like the two new ones are replaced.
 
@@ -76,18 +88,21 @@ def mix_sources(docs: DataFrame, source: str, key: str, size: Column, weights: D
         "__h": F.xxhash64(F.col(key))}).withColumn("__c", F.shiftrightunsigned("__h", 64 - CHUNK_BITS))
     ranges = cut(rows.groupBy("__s", "__c").agg(F.sum("__b").alias("__sum")))
     before = Window.partitionBy("__s").orderBy("__c").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.select("__s", "__c", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__before"))
+    offsets = ranges.select("__s", "__c", "__sum", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__before"))
+    sizes = ranges.groupBy("__s").agg(F.sum("__sum").alias("bytes"))
     if weights is None:
-        sizes = ranges.groupBy(F.col("__s.source").alias("source")).agg(F.sum("__sum").alias("bytes"))
-        weights = proportional_weights(sizes)
-    # A slot table has at most one row for each slot of the period and each source, so it is broadcast.
-    slots = cut(period_slots(weights, period)).select(F.struct("source").alias("__s"), "quota", "turn", "slot", "slots")
-    known = offsets.join(F.broadcast(slots.select("__s", "quota", "slots").distinct()), "__s")
+        weights = proportional_weights(sizes.select("__s.source", "bytes"))
+    # A row of no bytes may stand where the next block would begin.
+    sources = sizes.join(weights.select(F.struct("source").alias("__s"), "weight"), "__s", "left").select(
+        "__s", "weight", (F.floor(F.col("bytes") / block_bytes) + 1).alias("blocks"))
+    # Each range learns the slots of the blocks that it touches, so rows need no further shuffle.
+    first, last = F.floor(F.col("__before") / block_bytes), F.floor((F.col("__before") + F.col("__sum")) / block_bytes)
+    touched = offsets.select("__s", "__c", F.explode(F.sequence(first, last)).alias("__block"))
+    slots = touched.join(block_slots(sources), ["__s", "__block"]).groupBy("__s", "__c").agg(
+        F.sort_array(F.collect_list(F.struct("__block", "__slot"))).alias("__slots"))
+    known = cut(offsets.join(slots, ["__s", "__c"]).select("__s", "__c", "__before", "__slots"))
     inside = Window.partitionBy("__s", "__c").orderBy("__h").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (rows.withColumn("__in", F.coalesce(F.sum("__b").over(inside), F.lit(0))).join(known, ["__s", "__c"])
-              .withColumn("__block", F.floor((F.col("__before") + F.col("__in")) / block_bytes))
-              .withColumn("turn", F.col("__block") % F.col("quota"))
-              .join(F.broadcast(slots.select("__s", "turn", "slot")), ["__s", "turn"]))
-    return placed.select(*[F.col(f"`{c}`") for c in kept.columns],
-                         (F.floor(F.col("__block") / F.col("quota")) * F.col("slots") + F.col("slot")).alias("mix_slot"),
+    placed = rows.withColumn("__in", F.coalesce(F.sum("__b").over(inside), F.lit(0))).join(known, ["__s", "__c"])
+    block = F.floor((F.col("__before") + F.col("__in")) / block_bytes) - F.floor(F.col("__before") / block_bytes)
+    return placed.select(*[F.col(f"`{c}`") for c in kept.columns], F.get("__slots", block.cast("int"))["__slot"].alias("mix_slot"),
                          (F.col("__before") + F.col("__in")).alias("mix_rank"))
