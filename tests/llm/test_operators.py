@@ -299,3 +299,16 @@ def test_long_chats_are_repaired_as_a_whole(spark, monkeypatch):
     monkeypatch.undo()
     assert len(whole[1]) > 0 and chat.format_chats(df.limit(0)).count() == 0
     assert cost(chat.format_chats(df).collect()) > 0
+
+
+def test_chats_are_cut_by_rows_whatever_their_numbers(spark, monkeypatch):
+    monkeypatch.setattr(chat, "STRETCH_TURNS", 10)
+    turns = [(None, i % 8, "user" if i % 2 else "assistant", f"t{i}") for i in range(95)] + [(0, None, "user", "same")] * 31 + [(1, 700, "user", "x")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    got = sorted(chat.format_chats(df).collect(), key=lambda r: (r.stretch, r.place))
+    for conv, count in ((None, 95), (0, 31), (1, 1)):
+        own = [r for r in got if r.conv_id == conv]
+        assert [(r.stretch, r.place) for r in own] == [divmod(i, 10) for i in range(count)]
+        assert [r.turn or 0 for r in own] == sorted(t[1] or 0 for t in turns if t[0] == conv)
+        text = "".join(r.piece for r in own)
+        assert text.endswith(chat.CLOSE) and text.count(chat.CLOSE) == sum(text.count(f"<|{role}|>") for role in chat.ROLES[1:])

@@ -6,8 +6,9 @@ beginning with the user. Every delivered turn either opens a message of its role
 programming over the role that was last open finds the cheapest way for the whole conversation.
 
 The costs of a stretch of turns form a small table from the role before it to the role after it,
-and tables add up like distances. So a long conversation is cut into stretches that are worked on
-apart: first their tables, then the roles at the cuts, then the turns.
+and tables add up like distances. So a long conversation is cut into stretches of equally many turns,
+however these are numbered, that are worked on apart: first their tables, then the roles at the
+cuts, then the turns.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.support import cut
+from trendlake.operators.quantiles import rank_rows
+
 ROLES = ("", "system", "user", "assistant")  # state 0: nothing said yet
 MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 1.5  # NAME: give a role to a turn without a known one
 STRETCH_TURNS = 512
@@ -142,19 +146,25 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     """
     role = F.lower(F.trim(F.col(role_col)))
     given = F.coalesce(*[F.when(role == name, i) for i, name in enumerate(ROLES) if name], F.lit(0))
+    # A number of its own for each row lets equal rows be spread over tasks.
     rows = turns.select(
-        F.col(conv_col).cast("long").alias("conv"), F.floor(F.coalesce(F.col(turn_col), F.lit(0)) / STRETCH_TURNS).cast("long").alias("stretch"),
-        F.col(turn_col).cast("long").alias("turn"), given.alias("given"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h"))
-    order = ["conv", "stretch", "turn", "given", "h"]
-    arranged = lambda df: df.repartition("conv", "stretch").sortWithinPartitions(*order)
-    # Only conversations with turns beyond the first stretch have cuts.
-    long = rows.where("stretch != 0").select("conv").distinct()
-    cut_up = rows.select(*order).join(long, F.equal_null(rows["conv"], long["conv"]), "left_semi")
-    costs = arranged(cut_up).mapInPandas(_costs, "conv long, stretch long, costs array<double>")
-    borders = costs.groupBy("conv").agg(F.collect_list(F.struct("stretch", "costs")).alias("parts")).mapInPandas(
-        _borders, "conv long, stretch long, before int, after int, last boolean").withColumnsRenamed({"conv": "c", "stretch": "s"})
-    planned = rows.join(borders, F.equal_null("conv", "c") & (F.col("stretch") == F.col("s")), "left").select(
-        *rows.columns, F.coalesce("before", F.lit(0)).alias("before"), F.coalesce("after", F.lit(-1)).alias("after"),
-        F.coalesce("last", F.lit(True)).alias("last"))
+        F.col(conv_col).cast("long").alias("conv"), F.col(turn_col).cast("long").alias("turn"), given.alias("given"),
+        F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h"), F.monotonically_increasing_id().alias("row"))
+    arranged = lambda df: df.repartition("conv", "stretch").sortWithinPartitions("conv", "stretch", "rank", "turn", "given", "h")
+    # Far fewer than the rows: each of these conversations has more than a stretch of them.
+    long = cut(turns.groupBy(F.col(conv_col).cast("long").alias("c")).count().where(F.col("count") > STRETCH_TURNS).select("c"))
+    same = F.equal_null("conv", "c")
+    planned = rows.join(F.broadcast(long), same, "left_anti").select(
+        "conv", F.lit(0).cast("long").alias("stretch"), F.lit(0).cast("long").alias("rank"), "turn", "given", "text", "h",
+        F.lit(0).alias("before"), F.lit(-1).alias("after"), F.lit(True).alias("last"))
+    if not long.isEmpty():
+        keyed = rows.join(F.broadcast(long), same, "left_semi").withColumns({"unnamed": F.col("conv").isNull(), "key": F.coalesce("conv", F.lit(0))})
+        ranked = rank_rows(keyed, ["unnamed", "key"], ["turn", "given", "h", "row"]).withColumnRenamed("__rank", "rank").withColumn(
+            "stretch", F.floor(F.col("rank") / STRETCH_TURNS))
+        costs = arranged(ranked.select("conv", "stretch", "rank", "turn", "given", "h")).mapInPandas(
+            _costs, "conv long, stretch long, costs array<double>")
+        borders = costs.groupBy("conv").agg(F.collect_list(F.struct("stretch", "costs")).alias("parts")).mapInPandas(
+            _borders, "conv long, stretch long, before int, after int, last boolean").withColumnsRenamed({"conv": "c", "stretch": "s"})
+        planned = planned.union(ranked.join(borders, same & (F.col("stretch") == F.col("s"))).select(planned.columns))
     return arranged(planned).mapInPandas(
         _render, "conv_id long, stretch long, place int, turn long, role string, action string, piece string")
