@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import chat, licenses, mixing, neighbours, packing, secret_scan, sharding, simhash, toxicity, vector_links
+from trendlake.llm import (chat, infill, licenses, line_dedup, mixing, neighbours, packing, repeats, secret_scan, sharding, simhash,
+                           toxicity, vector_links)
 from trendlake.sources.tables import read_table
 
 HELD_OUT_FOLDS = 5
@@ -76,3 +77,34 @@ def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most 3 bits."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def digest(text: str | Column) -> Column:
+    return F.sha2(F.col(text) if isinstance(text, str) else text, 256)
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many repetitive runs it has, the longest one, and digests of all runs and of the collapsed text."""
+    found = repeats.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.shorter")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.shorter").alias("exponent_milli"),
+        digest(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), "")).alias("runs_sha256"),
+        digest("text").alias("collapsed_sha256"))
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut by lines and rearranged to train filling in the middle, with digests of it and of the text restored."""
+    made = infill.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("text").alias("output_sha256"),
+                       digest(infill.restored(F.col("text"), F.col("form"))).alias("restored_sha256"))
+
+
+def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that a document of smaller id holds too."""
+    kept = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", digest("text").alias("kept_sha256"))
