@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from trendlake.llm import (chat, licenses, mixing, neighbours, packing, secret_scan, sharding, simhash, support, toxicity,
+from trendlake.llm import (chat, licenses, mixing, neighbours, packing, queries, secret_scan, sharding, simhash, support, toxicity,
                            vector_links)
 
 DOCS = "doc_id long, text string, source string, score double, component_id string"
@@ -191,8 +191,14 @@ def test_packing_balances_cost_and_wastes_less_than_a_sequence():
 
 
 # Credentials below are made up for the tests.
-KEY = b"\x30\x1e" + b"\x02\x01\x00" + b"\x02\x19" + bytes(range(1, 26))
+KEY = b"\x30\x1e" + b"\x02\x01\x01" + b"\x04\x19" + bytes(range(1, 26))
 SSH = b"".join(len(x).to_bytes(4, "big") + x for x in (b"ssh-rsa", b"\x01\x00\x01", bytes(range(40))))
+der = lambda tag, *parts: bytes([tag, 0x82]) + len(b"".join(parts)).to_bytes(2, "big") + b"".join(parts)
+ALGORITHM, VERSION, NUMBER = der(0x30, der(0x06, bytes(9))), b"\x02\x01\x00", der(0x02, bytes(range(64)))
+PRIVATE_DER = {"PKCS #8": der(0x30, VERSION, ALGORITHM, der(0x04, bytes(60))), "RSA": der(0x30, VERSION, *[NUMBER] * 8),
+               "DSA": der(0x30, VERSION, *[NUMBER] * 5), "EC": KEY, "encrypted": der(0x30, ALGORITHM, der(0x04, bytes(60)))}
+PUBLIC_DER = {"subject key": der(0x30, ALGORITHM, der(0x03, bytes(60))), "RSA": der(0x30, NUMBER, b"\x02\x03\x01\x00\x01"),
+              "certificate": der(0x30, der(0x30, NUMBER, ALGORITHM), ALGORITHM, der(0x03, bytes(60)))}
 TOKEN = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=") + ".e30.c2ln"
 
 
@@ -200,7 +206,10 @@ def test_secrets_are_confirmed_by_structure(spark):
     found = lambda text: [k for _, _, k in secret_scan.find_secrets(text)]
     assert found("x " + base64.b64encode(KEY).decode()) == ["der"]
     assert found("x " + base64.b64encode(KEY[:-1] + b"\x00\x00").decode()) == []
-    assert found("k " + base64.b64encode(SSH).decode()) == ["ssh"]
+    assert found("k " + base64.b64encode(SSH).decode()) == []  # a public key
+    for data, kinds in [(d, ["der"]) for d in PRIVATE_DER.values()] + [(d, []) for d in PUBLIC_DER.values()]:
+        assert found("k " + base64.b64encode(data).decode()) == kinds
+        assert [k for k in found("k " + data.hex().upper()) if k != "hex"] == kinds and found("k " + data.hex()) == ["hex", *kinds]
     assert found("t " + TOKEN) == ["jwt"] and found("t " + TOKEN[1:]) == []
     assert found("h " + KEY.hex()) == ["hex", "der"]
     assert found('API_KEY = "abcdef" token=token: abcdefg') == ["assign"]
@@ -218,16 +227,17 @@ def test_keys_are_found_among_lines_that_look_like_them():
     public = field(b"ssh-ed25519", bytes(range(32)))
     private = b"openssh-key-v1\0" + field(b"none", b"none", b"") + b"\0\0\0\1" + field(public, bytes(range(150)))
     for size in (148, 149, 150):  # with and without padding
-        der = b"\x30\x81" + bytes([size]) + b"\x02\x01\x00\x04\x81" + bytes([size - 6]) + bytes(range(size - 6))
-        for key, kind in ((der, "der"), (private, "ssh")):
+        own = b"\x30\x81" + bytes([size]) + b"\x02\x01\x00\x04\x81" + bytes([size - 6]) + bytes(range(size - 6))
+        for key, kind in ((own, "der"), (private, "ssh")):
             for end in ("\n", "\r\n", "\\n", "\\r\\n"):
                 text = wrapped(key, end)
                 assert found(f"-----BEGIN KEY-----{end}{text}{end}-----END KEY-----{end}") == [(kind, text)]
                 assert found(f"{text}{end}and more") == [(kind, text)]
                 assert found(f"{'word' * 9}{end}{text}{end}{text}") == [(kind, text)] * 2
     line = f"ssh-ed25519 {b64(public)}"
-    assert len(b64(public)) % 4 == 0 and found(f"{line}\n{line}\n{line}") == [("ssh", b64(public))] * 3
-    assert found(f"{b64(public)}\n{b64(public)}") == [("ssh", b64(public))] * 2
+    assert found(f"{line}\n{line}\n{line}") == found(f"{b64(public)}\n{b64(public)}") == []
+    assert found(f"{line}\n{wrapped(private, chr(10))}\n{line}") == [("ssh", wrapped(private, "\n"))]
+    assert secret_scan.redact(line) == line
     assert found(wrapped(private[:-1], "\n")) == []
 
 
@@ -244,7 +254,59 @@ def test_licences_by_phrase_and_by_notice(spark):
     assert [r.labels for r in licenses.scan(docs(spark, texts)).orderBy("doc_id").collect()] == ["gpl-3", "gpl-2", "lgpl", "agpl-3"]
 
 
-def test_toxic_words_are_learnt_and_disguises_recognised(spark):
+def test_each_licence_gets_its_own_label(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    openings = [
+        ("0bsd", fee + ".\n\nTHE SOFTWARE IS PROVIDED \"AS IS\""), ("isc", fee + ", provided that the above copyright notice and this permission notice appear"),
+        ("boost", "Boost Software License - Version 1.0 - August 17th, 2003"), ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+        ("epl-2", "made available under the terms of the Eclipse Public License 2.0"), ("lgpl", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3"),
+        ("agpl-3", "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007"), ("gpl-3", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"),
+        ("gpl-2", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991"), ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."), ("apache-2", "Licensed under the Apache License, Version 2.0"),
+        ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages"),
+        ("cc-by", cc.format("")), ("cc-by-sa", cc.format("-ShareAlike")), ("cc-by-nd", cc.format("-NoDerivatives")), ("cc-by-nc", cc.format("-NonCommercial")),
+        ("cc-by-nc-sa", cc.format("-NonCommercial-ShareAlike")), ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives")]
+    assert {label for label, _ in openings} == {label for label, *_ in licenses.NOTICES} | {"apache-2"}
+    texts = [before + text for _, text in openings for before in ("", "Some words, then: ")]
+    got = [r.labels for r in licenses.scan(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [label for label, _ in openings for _ in range(2)]
+
+
+def test_text_kernel_counts_shared_subsequences(monkeypatch):
+    """The kernel, the machine folded into weights, and the evidence of words all agree with a direct count."""
+    monkeypatch.setattr(toxicity, "TABLE_BITS", 24)  # so that no two subsequences share a place
+
+    def counted(text):
+        found = {}
+        for w in {w.lower().strip(".,") for w in text.split()}:
+            w = f"<{w}>"
+            for i in range(len(w)):
+                for steps, weight in toxicity.SUBSEQUENCES:
+                    if i + steps[-1] < len(w):
+                        u = "".join(w[i + s] for s in steps)
+                        found[u] = found.get(u, 0) + weight
+        return found
+
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("aeélnrst", k=rng.randint(1, 7))) for _ in range(rng.randint(1, 30))) + ", So so." for _ in range(30)]
+    toxic = np.array([i % 3 == 0 for i in range(30)])
+    plain, found = [counted(t) for t in texts], [toxicity.features(t) for t in texts]
+    weight = {}
+    for u in set().union(*plain):
+        held = [sum(u in p for p, y in zip(plain, toxic) if y == label) for label in (False, True)]
+        if sum(held) > 1:
+            weight[u] = np.log((held[1] + 0.5) / 11) - np.log((held[0] + 0.5) / 21)
+    want = [[sum(n * b.get(u, 0) * weight.get(u, 0) ** 2 for u, n in a.items()) for b in plain] for a in plain]
+    assert np.allclose(toxicity.kernel(found, found, toxicity.log_odds(found, toxic)), want, rtol=1e-4, atol=1e-3)
+    model = toxicity.fit(found, toxic)
+    assert np.allclose(toxicity.Scorer(model).margins(texts), toxicity._margins(model, found))
+    assert toxicity.Scorer(model).margins([None, "", " ... "]).tolist() == [model.offset] * 3
+
+
+def test_toxic_texts_are_learnt_and_disguises_recognised(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices(["an", "er", "ti", "on", "re", "he", "ou"], k=rng.randint(1, 4))) for _ in range(400)]
     texts = [rng.choices(words, k=60) for _ in range(400)]
@@ -258,12 +320,21 @@ def test_toxic_words_are_learnt_and_disguises_recognised(spark):
     held = [i for i in range(300, 400)]
     assert all((got[i] >= 0.5) == (i % 4 == 0) for i in held)
     assert got[400] < 0.5 and got[401] < 0.5
-    score = lambda text: model.probability(toxicity.Scorer(model).worst([text]))[0]
+    score = lambda text: model.probability(toxicity.Scorer(model).margins([text]))[0]
     assert min(map(score, ["z w i b b e l", "zwi-bbel", "zwixbbel"])) >= 0.5
     nothing = toxicity.train(rows, labels.where("toxic = 0"))
     assert 0 <= nothing.probability(np.array([-2.0]))[0] < 0.5
 
 
+def test_toxic_texts_are_found_in_every_language(spark, data_root):
+    """Held-out recall and precision on labelled documents, by language."""
+    folder = f"{data_root}/sf0.1"
+    scored = queries.score_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").join(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out")
+    for r in scored.groupBy("lang").agg(F.sum("toxic").alias("toxic"), F.sum("predicted").alias("found"), F.sum(F.col("toxic") * F.col("predicted")).alias("right")).collect():
+        assert r.right >= 0.85 * r.toxic and r.found - r.right <= 1, r
+
+
 # The turns below are made up for the tests.
 def test_chat_repair_is_cheapest_and_legal(spark):
     rng = random.Random(5)

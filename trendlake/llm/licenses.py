@@ -18,18 +18,26 @@ PHRASES = (("under the mit license", "mit", "mit"), ("apache license version 2",
 
 # Openings of public licence notices: (label, notice, phrase that must be there). A licence may have several.
 NOTICES = (
-    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is", "with or without fee"),
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is", "fee is hereby granted the software is provided"),
     ("agpl-3", "gnu affero general public license version 3", "affero general public license"),
+    ("boost", "boost software license version 1 0", "boost software license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
     ("cc0", "creative commons zero public domain dedication", "public domain dedication"),
+    ("cc0", "cc0 1 0 universal public domain dedication", "universal public domain dedication"),
+    ("epl-2", "made available under the terms of the eclipse public license 2 0", "eclipse public license"),
     ("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
     ("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice", "fee is hereby granted provided that the above copyright notice"),
     ("lgpl", "gnu lesser general public license", "lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the software without restriction", "free of charge to any person obtaining a copy"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages", "in no event will the authors be held liable"),
 )
+# Creative Commons licences are named by what they ask for; where one name begins another, the longer one counts.
+NOTICES += tuple((label, *[f"creative commons attribution{terms}"] * 2) for label, terms in (
+    ("cc-by", ""), ("cc-by-sa", " sharealike"), ("cc-by-nd", " noderivatives"), ("cc-by-nc", " noncommercial"),
+    ("cc-by-nc-sa", " noncommercial sharealike"), ("cc-by-nc-nd", " noncommercial noderivatives")))
 # What source files say instead of the licence's name and version in one piece.
 FILE_HEADER = "gnu general public license as published by the free software foundation"
 NOTICES += tuple((f"gpl-{n}", *[f"{FILE_HEADER} {either}version {n}"] * 2) for n in (2, 3) for either in ("", "either "))
@@ -97,8 +105,12 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
         F.count_distinct("w").alias("agree")).where(F.col("agree") >= MIN_AGREEING)
     checked = places.select("row", "i", F.explode("phrases").alias("notice")).select(
         "row", "notice", (F.col("i") - _offsets()).alias("start")).distinct()
-    notices = votes.join(checked, ["row", "notice", "start"]).groupBy("row").agg(
-        F.collect_set(F.get(F.array(*[F.lit(label) for label, _, _ in NOTICES]), F.col("notice"))).alias("found"), F.max(F.col("agree") / RARE_WORDS).alias("share"))
+    of_notice = lambda values: F.get(F.array(*map(F.lit, values)), F.col("notice"))
+    # Of the notices that begin at one place, the most specific one counts.
+    specific = votes.join(checked, ["row", "notice", "start"]).groupBy("row", "start").agg(
+        F.max_by(of_notice([label for label, _, _ in NOTICES]), of_notice([len(phrase) for _, _, phrase in NOTICES])).alias("label"),
+        F.max("agree").alias("agree"))
+    notices = specific.groupBy("row").agg(F.collect_set("label").alias("found"), F.max(F.col("agree") / RARE_WORDS).alias("share"))
     based = F.filter("hits", lambda x: x["base"].isNotNull())
     labels = F.array_distinct(F.transform(based, lambda x: x["base"]))
     listed = lambda c: F.array_join(F.array_sort(c), ",")

@@ -1,9 +1,9 @@
 """Find credentials in texts by pattern, and confirm encoded keys by their structure.
 
 Assignments, access keys and long hex runs are reported by pattern alone. A long base64 or hex run
-is reported as a key or token only when it decodes to one: a DER sequence whose nested lengths fill
-it exactly, an SSH key whose length-prefixed fields do, or a signed token whose header is JSON that
-names an algorithm. Keys may be broken into lines, also by written-out line breaks as in JSON files;
+is reported as a key or token only when it decodes to one: a private key in DER whose nested lengths
+fill it exactly, an OpenSSH private key whose length-prefixed fields do, or a signed token whose header
+is JSON that names an algorithm. Public keys and certificates are no secrets and stay. Keys may be broken into lines, also by written-out line breaks as in JSON files;
 as the text around a key can look like base64 too, a key may begin and end with any line of a run.
 """
 
@@ -27,11 +27,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{30,}")
 # Base64 runs, also broken into the lines of a PEM block.
 ENCODED = re.compile(r"[A-Za-z0-9+/]{32,}(?:[\\\r]*\n[A-Za-z0-9+/]+)*={0,2}")
 ENCODED_LINE = re.compile(r"[A-Za-z0-9+/]+")
 ENCODED_LEAST = 32
-SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
+INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 SSH_PRIVATE = b"openssh-key-v1\0"
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 LONG_RUN = 20
@@ -59,18 +60,26 @@ def _der_end(data: bytes, at: int, end: int) -> int:
     return at + size if at + size <= end else -1
 
 
-def is_der_key(data: bytes) -> bool:
-    """Whether ``data`` is one DER sequence, filled exactly by two or more values, integers or sequences first."""
-    if len(data) < 16 or data[0] != 0x30 or _der_end(data, 0, len(data)) != len(data):
+def is_private_der(data: bytes) -> bool:
+    """Whether ``data`` is a private key in DER: one sequence, filled exactly by the values such keys begin with.
+
+    A private key names its version first: then comes the key itself (elliptic curves), an algorithm and
+    the key (PKCS #8), or five or more numbers (RSA, DSA). An encrypted one is an algorithm and the
+    key. Public keys and certificates hold bit strings, or numbers without a version.
+    """
+    if len(data) < 16 or data[0] != SEQUENCE or _der_end(data, 0, len(data)) != len(data):
         return False
     at = 2 + (data[1] & 0x7F if data[1] >= 0x80 else 0)
+    version = data[at:at + 2] == b"\x02\x01" and data[at + 2] <= 3
     tags = []
     while at < len(data):
         tags.append(data[at])
         at = _der_end(data, at, len(data))
         if at < 0:
             return False
-    return len(tags) >= 2 and tags[0] in (0x02, 0x30)
+    if not version:
+        return tags == [SEQUENCE, OCTETS]
+    return tags[1:2] == [OCTETS] or tags[1:3] == [SEQUENCE, OCTETS] or tags[1:6] == [INTEGER] * 5
 
 
 def _field_end(data: bytes, at: int) -> int:
@@ -78,22 +87,17 @@ def _field_end(data: bytes, at: int) -> int:
     return at + 4 + int.from_bytes(data[at:at + 4], "big") if at + 4 <= len(data) else len(data) + 1
 
 
-def _ssh_ends(data: bytes, at: int) -> Iterator[int]:
-    """Where an SSH key that begins at ``at`` may end: a private key has one end, a public one several."""
-    if data.startswith(SSH_PRIVATE, at):
-        at += len(SSH_PRIVATE)
-        for _ in range(3):  # cipher, key derivation and its options
-            at = _field_end(data, at)
-        fields, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4  # public keys, and the private part
-        while fields and at <= len(data):
-            fields, at = fields - 1, _field_end(data, at)
-        if at <= len(data):
-            yield at
-    elif data.startswith(SSH_TYPES, at + 4):
+def _ssh_end(data: bytes, at: int) -> int:
+    """Where an OpenSSH private key that begins at ``at`` ends, or -1 if there is none."""
+    if not data.startswith(SSH_PRIVATE, at):
+        return -1
+    at += len(SSH_PRIVATE)
+    for _ in range(3):  # cipher, key derivation and its options
         at = _field_end(data, at)
-        while (end := _field_end(data, at)) <= len(data) and not data.startswith(SSH_TYPES, at + 4):
-            yield end
-            at = end
+    fields, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4  # public keys, and the private part
+    while fields and at <= len(data):
+        fields, at = fields - 1, _field_end(data, at)
+    return at if at <= len(data) else -1
 
 
 def _encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
@@ -109,17 +113,18 @@ def _encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
             ends.setdefault(len(plain) - 1, run.end())
         decoded, done = {}, 0
         for (start, stop), first in zip(lines, starts):
-            if first < done or stop - start < ENCODED_LEAST or text[start] not in "MAb":  # how keys begin
+            if first < done or stop - start < ENCODED_LEAST or text[start] not in "Mb":  # how keys begin
                 continue
             if first % 4 not in decoded:
                 decoded[first % 4] = _decoded(plain[first % 4:])
             data, at = decoded[first % 4], first // 4 * 3
             place = lambda end: first + -(-(end - at) * 4 // 3)
-            der = _der_end(data, at, len(data))
-            if place(der) in ends and is_der_key(data[at:der]):
+            der, ssh = _der_end(data, at, len(data)), _ssh_end(data, at)
+            found, kind = 0, ""
+            if der > 0 and place(der) in ends and is_private_der(data[at:der]):
                 found, kind = place(der), "der"
-            else:
-                found, kind = max((place(end) for end in _ssh_ends(data, at) if place(end) in ends), default=0), "ssh"
+            elif ssh > 0 and place(ssh) in ends:
+                found, kind = place(ssh), "ssh"
             if found > first:
                 yield start, ends[found], kind
                 done = found
@@ -146,7 +151,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
         for m in HEX.finditer(text):
             spans.append((*m.span(), "hex"))
-            if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
+        for m in HEX_KEY.finditer(text):
+            if len(m[0]) % 2 == 0 and is_private_der(bytes.fromhex(m[0])):
                 spans.append((*m.span(), "der"))
         spans += _encoded_keys(text)
         spans += [(*m.span(), "jwt") for m in SIGNED.finditer(text) if is_token_header(m[1])]
