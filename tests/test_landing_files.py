@@ -6,9 +6,10 @@ All file contents here are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlake.plans import ingest as I
-from trendlake.plans.lake import Internal, Lake
+from trendlake.plans.lake import STATUS_TABLE, Internal, Lake
 from trendlake.sources import landing as L
 
 SCHEMA = ("file_id bigint, site string, folder string, file_name string, path string, load_no bigint, "
@@ -163,30 +164,15 @@ def test_real_folder_loads_like_the_landing_table(spark, tmp_path):
     assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 3), ("2020-01-01", 4)]
 
 
-def test_recover_finishes_or_rolls_back_an_interrupted_replace(spark, tmp_path):
+def test_recover_drops_what_was_never_published(spark, tmp_path):
     lake = Lake(spark, "t_recover", str(tmp_path / "lake"))
     lake.replace("a", spark.createDataFrame([(1,)], "x int"))
-    lake.replace("b", spark.createDataFrame([(1,)], "x int"))
-    # stopped after the old table moved aside, with the new rows complete under the staging name
-    spark.createDataFrame([(2,)], "x int").write.saveAsTable(lake.ident(Internal("a_x_staging")))
-    spark.sql(f"ALTER TABLE {lake.ident('a')} RENAME TO {lake.ident(Internal('a_x_old'))}")
-    # stopped while the new rows of b were still being written
-    spark.createDataFrame([(3,)], "x int").write.saveAsTable(lake.ident(Internal("b_x_staging")))
+    # stopped before the new rows were shown
+    spark.createDataFrame([(2,)], "x int").write.saveAsTable(lake.ident(Internal(lake.new_data("a"))))
+    assert [r.x for r in lake.read("a").collect()] == [1]
     lake.recover()
-    assert lake.names() == ["a", "b"]
-    assert [r.x for r in lake.read("a").collect()] == [2]
-    assert [r.x for r in lake.read("b").collect()] == [1]
-
-
-def test_appending_later_loads_equals_one_full_merge(spark, sf001, tmp_path):
-    files = spark.read.parquet(f"{sf001}/landing_files.parquet")
-    stepwise = Lake(spark, "t_stepwise", str(tmp_path / "stepwise"))
-    I.refresh(spark, files, stepwise, loads_per_step=1)
-    at_once = Lake(spark, "t_at_once", str(tmp_path / "at_once"))
-    I.refresh(spark, files, at_once, loads_per_step=100000)
-    assert stepwise.names() == at_once.names()
-    for name in at_once.names():
-        assert sorted(map(repr, stepwise.read(name).collect())) == sorted(map(repr, at_once.read(name).collect()))
+    assert lake.names() == ["a"] and [r.x for r in lake.read("a").collect()] == [1]
+    assert spark.sql("SHOW TABLES IN t_recover").count() == 2  # the view and its data
 
 
 def test_append_path_with_many_loads_nulls_and_copies(spark, tmp_path):
@@ -206,9 +192,10 @@ def test_append_path_with_many_loads_nulls_and_copies(spark, tmp_path):
     rows += [(10 + i, "youtube", "USvideos.csv", i + 1, c) for i, c in enumerate(video)]
     files = landing(spark, rows)
     stepwise = Lake(spark, "t_many_stepwise", str(tmp_path / "s"))
-    I.refresh(spark, files, stepwise)
+    for load in (1, 2, 3, 4):
+        I.refresh(spark, files, stepwise, until_load=load)
     at_once = Lake(spark, "t_many_once", str(tmp_path / "o"))
-    I.refresh(spark, files, at_once, loads_per_step=100)
+    I.refresh(spark, files, at_once)
     for name in ("full_grouped", "youtube_usvideos"):
         assert sorted(map(repr, stepwise.read(name).collect())) == sorted(map(repr, at_once.read(name).collect()))
     got = sorted((r["Date"] or "", r["Country/Region"] or "", r["New cases"]) for r in stepwise.read("full_grouped").collect())
@@ -295,22 +282,83 @@ def test_a_run_without_new_files_parses_nothing(spark, tmp_path, monkeypatch):
     assert I.refresh(spark, files, lake).collect() == []
 
 
-def test_a_run_that_stops_between_loads_goes_on_where_it_was(spark, tmp_path, monkeypatch):
+def test_a_run_may_stop_at_any_step(spark, tmp_path, monkeypatch):
+    """After every stop the table is as some load left it, and the next run ends as if nothing had happened."""
     files = landing(spark, [(i, "corona", "day_wise.csv", i, f"Date,New cases\n2020-01-0{i},{i}\n2020-01-0{i},{i}\n".encode()) for i in (1, 2, 3)])
-    lake = Lake(spark, "t_stopped", str(tmp_path / "lake"))
-    merge = I.merge_into
+    versions = [[], [1, 1], [1, 2], [1, 2, 3]]
+    seen = lambda lake: sorted(r["New cases"] for r in lake.read("day_wise").collect()) if lake.exists("day_wise") else []
+    steps = ["write_parts", "publish", "append"]
+    stops = 0
+    while True:
+        lake, left = Lake(spark, f"t_stopped_{stops}", str(tmp_path / f"lake{stops}")), [stops]
+        with monkeypatch.context() as patch:
+            for step in steps:
+                def counted(self, *args, do=getattr(Lake, step)):
+                    if not left[0]:
+                        raise RuntimeError("stopped for the test")
+                    left[0] -= 1
+                    return do(self, *args)
+                patch.setattr(Lake, step, counted)
+            try:
+                I.refresh(spark, files, lake)
+                break
+            except RuntimeError:
+                pass
+        assert seen(lake) in versions
+        I.refresh(spark, files, lake)
+        assert seen(lake) == versions[-1]
+        assert sorted(r.file_id for r in lake.stored(STATUS_TABLE).collect()) == [1, 2, 3]
+        stops += 1
+    assert stops >= 6
+
+
+def test_delivered_text_is_kept_however_loads_are_split(spark, tmp_path):
+    """A column that held numbers until a word came keeps its keys and values as they were written."""
+    from trendlake.streaming.files import apply_batch
+
+    contents = [b"Date,Country/Region,New cases\n2020,01,1.50\n2020,02,2\n", b"Date,Country/Region,New cases\n2020,01,7\n2020,last,none\n"]
+    files = landing(spark, [(i + 1, "corona", "full_grouped.csv", i + 1, c) for i, c in enumerate(contents)])
+    once, twice, stream = (Lake(spark, f"t_text_{n}", str(tmp_path / n)) for n in ("once", "twice", "stream"))
+    I.refresh(spark, files, once)
+    I.refresh(spark, files, twice, until_load=1)
+    assert {r["New cases"] for r in twice.read("full_grouped").collect()} == {1.5, 2.0}
+    I.refresh(spark, files, twice)
+    for load in (1, 2):
+        apply_batch(stream, files.where(F.col("load_no") == load), "corona", load)
+    for lake in (once, twice, stream):
+        assert sorted(tuple(r)[1:] for r in lake.read("full_grouped").collect()) == [("01", "1.50"), ("02", "2"), ("last", "none")]
+
+
+def test_earlier_versions_stay_readable_and_can_return(spark, tmp_path):
+    day = lambda *days: ("Date,New cases\n" + "".join(f"2020-01-0{d},{d}\n" for d in days)).encode()
+    files = landing(spark, [(i + 1, "corona", "day_wise.csv", i + 1, c) for i, c in enumerate([day(1, 1, 2), day(2, 3), day(1), day(4)])])
+    lake = Lake(spark, "t_versions", str(tmp_path / "lake"))
+    statuses = I.refresh(spark, files, lake)
+    got = sorted(tuple(r)[1:] for r in I.table_versions(lake, statuses).collect())
+    assert got == [(1, 3, 3, False), (2, 3, 1, False), (3, 3, 0, False), (4, 4, 1, True)]
+    seen = lambda rows: sorted(r["New cases"] for r in rows.collect())
+    assert [seen(lake.as_of("day_wise", n)) for n in (1, 2, 3, 4)] == [[1, 1, 2], [1, 2, 3], [1, 2, 3], [1, 2, 3, 4]]
+    for load, kept, then in ((2, [1, 2, 3], [1, 2, 3, 5]), (1, [1, 1, 2], [1, 2, 6])):
+        lake.restore("day_wise", load)
+        assert seen(lake.read("day_wise")) == kept
+        I.refresh(spark, files, lake)
+        assert seen(lake.read("day_wise")) == kept
+        I.refresh(spark, landing(spark, [(9 - load, "corona", "day_wise.csv", 9 - load, day(1, then[-1]))]), lake)
+        assert seen(lake.read("day_wise")) == then
 
-    def stop(lake, table, rows, *more):
-        if rows.where("_load_no = 2").count():
-            raise RuntimeError("stopped for the test")
-        merge(lake, table, rows, *more)
 
-    monkeypatch.setattr(I, "merge_into", stop)
-    with pytest.raises(RuntimeError):
-        I.refresh(spark, files, lake)
-    monkeypatch.setattr(I, "merge_into", merge)
-    assert sorted(r.file_id for r in I.refresh(spark, files, lake).collect()) == [2, 3]
-    assert sorted(tuple(r) for r in lake.read("day_wise").collect()) == [("2020-01-01", 1), ("2020-01-02", 2), ("2020-01-03", 3)]
+def test_a_small_load_does_not_shuffle_the_stored_keys(spark, tmp_path):
+    rows = spark.range(100_000).select(F.lit(1).cast("long").alias("_load_no"), F.lit("p").alias("_path"), F.col("id").alias("_line"),
+                                       F.col("id").cast("string").alias("k"), F.lit("v").alias("v"))
+    rows.write.parquet(str(tmp_path / "stored"))
+    rows.limit(10).write.parquet(str(tmp_path / "new"))
+    stored, new = (spark.read.parquet(str(tmp_path / n)) for n in ("stored", "new"))
+    found = I.new_rows(stored, new, ["k"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    for part in plan.split("stored]")[:-1]:  # what stands above each scan of the stored table, up to its join
+        above = part[part.rindex("LeftSemi"):]
+        assert "BroadcastHashJoin" in part[:part.rindex("LeftSemi")].splitlines()[-1] and "Exchange hashpartitioning" not in above
+    assert found.count() == 0
 
 
 def test_any_file_or_table_name_is_safe(spark, tmp_path):
@@ -326,11 +374,24 @@ def test_any_file_or_table_name_is_safe(spark, tmp_path):
 
 
 def test_streamed_files_may_arrive_in_any_order(spark, tmp_path):
-    from trendlake.streaming.files import apply_video_batch
+    from trendlake.streaming.files import apply_batch
 
     content = lambda *ids: (VIDEO_HEADER + "\n" + "\n".join(map(video_line, ids)) + "\n").encode()
     late, early = (2, "youtube", "USvideos.csv", 2, content("a", "b")), (1, "youtube", "USvideos.csv", 1, content("a", "c"))
     lake = Lake(spark, "t_any_order", str(tmp_path / "lake"))
-    apply_video_batch(lake, landing(spark, [late]), 0)
-    apply_video_batch(lake, landing(spark, [early]), 1)
+    apply_batch(lake, landing(spark, [late]), "youtube", 0)
+    apply_batch(lake, landing(spark, [early]), "youtube", 1)
     assert sorted((r.video_id, r._load_no) for r in lake.stored("youtube_usvideos").collect()) == [("a", 1), ("b", 2), ("c", 1)]
+
+
+def test_an_uploaded_file_is_imported_from_the_command_line(spark, tmp_path, capsys):
+    from trendlake.__main__ import main
+
+    (tmp_path / "sales.csv").write_text("day,amount\n2020-01-01,2\n2020-01-02,3\n")
+    args = ["folder", "--path", str(tmp_path / "sales.csv"), "--folder", "upload", "--database", "t_upload_command", "--location", str(tmp_path / "lake")]
+    assert main([*args, "--table", "My_Sales"]) == 0
+    lake = Lake(spark, "t_upload_command")
+    assert lake.names() == ["my_sales"] and sorted(r.amount for r in lake.read("my_sales").collect()) == [2, 3]
+    assert main([*args, "--table", "no good"]) == 1
+    with pytest.raises(SystemExit):
+        main(args)

@@ -1,11 +1,13 @@
 """Command line: run the lake jobs on a cluster or locally.
 
     python -m trendlake refresh  --landing PATH --database DB [--location DIR]
-    python -m trendlake folder   --path DIR --folder corona|youtube|upload --load N --database DB
+    python -m trendlake folder   --path DIR --folder corona|youtube --load N --database DB
+    python -m trendlake folder   --path FILE --folder upload --table NAME --database DB
     python -m trendlake import   --landing PATH --database DB
     python -m trendlake overview --database DB
     python -m trendlake report   --database DB --page videos|epidemic
     python -m trendlake withdraw --landing PATH --database DB --load N
+    python -m trendlake restore  --database DB --table NAME --load N
     python -m trendlake drop     --database DB --table NAME [--must-exist]
 
 ``--landing`` is a Parquet landing table (one row per file with its bytes); ``folder`` reads a
@@ -35,7 +37,7 @@ def _print(df: DataFrame) -> list[Row]:
     failed = []
     for row in df.toLocalIterator():
         print("\t".join(map(str, row)))
-        if row.asDict().get("status") == ingest.FAILED:
+        if row.asDict().get("status") in (ingest.FAILED, "invalid_name"):
             failed.append(row)
     return failed
 
@@ -51,9 +53,14 @@ def main(argv: list[str] | None = None) -> int:
     s = sub.add_parser("folder")
     s.add_argument("--path", required=True)
     s.add_argument("--folder", required=True, choices=["corona", "youtube", "upload"])
-    s.add_argument("--load", required=True, type=int)
+    s.add_argument("--load", type=int)
+    s.add_argument("--table")
     s.add_argument("--database", required=True)
     s.add_argument("--location")
+    s = sub.add_parser("restore")
+    s.add_argument("--database", required=True)
+    s.add_argument("--table", required=True)
+    s.add_argument("--load", required=True, type=int)
     s = sub.add_parser("overview")
     s.add_argument("--database", required=True)
     s = sub.add_parser("report")
@@ -68,12 +75,20 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--table", required=True)
     s.add_argument("--must-exist", action="store_true")
     args = p.parse_args(argv)
+    if args.cmd == "folder" and (args.table if args.folder == "upload" else args.load) is None:
+        p.error("an upload needs --table, other folders need --load")
 
     logging.basicConfig(level=logging.INFO)
     spark = _session()
     lake = Lake(spark, args.database, getattr(args, "location", None))
     if args.cmd == "refresh":
         result = ingest.refresh(spark, spark.read.parquet(args.landing), lake)
+    elif args.cmd == "folder" and args.folder == "upload":
+        files = landing_from_folder(spark, args.path, args.folder, args.load or 0, requested_table=args.table)
+        result = ingest.import_uploads(spark, files, lake)
+    elif args.cmd == "restore":
+        lake.restore(args.table, args.load)
+        result = lake.row_counts()
     elif args.cmd == "folder":
         files = landing_from_folder(spark, args.path, args.folder, args.load)
         result = ingest.refresh(spark, files, lake)

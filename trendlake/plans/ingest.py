@@ -6,31 +6,35 @@ merged first, then video files:
 - a candidate file (``.csv``, not hidden, not empty) is decoded (video files fall back from
   UTF-8 to Latin-1), parsed, and checked: every line must have the header's field count;
 - an epidemic file must hold its table's key columns and, once its table exists, the table's
-  column-name set; its cells are typed with the types all the table's loaded files share;
+  column-name set; its cells are kept as delivered and shown with the type that all values share;
 - the table's first loaded file is stored as it came, repeats included; every later file is
   merged by the table's key, keeping the earliest row by (load, path, line); rows with a NULL key
   part only collapse with rows equal in every column.
 
+A run writes what its files add to each table in one job for all loads, one part for each load, and
+then shows the parts load by load. Earlier loads win every key, so later ones only add rows: no stored
+row is written again, unless a file of an earlier load arrives late.
+
 All checks are vectorised over the landing table; only names, statuses and column lists of new files
 reach Spark's driver. Progress is kept by file: the lake's status table names every file applied, and
-a run parses only files that it does not name. New files are judged and typed against the stored
-tables, whose columns only ever widen. A file whose rows a stopped run had already published is found
-by its path in the table and not merged again.
+a run parses only files that it does not name. What else a merge must know of a table is stored with
+its view. A file whose rows a stopped run had already published is found by its path.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions import any_null, name_col
 from trendlake.operators.merge import merge_by_key
-from trendlake.plans.lake import BOOKKEEPING, LINES_PREFIX, STATUS_TABLE, WITHDRAWN_TABLE, Internal, Lake
+from trendlake.plans.lake import BOOKKEEPING, LINES_PREFIX, PART, STATUS_TABLE, WITHDRAWN_TABLE, Internal, Lake, State
 from trendlake.sources import landing as L
 from trendlake.sources.large_csv import read_records
 from trendlake.sources.tables import read_table
@@ -101,17 +105,11 @@ def video_statuses(parsed: L.ParsedFiles) -> DataFrame:
     return parsed.files.select(
         "file_id", "load_no", "path", "table_name", "encoding", status.alias("status"),
         F.when(status == LOADED, F.col("line_count")).otherwise(0).cast("bigint").alias("row_count"),
-        F.lit(L.VIDEO_FOLDER).alias("folder"),
+        F.lit(L.VIDEO_FOLDER).alias("folder"), "header",
     )
 
 
-def stored_columns(lake: Lake, tables: Sequence[str]) -> dict[str, dict[str, str]]:
-    """Column types of those of ``tables`` that exist."""
-    return {t: {f.name: f.dataType.simpleString() for f in lake.stored(t).schema.fields if f.name not in BOOKKEEPING}
-            for t in tables if lake.exists(t)}
-
-
-def covid_statuses(parsed: L.ParsedFiles, stored: dict[str, dict[str, str]] | None = None) -> DataFrame:
+def covid_statuses(parsed: L.ParsedFiles, stored: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Status of each epidemic file, given the columns of the tables ``stored`` before them.
 
     failed: invalid UTF-8 or a line of the wrong field count. rejected: a key column missing, or
@@ -125,7 +123,7 @@ def covid_statuses(parsed: L.ParsedFiles, stored: dict[str, dict[str, str]] | No
     colset = F.array_sort(F.array_distinct(header))
     meta = parsed.files.select("file_id", "load_no", "path", "table_name", "readable",
                                F.col("line_count").alias("__lines"), missing.alias("missing_keys"),
-                               colset.alias("__colset"))
+                               colset.alias("__colset"), header.alias("header"))
     ok = F.col("readable") & (F.size("missing_keys") == 0)
     w = (Window.partitionBy("table_name").orderBy("load_no", "path")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -142,7 +140,7 @@ def covid_statuses(parsed: L.ParsedFiles, stored: dict[str, dict[str, str]] | No
     return meta.select(
         "file_id", "load_no", "path", "table_name", F.lit(L.UTF8).alias("encoding"), status.alias("status"),
         F.when(status == LOADED, F.col("__lines")).otherwise(0).cast("bigint").alias("row_count"),
-        F.lit(L.COVID_FOLDER).alias("folder"),
+        F.lit(L.COVID_FOLDER).alias("folder"), "header",
     )
 
 
@@ -176,17 +174,11 @@ def file_column_types(parsed: L.ParsedFiles) -> DataFrame:
     return L.infer_types(cell_rows, L.header_columns(parsed.files.where(F.col("readable"))))
 
 
-def table_types(file_types: DataFrame, statuses: DataFrame, stored: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
-    """Per (table, column) the type all loaded files and the ``stored`` (table, column, type) share.
-
-    Columns without a value do not count."""
-    loaded = statuses.where(F.col("status") == LOADED).select("file_id", "table_name")
-    typed = file_types.join(loaded, on="file_id").select(
-        "table_name", "column_name", F.when(F.col("non_null") > 0, F.col("data_type")).alias("data_type"))
-    if stored:
-        typed = typed.union(file_types.sparkSession.createDataFrame(list(stored), typed.schema))
-    return typed.groupBy("table_name", "column_name").agg(
-        L.widen_column(F.collect_set("data_type")).alias("data_type"))
+def value_types(lines: DataFrame) -> DataFrame:
+    """Per (table_name, column_name) with a value in ``lines``, the narrowest type that holds every value."""
+    found = L.cells(lines, ["table_name"]).where(F.col("value").isNotNull()).groupBy("table_name", "column_name").agg(
+        *L.type_evidence(F.col("value")))
+    return found.select("table_name", "column_name", L.narrowest_type().alias("data_type"))
 
 
 # ---------------------------------------------------------------- typed rows
@@ -197,10 +189,9 @@ def video_rows(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "load_no", "path", "line_no", *cols)
 
 
-def covid_rows(lines: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Typed rows of epidemic files: ``columns`` is the table's (name, type) list."""
-    cols = [L.cast_text(L.value_of(name), dtype).alias(name) for name, dtype in columns]
-    return lines.select("file_id", "load_no", "path", "line_no", *cols)
+def covid_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of epidemic files as delivered, missing values as NULL; ``columns`` are the table's."""
+    return lines.select("file_id", "load_no", "path", "line_no", *[L.value_of(c).alias(c) for c in columns])
 
 
 def _with_bookkeeping(rows: DataFrame, data_cols: Sequence[str]) -> DataFrame:
@@ -208,68 +199,78 @@ def _with_bookkeeping(rows: DataFrame, data_cols: Sequence[str]) -> DataFrame:
                        F.col("line_no").alias("_line"), *[F.col(f"`{c}`") for c in data_cols])
 
 
-def _cast_all(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    return df.select(*[F.col(c) for c in BOOKKEEPING], *[F.col(f"`{n}`").cast(t).alias(n) for n, t in columns])
-
+# ---------------------------------------------------------------- merging
 
-# ---------------------------------------------------------------- applying loads
+Files = Sequence[tuple[int, str]]
 
-def merge_into(lake: Lake, table: str, incoming: DataFrame, keys: Sequence[str],
-               columns: Sequence[tuple[str, str]], first_files: int, deduplicated: bool = False) -> None:
-    """Merge bookkept rows into a lake table and publish them.
 
-    ``first_files`` is how many files of this table the incoming rows hold; a table that does
-    not exist yet and receives exactly one file stores it unchanged (0 forces a merge).
+def merge_files(lake: Lake, table: str, incoming: DataFrame, keys: Sequence[str], files: Files,
+                types: Mapping[str, str] | None = None, keep_first_file: bool = True) -> list[tuple[int, State]]:
+    """Write what ``files`` (load, path) with the rows ``incoming`` add to a table, where no reader looks yet.
 
-    ``deduplicated`` says the stored table already holds one row per key (it has been merged at
-    least once). Every incoming row comes from a later load than every stored row, so stored rows
-    win every tie: only incoming rows whose key (or, with a NULL key part, whose whole row) is not
-    stored yet are new, and they are appended, found by an anti join on the key columns, instead
-    of rewriting the table. A change of column types falls back to a full rewrite.
+    Returns the table's state after each load; publishing them in order shows the merge load by load.
+    With ``keep_first_file`` a table's only file is shown as it came, until a second one is merged.
     """
-    incoming = _cast_all(incoming, columns)
-    order = list(BOOKKEEPING)
-    if lake.exists(table):
-        stored_raw = lake.stored(table)
-        stored_types = {f.name: f.dataType.simpleString() for f in stored_raw.schema.fields}
-        same_shape = all(stored_types.get(n) == t for n, t in columns) and set(stored_raw.columns) == set(incoming.columns)
-        if deduplicated and same_shape:
-            lake.append(table, new_rows(stored_raw, incoming, keys).select(*[name_col(c) for c in stored_raw.columns]))
-            return
-        stored = _cast_all(stored_raw, columns)
-        rows = merge_by_key(stored.unionByName(incoming), keys, order_cols=order, position_cols=order)
-    elif first_files == 1:
-        rows = incoming
-    else:
-        rows = merge_by_key(incoming, keys, order_cols=order, position_cols=order)
-    lake.replace(table, rows)
+    files, types, state = sorted(files), dict(types or {}), lake.state(table)
+    merged = lambda rows: merge_by_key(rows, keys, order_cols=BOOKKEEPING, position_cols=BOOKKEEPING)
+    if state and (not state.files or files[0] <= state.latest or not lake.data(state).where(F.col(PART) > state.last).isEmpty()):
+        # A file older than stored ones can win their keys; so can nothing that a stopped run left behind.
+        rows = merged(lake.shown(state).select(*[name_col(c) for c in incoming.columns]).unionByName(incoming))
+        data = lake.new_data(table)
+        lake.write_parts(data, rows.withColumn(PART, F.lit(1)))
+        latest = max(files[-1], state.latest or files[-1])
+        return [(files[-1][0], State(data, 1, 1, max(state.files, 1) + len(files), latest, state.second or latest[0], types))]
+    count, second = (state.files, state.second) if state else (0, None)
+    data = state.data if state else lake.new_data(table)
+    loads = sorted({n for n, _ in files})
+    as_delivered = keep_first_file and not state and sum(n == loads[0] for n, _ in files) == 1
+    if as_delivered:
+        lake.write_parts(data, incoming.where(F.col("_load_no") == loads[0]).withColumn(PART, F.lit(0)))
+    numbered = loads
+    if state and state.first == 0:  # the first file has not been merged yet
+        incoming, numbered = lake.shown(state).unionByName(incoming), sorted({state.latest[0], *loads})
+    next_part = state.last + 1 if state else 1
+    if count + len(files) > 1 or not as_delivered:
+        rows = new_rows(lake.shown(state), incoming, keys) if state and state.first else merged(incoming)
+        place = F.array_position(F.array(*[F.lit(n).cast("bigint") for n in numbered]), F.col("_load_no"))
+        lake.write_parts(data, rows.withColumn(PART, (place + (next_part - 1)).cast("int")))
+    states = []
+    for load in loads:
+        own = [f for f in files if f[0] == load]
+        count += len(own)
+        if second is None and count > 1:
+            second = load
+        part = 0 if as_delivered and count == 1 else next_part + numbered.index(load)
+        states.append((load, State(data, min(part, 1), part, count, own[-1], second, types)))
+    return states
 
 
 def new_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows a keep-first merge would add to a deduplicated stored table.
+    """Incoming rows a keep-first merge would add to a stored table that holds one row per key.
 
-    Incoming rows are first reduced to one per key (earliest), then keyed rows whose key is
-    stored and NULL-keyed rows equal to a stored row (NULLs equal) are dropped by anti joins.
+    Incoming rows are first reduced to one per key (earliest). Of these, keyed rows whose key is
+    stored and NULL-keyed rows equal to a stored row (NULLs equal) are dropped. The stored keys are
+    looked up among the incoming ones first, so a small load is sent to them and they are not shuffled.
     """
     keys = list(keys)
-    order = list(BOOKKEEPING)
-    data = [c for c in incoming.columns if c not in order]
-    firsts = merge_by_key(incoming, keys, order_cols=order, position_cols=order)
-    keyed = firsts.where(~any_null(keys))
-    stored_keys = stored.where(~any_null(keys)).select(*[name_col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
-    key_cond = None
-    for i, k in enumerate(keys):
-        eq = name_col(k) == F.col(f"__k{i}")
-        key_cond = eq if key_cond is None else key_cond & eq
-    new_keyed = keyed.join(stored_keys, on=key_cond, how="left_anti")
-    nulls = firsts.where(any_null(keys))
-    stored_nulls = stored.where(any_null(keys)).select(*[name_col(c).alias(f"__s{i}") for i, c in enumerate(data)])
-    cond = None
-    for i, c in enumerate(data):
-        eq = name_col(c).eqNullSafe(F.col(f"__s{i}"))
-        cond = eq if cond is None else cond & eq
-    new_nulls = nulls.join(stored_nulls, on=cond, how="left_anti")
-    return new_keyed.unionByName(new_nulls)
+    data = [c for c in incoming.columns if c not in BOOKKEEPING]
+    firsts = merge_by_key(incoming, keys, order_cols=BOOKKEEPING, position_cols=BOOKKEEPING)
+
+    def without(rows: DataFrame, known: DataFrame, columns: Sequence[str], null_safe: bool) -> DataFrame:
+        names = [f"__k{i}" for i in range(len(columns))]
+        asked = incoming.where(any_null(keys) if null_safe else ~any_null(keys)).select(
+            *[name_col(c).alias(f"__a{i}") for i, c in enumerate(columns)])
+        known = known.select(*[name_col(c).alias(n) for c, n in zip(columns, names)])
+
+        def equal(prefix: str, other: Sequence[Column]) -> Column:
+            pairs = [(F.col(f"{prefix}{i}"), c) for i, c in enumerate(other)]
+            return reduce(Column.__and__, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs])
+
+        found = known.join(asked, equal("__a", [F.col(n) for n in names]), "left_semi")
+        return rows.join(found, equal("__k", [name_col(c) for c in columns]), "left_anti")
+
+    return without(firsts.where(~any_null(keys)), stored.where(~any_null(keys)), keys, False).unionByName(
+        without(firsts.where(any_null(keys)), stored.where(any_null(keys)), data, True))
 
 
 class Refresh:
@@ -280,7 +281,7 @@ class Refresh:
     later step reads only the lines of the files it applies.
     """
 
-    def __init__(self, files: DataFrame, stored: dict[str, dict[str, str]] | None = None):
+    def __init__(self, files: DataFrame, stored: Mapping[str, Sequence[str]] | None = None):
         self.files = files
         self.video_parsed = parsed_candidates(files, L.VIDEO_FOLDER)
         self.covid_parsed = parsed_candidates(files, L.COVID_FOLDER)
@@ -288,160 +289,123 @@ class Refresh:
         self.covid = covid_statuses(self.covid_parsed, stored)
         self.statuses = self.covid.unionByName(self.video)
 
-    def covid_types(self, stored: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
-        return table_types(file_column_types(self.covid_parsed), self.covid, stored)
-
     def loaded_file_types(self) -> DataFrame:
         """Per loaded file and column, its inferred type, both folders."""
         ftypes = file_column_types(self.covid_parsed).unionByName(file_column_types(self.video_parsed))
         loaded = self.statuses.where(F.col("status") == LOADED).select("file_id", "table_name")
         return ftypes.join(loaded, on="file_id")
 
-    def loaded_lines(self) -> DataFrame:
-        """Lines of every loaded file of both folders (file_id, load_no, path, line_no, header, values)."""
+    def lines(self, statuses: DataFrame) -> DataFrame:
+        """Lines of every loaded file of both folders with its table's name."""
         cols = ["file_id", "load_no", "path", "line_no", "header", "values"]
         lines = self.covid_parsed.lines.select(*cols).unionByName(self.video_parsed.lines.select(*cols))
-        loaded = self.statuses.where(F.col("status") == LOADED).select("file_id")
-        return lines.join(loaded, on="file_id", how="left_semi")
+        return lines.join(statuses.where(F.col("status") == LOADED).select("file_id", "table_name"), on="file_id")
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+_STATUS_SCHEMA = ("file_id bigint, path string, table_name string, encoding string, status string, row_count bigint, "
+                  "load_no bigint, folder string")
 
 
-class _Run:
+class Run:
     """The new files of a landing table, staged for one run, and the small metadata its steps go by."""
 
-    def __init__(self, spark: SparkSession, lake: Lake, files: DataFrame, run_id: str):
-        self.lake, self.run_id, self.applied = lake, run_id, []
-        self.staged = False
+    def __init__(self, spark: SparkSession, lake: Lake, files: DataFrame, run_id: str, keep_first_file: bool = True):
+        self.lake, self.run_id, self.keep_first_file = lake, run_id, keep_first_file
+        self.statuses, self.loaded, self.applied = None, [], []
         if lake.exists(WITHDRAWN_TABLE):
             files = files.join(lake.stored(WITHDRAWN_TABLE), on="load_no", how="left_anti").select(files.columns)
         if lake.exists(STATUS_TABLE):
-            known = lake.stored(STATUS_TABLE)
-            files = files.join(known.select("path"), on="path", how="left_anti").select(files.columns)
-            held = known.where(F.col("status") == LOADED).groupBy("table_name").count().collect()
-            self.merged_files = {r["table_name"]: r["count"] for r in held}
-        else:
-            self.merged_files = {}
+            files = files.join(lake.stored(STATUS_TABLE).select("path"), on="path", how="left_anti").select(files.columns)
         new = candidates(files, L.COVID_FOLDER).unionByName(candidates(files, L.VIDEO_FOLDER))
         targets = [r[0] for r in new.select("table_name").distinct().collect()]
-        self.loaded, self.loads, self.latest = [], [], {}
-        self.statuses = spark.createDataFrame([], _STATUS_SCHEMA)
         if not targets:
             return
-        stored = stored_columns(lake, targets)
-        plan = Refresh(files, stored)
-        self.status_table = Internal(f"{LINES_PREFIX}{run_id}_status")
-        lake.append(self.status_table, plan.statuses)
-        self.statuses = lake.stored(self.status_table)
-        self.lines_table = Internal(f"{LINES_PREFIX}{run_id}")
-        # Partitioned by load, so each step reads only the lines of the loads it applies.
-        lake.create_partitioned(self.lines_table, plan.loaded_lines(), "load_no")
-        self.lines, self.staged = lake.stored(self.lines_table), True
-        self.types = {(r["table_name"], r["column_name"]): r["data_type"]
-                      for r in plan.covid_types(self._filled_types(stored)).collect()}
-        heads = {r["file_id"]: list(r["header"] or []) for r in
-                 plan.covid_parsed.files.select("file_id", "header").collect()}
-        self.loads = sorted(r[0] for r in self.statuses.select("load_no").distinct().collect())
-        published = self._published(stored)
-        for r in self.statuses.where(F.col("status") == LOADED).select("load_no", "folder", "table_name", "path", "file_id").collect():
-            if r["path"] in published:
-                self.merged_files[r["table_name"]] = self.merged_files.get(r["table_name"], 0) + 1
-            else:
-                self.loaded.append((r["load_no"], r["folder"], r["table_name"], r["path"], r["file_id"], heads.get(r["file_id"])))
-        self.loaded.sort(key=lambda x: (x[0], x[3]))
-
-    def _filled_types(self, stored: dict[str, dict[str, str]]) -> list[tuple[str, str, str]]:
-        """Types of stored epidemic columns that hold a value; one without any takes the type of new values."""
-        out = []
-        for table, columns in stored.items():
-            if columns and not table.startswith(L.VIDEO_TABLE_PREFIX):
-                filled = self.lake.stored(table).agg(*[F.count(name_col(c)) for c in columns]).first()
-                out += [(table, c, t) for (c, t), n in zip(columns.items(), filled) if n]
-        return out
-
-    def _published(self, stored: dict[str, dict[str, str]]) -> set[str]:
-        """Paths of new files whose rows a stopped run left in their tables; notes each table's latest load."""
-        if not stored:
-            return set()
-        rows = _union([self.lake.stored(t).select(F.lit(t).alias("table_name"), "_load_no", "_path") for t in stored])
-        self.latest = {r[0]: r[1] for r in rows.groupBy("table_name").agg(F.max("_load_no")).collect()}
-        new = self.statuses.select(F.col("path").alias("_path"))
-        return {r[0] for r in rows.join(new, on="_path", how="left_semi").select("_path").distinct().collect()}
-
-    def apply(self, load_nos: Sequence[int], folders: Sequence[str] = (L.COVID_FOLDER, L.VIDEO_FOLDER), parallel: int = 4) -> None:
-        """Merge the loaded files of ``load_nos``: epidemic tables first, the tables of one folder side by side."""
-        wanted = set(load_nos)
-        for folder in folders:
-            per_table: dict[str, list[tuple]] = {}
-            for item in self.loaded:
-                if item[1] == folder and item[0] in wanted:
-                    per_table.setdefault(item[2], []).append(item)
-            with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-                list(pool.map(lambda x: self.merge_step(folder, *x), sorted(per_table.items())))
-            self.applied += [(n, folder) for n in load_nos]
-
-    def merge_step(self, folder: str, table: str, items: list[tuple]) -> None:
-        """Merge the given loaded files (all of one table) into that table and publish it."""
-        lines = self.lines.where(F.col("load_no").isin(sorted({x[0] for x in items}))
-                                 & F.col("file_id").isin([x[4] for x in items]))
-        # Appending is enough only for files later than all stored ones.
-        later = items[0][0] > self.latest.get(table, -1)
-        deduplicated = later and self.merged_files.get(table, 0) >= 2
+        self.states = {t: s for t in targets if (s := lake.state(t))}
+        self.columns = {t: [c for c in lake.data(s).columns if c not in (*BOOKKEEPING, PART)] for t, s in self.states.items()}
+        plan = Refresh(files, self.columns)
+        self.status_table, self.lines_table = Internal(f"{LINES_PREFIX}{run_id}_status"), Internal(f"{LINES_PREFIX}{run_id}")
+        plan.statuses.write.format("parquet").saveAsTable(lake.ident(self.status_table))
+        self.statuses = spark.table(lake.ident(self.status_table))
+        # Partitioned by table, so that each merge reads only its own lines.
+        lake.create_partitioned(self.lines_table, plan.lines(self.statuses), "table_name")
+        self.lines = spark.table(lake.ident(self.lines_table))
+        loaded = self.statuses.where(F.col("status") == LOADED)
+        self.loaded = sorted(tuple(r) for r in loaded.select("load_no", "path", "folder", "table_name").collect())
+        first = loaded.groupBy("table_name").agg(F.min_by("header", F.struct("load_no", "path")).alias("header"))
+        self.columns = {r[0]: list(dict.fromkeys(r[1])) for r in first.collect()} | self.columns
+        self.types: dict[str, dict[str, str]] = {t: dict(s.types) for t, s in self.states.items()}
+        covid = sorted({table for _, _, folder, table in self.loaded if folder == L.COVID_FOLDER})
+        for table, column, found in value_types(self.lines.where(F.col("table_name").isin(covid))).collect() if covid else []:
+            known = self.types.setdefault(table, {})
+            known[column] = L.widen([found, known.get(column, found)])
+
+    def _unpublished(self, table: str, files: list[tuple[int, str]]) -> list[tuple[int, str]]:
+        """``files`` without those that a stopped run had already published; only old ones can be."""
+        state = self.states.get(table)
+        old = {n for n, path in files if state and state.latest and (n, path) <= state.latest}
+        if not old:
+            return files
+        rows = self.lake.shown(state).where(F.col("_load_no").isin(sorted(old))).select("_load_no", "_path").distinct()
+        published = {state.latest, *map(tuple, rows.collect())}
+        return [f for f in files if f not in published]
+
+    def stage(self, folder: str, table: str, files: list[tuple[int, str]]) -> list[tuple[int, State]]:
+        """Write what the given files add to their table; see ``merge_files``."""
+        wanted = self._unpublished(table, files)
+        if not wanted:
+            return []
+        lines = self.lines.where(F.col("table_name") == table)
+        if len(wanted) < len(files):
+            lines = lines.where(F.col("path").isin([path for _, path in wanted]))
         if folder == L.VIDEO_FOLDER:
-            keys, columns = VIDEO_KEYS, VIDEO_COLUMNS
-            incoming = _with_bookkeeping(video_rows(lines), [n for n, _ in VIDEO_COLUMNS])
+            keys, columns, rows = VIDEO_KEYS, [n for n, _ in VIDEO_COLUMNS], video_rows(lines)
         else:
-            order = items[0][5]
-            if self.lake.exists(table):
-                order = [c for c in self.lake.stored(table).columns if c not in BOOKKEEPING]
-            keys, columns = covid_keys(table), [(c, self.types.get((table, c), "string")) for c in order]
-            incoming = _with_bookkeeping(covid_rows(lines, columns), order)
-        merge_into(self.lake, table, incoming, keys, columns, len(items), deduplicated)
-        self.merged_files[table] = self.merged_files.get(table, 0) + len(items)
-        self.latest[table] = max(self.latest.get(table, -1), *[x[0] for x in items])
+            keys, columns = covid_keys(table), self.columns[table]
+            rows = covid_rows(lines, columns)
+        return merge_files(self.lake, table, _with_bookkeeping(rows, columns), keys, wanted, self.types.get(table), self.keep_first_file)
+
+    def apply(self, folders: Sequence[str] = (L.COVID_FOLDER, L.VIDEO_FOLDER), parallel: int = 4) -> None:
+        """Merge the loaded files: written table by table, then shown load by load, epidemic tables first."""
+        tables: dict[tuple[str, str], list[tuple[int, str]]] = {}
+        for load_no, path, folder, table in self.loaded:
+            if folder in folders:
+                tables.setdefault((folder, table), []).append((load_no, path))
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            staged = list(pool.map(lambda item: self.stage(*item[0], item[1]), sorted(tables.items())))
+        steps = [(load_no, folders.index(folder), table, state) for (folder, table), states in zip(sorted(tables), staged) for load_no, state in states]
+        for _, _, table, state in sorted(steps, key=lambda x: x[:3]):
+            self.lake.publish(table, state)
+        self.applied = list(folders)
 
     def finish(self) -> DataFrame:
         """Store the statuses of the files applied, drop what was staged, and return those statuses."""
-        if self.staged:
-            if self.applied:
-                done = self.lake.spark.createDataFrame(self.applied, "load_no bigint, folder string")
-                applied = self.statuses.join(F.broadcast(done), on=["load_no", "folder"], how="left_semi")
-                self.lake.append(STATUS_TABLE, applied.select(*STATUS_COLUMNS, "load_no", "folder", F.lit(self.run_id).alias("run_id")))
-            for name in (self.lines_table, self.status_table):
-                self.lake.spark.sql(f"DROP TABLE IF EXISTS {self.lake.ident(name)}")
-        if not self.applied or not self.lake.exists(STATUS_TABLE):
+        if self.statuses is None:
+            return self.lake.spark.createDataFrame([], _STATUS_SCHEMA)
+        if self.applied:
+            applied = self.statuses.where(F.col("folder").isin(self.applied))
+            for r in applied.where(F.col("status") != LOADED).select("status", "path").toLocalIterator():
+                log.warning("%s: %s", r["status"], r["path"])
+            self.lake.append(STATUS_TABLE, applied.select(*STATUS_COLUMNS, "load_no", "folder", F.lit(self.run_id).alias("run_id")))
+        self.lake.drop_unused([self.status_table, self.lines_table, *[s.data for s in self.states.values()]])
+        if not self.applied:
             return self.lake.spark.createDataFrame([], _STATUS_SCHEMA)
         return self.lake.stored(STATUS_TABLE).where(F.col("run_id") == self.run_id).drop("run_id")
 
 
-_STATUS_SCHEMA = ("file_id bigint, path string, table_name string, encoding string, status string, row_count bigint, "
-                  "load_no bigint, folder string")
-
-
 def refresh(spark: SparkSession, files: DataFrame, lake: Lake, run_id: str | None = None,
-            until_load: int | None = None, loads_per_step: int = 1, parallel_tables: int = 4) -> DataFrame:
+            until_load: int | None = None, parallel_tables: int = 4) -> DataFrame:
     """Apply every new file in load order, epidemic files before video files; return their statuses.
 
     ``files`` may be the whole landing table or only part of it: files the lake has applied are
-    passed over unparsed. Loads are applied ``loads_per_step`` at a time, up to ``parallel_tables``
-    tables of a folder at once. Statuses are stored for the loads that were applied, also when a
-    later one fails. ``until_load`` stops after that load.
+    passed over unparsed. ``until_load`` stops after that load. A run that stops early leaves every
+    table as it was after some load, and the next run goes on from there.
     """
     lake.recover()
     if until_load is not None:
         files = files.where(F.col("load_no") <= until_load)
-    run = _Run(spark, lake, files, run_id or uuid.uuid4().hex[:12])
-    try:
-        for i in range(0, len(run.loads), loads_per_step):
-            run.apply(run.loads[i:i + loads_per_step], parallel=parallel_tables)
-    finally:
-        statuses = run.finish()
-    return statuses
+    run = Run(spark, lake, files, run_id or uuid.uuid4().hex[:12])
+    run.apply(parallel=parallel_tables)
+    return run.finish()
 
 
 def lake_summary(lake: Lake, statuses: DataFrame) -> DataFrame:
@@ -452,6 +416,31 @@ def lake_summary(lake: Lake, statuses: DataFrame) -> DataFrame:
         "table_name", "row_count", F.coalesce("loads", F.lit(0)).cast("bigint").alias("loads"))
 
 
+def table_versions(lake: Lake, statuses: DataFrame) -> DataFrame:
+    """table_name, load_no, row_count, new_rows and is_current of every version that ``Lake.as_of`` can read.
+
+    Each load that merged a file into a table made one. new_rows are those of its rows that the load delivered.
+    """
+    versions = statuses.where(F.col("status") == LOADED).select("table_name", "load_no").distinct()
+    held = []
+    for name in lake.names():
+        state = lake.state(name)
+        if state.first is not None:
+            alone = (F.col(PART) == 0).alias("alone")
+            held.append(lake.data(state).where(F.col(PART) <= state.last).groupBy(F.col("_load_no").alias("load_no"), alone).count().select(
+                F.lit(name).alias("table_name"), "load_no", "alone", "count", F.lit(state.second).cast("bigint").alias("second")))
+    if not held:
+        return lake.spark.createDataFrame([], "table_name string, load_no bigint, row_count bigint, new_rows bigint, is_current boolean")
+    counts = reduce(DataFrame.unionByName, held).groupBy("table_name", "load_no").agg(
+        F.sum(F.when(~F.col("alone"), F.col("count"))).alias("merged"), F.sum(F.when(F.col("alone"), F.col("count"))).alias("whole"),
+        F.max("second").alias("second"))
+    upto = Window.partitionBy("table_name").orderBy("load_no")  # one row per load of a table
+    whole = F.when(F.col("second").isNull() | (F.col("load_no") < F.col("second")), F.col("whole"))
+    return versions.join(counts, ["table_name", "load_no"], "left").select(
+        "table_name", "load_no", F.coalesce(whole, F.sum("merged").over(upto), F.lit(0)).alias("row_count"),
+        F.coalesce(whole, "merged", F.lit(0)).alias("new_rows"), F.lead("load_no").over(upto).isNull().alias("is_current"))
+
+
 # ---------------------------------------------------------------- first loads of large files
 
 def load_large_videos(spark: SparkSession, path: str, lake: Lake, load_no: int = 1) -> DataFrame:
@@ -464,7 +453,7 @@ def load_large_videos(spark: SparkSession, path: str, lake: Lake, load_no: int =
     country = F.regexp_extract(F.col("_path"), r"([^/]+)videos\.csv\z", 1)
     tables = lake.replace_per_value(rows.withColumn("country", country), "country", lambda c: f"{L.VIDEO_TABLE_PREFIX}{c.lower()}videos")
     columns = ["country", F.col("_line").alias("line_no"), *[n for n, _ in VIDEO_COLUMNS]]
-    return _union([lake.stored(t).select(*columns) for t in tables])
+    return reduce(DataFrame.unionByName, [lake.stored(t).select(*columns) for t in tables])
 
 
 # ---------------------------------------------------------------- taking a load back
@@ -497,9 +486,9 @@ def withdraw_load(spark: SparkSession, files: DataFrame, lake: Lake, load_no: in
     refresh(spark, files.join(again, "path", "left_semi").select(files.columns), rebuilt)
     for table in tables:
         if rebuilt.exists(table):
-            lake.replace(table, rebuilt.stored(table))
-        else:
-            spark.sql(f"DROP TABLE IF EXISTS {lake.ident(table)}")
+            lake.adopt(table, rebuilt)
+        elif lake.exists(table):
+            lake.discard(table)
     if rebuilt.exists(STATUS_TABLE):
         statuses = statuses.unionByName(rebuilt.stored(STATUS_TABLE))
     lake.replace(STATUS_TABLE, statuses)
@@ -527,12 +516,9 @@ def ingest_folder(spark: SparkSession, files: DataFrame, folder: str, load_no: i
         return spark.createDataFrame([], "file_id bigint, path string, table_name string, encoding string, "
                                          "status string, row_count bigint")
     refresh(spark, files, lake, until_load=load_no - 1)
-    run = _Run(spark, lake, files.where((F.col("load_no") == load_no) & (F.col("folder") == folder)), uuid.uuid4().hex[:12])
-    try:
-        run.apply(run.loads, folders=[folder])
-    finally:
-        statuses = run.finish()
-    return statuses.select(*STATUS_COLUMNS)
+    run = Run(spark, lake, files.where((F.col("load_no") == load_no) & (F.col("folder") == folder)), uuid.uuid4().hex[:12])
+    run.apply([folder])
+    return run.finish().select(*STATUS_COLUMNS)
 
 
 # ---------------------------------------------------------------- uploads
@@ -643,6 +629,10 @@ def query_refresh_lake(spark, data_dir):
     return lake_summary(lake, statuses)
 
 
+def query_lake_table_versions(spark, data_dir):
+    return table_versions(*refreshed_lake(spark, data_dir))
+
+
 def query_csv_import_table(spark, data_dir):
     lake = Lake.fresh(spark, "lake")
     return import_uploads(spark, _landing(spark, data_dir), lake)

@@ -249,27 +249,31 @@ def cast_text(value: Column, data_type: str) -> Column:
     return value
 
 
+def type_evidence(value: Column) -> list[Column]:
+    """Aggregates that tell which types hold every non-NULL value of a group."""
+    return [F.count(value).alias("non_null"),
+            F.bool_and(value.rlike(INT_PATTERN) & value.try_cast("bigint").isNotNull()).alias("__int"),
+            F.bool_and(value.rlike(DECIMAL_PATTERN)).alias("__dec"),
+            F.bool_and(F.lower(value).isin("true", "false")).alias("__bool")]
+
+
+def narrowest_type() -> Column:
+    """The narrowest type that the evidence allows: bigint, else double, else boolean (any case), else string."""
+    return (F.when(F.col("__int"), F.lit("bigint")).when(F.col("__dec"), F.lit("double"))
+            .when(F.col("__bool"), F.lit("boolean")).otherwise(F.lit("string")))
+
+
 def infer_types(cell_rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Per (file_id, column): non_null and the narrowest type that holds every value.
 
     ``columns`` lists every (file_id, position, column_name, has_lines) of the files, so columns of
-    header-only files appear too. bigint, else double, else boolean (True/False in any case), else
-    string; a column without values is double when the file has data lines, string otherwise.
+    header-only files appear too. A column without values is double when the file has data lines,
+    string otherwise.
     """
-    v = F.col("value")
-    per_col = cell_rows.where(v.isNotNull()).groupBy("file_id", "position").agg(
-        F.count(F.lit(1)).alias("non_null"),
-        F.bool_and(v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull()).alias("__int"),
-        F.bool_and(v.rlike(DECIMAL_PATTERN)).alias("__dec"),
-        F.bool_and(F.lower(v).isin("true", "false")).alias("__bool"),
-    )
+    per_col = cell_rows.where(F.col("value").isNotNull()).groupBy("file_id", "position").agg(*type_evidence(F.col("value")))
     joined = columns.join(per_col, on=["file_id", "position"], how="left")
-    dtype = (F.when(F.coalesce(F.col("non_null"), F.lit(0)) == 0,
-                    F.when(F.col("has_lines"), F.lit("double")).otherwise(F.lit("string")))
-             .when(F.col("__int"), F.lit("bigint"))
-             .when(F.col("__dec"), F.lit("double"))
-             .when(F.col("__bool"), F.lit("boolean"))
-             .otherwise(F.lit("string")))
+    dtype = F.when(F.coalesce(F.col("non_null"), F.lit(0)) == 0,
+                   F.when(F.col("has_lines"), F.lit("double")).otherwise(F.lit("string"))).otherwise(narrowest_type())
     return joined.select("file_id", "column_name", "position",
                          F.coalesce(F.col("non_null"), F.lit(0).cast("bigint")).alias("non_null"),
                          dtype.alias("data_type"))

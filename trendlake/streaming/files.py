@@ -2,98 +2,37 @@
 
 The landing rows (one per file, bytes included) arrive as Parquet files in a source folder, read
 with a declared schema, a bounded number of files per micro-batch, and progress saved in the
-checkpoint. Each micro-batch runs the same per-file checks as the batch ingestion and merges the
-loaded files into their tables. Every merge keeps one row per key, the earliest by (load, path,
-line), even for a table's first file, so applying a retried batch again changes nothing: its
-rows are already there and lose every tie to themselves.
+checkpoint. Each micro-batch is a refresh of its files, except that every merge keeps one row per
+key, the earliest by (load, path, line), even for a table's first file. Files are applied once: a
+retried batch finds them in the lake's file statuses or their rows in the tables. In load order a
+batch only adds rows; a late file may win keys, and its table is then written anew.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.plans import ingest as I
-from trendlake.plans.lake import BOOKKEEPING, STATUS_TABLE, Lake
+from trendlake.plans.ingest import Run
+from trendlake.plans.lake import Lake
 from trendlake.sources import landing as L
 
-log = logging.getLogger(__name__)
-
 FILES_PER_BATCH = 16
 
 
-def _stored_types(lake: Lake, table: str) -> dict[str, str]:
-    if not lake.exists(table):
-        return {}
-    return {f.name: f.dataType.simpleString() for f in lake.stored(table).schema.fields if f.name not in BOOKKEEPING}
-
-
-def apply_video_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    parsed = I.parsed_candidates(batch, L.VIDEO_FOLDER)
-    statuses = I.video_statuses(parsed)
-    _record(lake, statuses, L.VIDEO_FOLDER, batch_id)
-    names = [n for n, _ in I.VIDEO_COLUMNS]
-    for table, file_ids in sorted(_loaded(statuses).items()):
-        rows = I._with_bookkeeping(I.video_rows(parsed.only(file_ids).lines), names)
-        I.merge_into(lake, table, rows, I.VIDEO_KEYS, I.VIDEO_COLUMNS, first_files=0)
-
-
-def apply_covid_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    parsed = I.parsed_candidates(batch, L.COVID_FOLDER)
-    # A table created by an earlier batch fixes the column set.
-    statuses = I.covid_statuses(parsed, {t: _stored_types(lake, t) for t in lake.names()})
-    _record(lake, statuses, L.COVID_FOLDER, batch_id)
-    loaded = _loaded(statuses)
-    if not loaded:
-        return
-    file_types = I.file_column_types(parsed.only([f for ids in loaded.values() for f in ids]))
-    for table, file_ids in sorted(loaded.items()):
-        found = {}
-        for r in file_types.where(F.col("file_id").isin(file_ids)).collect():
-            found.setdefault(r["column_name"], []).append(r["data_type"] if r["non_null"] > 0 else None)
-        stored = _stored_types(lake, table)
-        for c, t in stored.items():
-            found.setdefault(c, []).append(t)
-        order = list(stored) or list(parsed.files.where(F.col("file_id") == file_ids[0]).select("header").first()[0])
-        columns = [(c, L.widen([t for t in found.get(c, []) if t])) for c in order]
-        rows = I._with_bookkeeping(I.covid_rows(parsed.only(file_ids).lines, columns), order)
-        I.merge_into(lake, table, rows, I.covid_keys(table), columns, first_files=0)
-
-
-def _loaded(statuses: DataFrame) -> dict[str, list[int]]:
-    out: dict[str, list[int]] = {}
-    for r in statuses.where(F.col("status") == I.LOADED).select("table_name", "file_id").orderBy("file_id").collect():
-        out.setdefault(r["table_name"], []).append(r["file_id"])
-    return out
-
-
-def _record(lake: Lake, statuses: DataFrame, folder: str, batch_id: int) -> None:
-    """Store a batch's file statuses once: a retried batch finds them stored and adds nothing."""
-    run_id = f"stream-{folder}-{batch_id}"
-    stored = lake.exists(STATUS_TABLE) and lake.stored(STATUS_TABLE).where(F.col("run_id") == run_id).limit(1).count() > 0
-    if not stored:
-        lake.append(STATUS_TABLE, statuses.select(*I.STATUS_COLUMNS, "load_no", "folder", F.lit(run_id).alias("run_id")))
-    for r in statuses.where(F.col("status") != I.LOADED).collect():
-        log.warning("batch %s: %s file %s", batch_id, r["status"], r["path"])
+def apply_batch(lake: Lake, batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Merge the new files of one folder in ``batch``."""
+    run = Run(lake.spark, lake, batch.where(F.col("folder") == folder), f"stream_{folder}_{batch_id}", keep_first_file=False)
+    run.apply([folder])
+    run.finish()
 
 
 def run_landing_stream(spark: SparkSession, source_dir: str, schema: T.StructType, lake: Lake, folder: str,
                        checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Consume every landing file available in ``source_dir`` for one folder and merge it into the lake."""
-    apply = apply_video_batch if folder == L.VIDEO_FOLDER else apply_covid_batch
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("folder") == folder).persist()
-        try:
-            apply(lake, rows, batch_id)
-        finally:
-            rows.unpersist()
-
     q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-         .writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+         .writeStream.foreachBatch(lambda batch, batch_id: apply_batch(lake, batch, folder, batch_id)).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
