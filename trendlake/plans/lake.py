@@ -250,9 +250,8 @@ class Lake:
         data = self.new_data(Internal("lake_x_split"))
         self.create_partitioned(Internal(data), rows, column)
         values = sorted(r[0] for r in self.spark.table(self.ident(Internal(data))).select(column).distinct().collect() if r[0] is not None)
-        columns = [c for c in rows.columns if c != column] + [column]
         for value in values:
-            self.publish(name_of(value), State(data, where=f"{_q(column)} = {_literal(value)}"), columns)
+            self.publish(name_of(value), State(data, where=f"{_q(column)} = {_literal(value)}"), rows.columns)
         return [name_of(v) for v in values]
 
     def create_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
