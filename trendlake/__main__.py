@@ -3,6 +3,7 @@
     python -m trendlake refresh  --landing PATH --database DB [--location DIR]
     python -m trendlake folder   --path DIR --folder corona|youtube --load N --database DB
     python -m trendlake folder   --path FILE --folder upload --table NAME --database DB
+    python -m trendlake watch    --corona DIR --youtube DIR --database DB [--every SECONDS]
     python -m trendlake import   --landing PATH --database DB
     python -m trendlake overview --database DB
     python -m trendlake report   --database DB --page videos|epidemic
@@ -10,8 +11,9 @@
     python -m trendlake restore  --database DB --table NAME --load N
     python -m trendlake drop     --database DB --table NAME [--must-exist]
 
-``--landing`` is a Parquet landing table (one row per file with its bytes); ``folder`` reads a
-real folder of files instead. The exit code is 1 if a file failed. The session is taken from ``spark-submit`` when there is one.
+``--landing`` is a Parquet landing table (one row per file with its bytes); ``folder`` and ``watch`` read
+real files of any size instead. ``watch`` looks at its folders once, or again and again with ``--every``.
+The exit code is 1 if a file failed. The session is taken from ``spark-submit`` when there is one.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+import time
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -57,6 +60,12 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--table")
     s.add_argument("--database", required=True)
     s.add_argument("--location")
+    s = sub.add_parser("watch")
+    s.add_argument("--corona", required=True)
+    s.add_argument("--youtube", required=True)
+    s.add_argument("--every", type=float)
+    s.add_argument("--database", required=True)
+    s.add_argument("--location")
     s = sub.add_parser("restore")
     s.add_argument("--database", required=True)
     s.add_argument("--table", required=True)
@@ -85,7 +94,15 @@ def main(argv: list[str] | None = None) -> int:
         result = ingest.refresh(spark, spark.read.parquet(args.landing), lake)
     elif args.cmd == "folder" and args.folder == "upload":
         files = landing_from_folder(spark, args.path, args.folder, args.load or 0, requested_table=args.table)
+        if files.isEmpty():
+            p.error(f"there is nothing to import at {args.path}")
         result = ingest.import_uploads(spark, files, lake)
+    elif args.cmd == "watch":
+        folders = {"corona": args.corona, "youtube": args.youtube}
+        while args.every:
+            _print(ingest.watch_folders(spark, lake, folders))
+            time.sleep(args.every)
+        result = ingest.watch_folders(spark, lake, folders)
     elif args.cmd == "restore":
         lake.restore(args.table, args.load)
         result = lake.row_counts()

@@ -55,3 +55,18 @@ def column_profile(table: DataFrame) -> DataFrame:
 def sample_column_profile(table: DataFrame, n: int = 5) -> DataFrame:
     """The column profile of an ``n``-row unordered sample, NULLs counted within the sample only."""
     return column_profile(sample_rows(table, n))
+
+
+def table_profile(table: DataFrame) -> DataFrame:
+    """``column_profile`` with row_count and distinct_count, each column's number of different values that are not NULL.
+
+    Values are counted as text, one (column, value) a row, so that equal ones meet before the shuffle.
+    """
+    names = table.columns
+    pairs = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(f"`{n}`").cast("string").alias("value")) for i, n in enumerate(names)])
+    values = table.select(F.explode(pairs).alias("p")).select("p.*").groupBy("position", "value").agg(F.count(F.lit(1)).alias("copies"))
+    counts = values.groupBy("position").agg(F.sum("copies").alias("row_count"), F.count("value").alias("distinct_count"))
+    nothing = F.lit(0).cast("bigint")
+    return column_profile(table).join(counts, "position", "left").select(
+        "column_name", "position", "data_type", F.coalesce("row_count", nothing).alias("row_count"), "null_count",
+        F.coalesce("distinct_count", nothing).alias("distinct_count"))

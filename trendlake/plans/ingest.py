@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 from trendlake.functions import any_null, name_col
 from trendlake.operators.merge import merge_by_key
 from trendlake.plans.lake import BOOKKEEPING, LINES_PREFIX, PART, STATUS_TABLE, WITHDRAWN_TABLE, Internal, Lake, State
+from trendlake.sources import csv_files
 from trendlake.sources import landing as L
-from trendlake.sources.large_csv import read_records
+from trendlake.sources.folders import landing_from_folder
 from trendlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -90,9 +91,14 @@ def candidates(files: DataFrame, folder: str) -> DataFrame:
                                                          F.col("requested_table")))
 
 
+def parse(files: DataFrame, fallback: bool) -> L.ParsedFiles:
+    """Parse landing rows, from their content or, where they only name a file, from the file itself."""
+    return (L if "content" in files.columns else csv_files).parse_files(files, fallback)
+
+
 def parsed_candidates(files: DataFrame, folder: str) -> L.ParsedFiles:
     """Candidates of a folder parsed: video files fall back to Latin-1, others are UTF-8 only."""
-    return L.parse_files(candidates(files, folder), fallback=(folder == L.VIDEO_FOLDER))
+    return parse(candidates(files, folder), fallback=(folder == L.VIDEO_FOLDER))
 
 
 # ---------------------------------------------------------------- per-file statuses
@@ -194,9 +200,8 @@ def covid_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.select("file_id", "load_no", "path", "line_no", *[L.value_of(c).alias(c) for c in columns])
 
 
-def _with_bookkeeping(rows: DataFrame, data_cols: Sequence[str]) -> DataFrame:
-    return rows.select(F.col("load_no").alias("_load_no"), F.col("path").alias("_path"),
-                       F.col("line_no").alias("_line"), *[F.col(f"`{c}`") for c in data_cols])
+def _with_bookkeeping(rows: DataFrame, data_cols: Sequence[Column]) -> DataFrame:
+    return rows.select(F.col("load_no").alias("_load_no"), F.col("path").alias("_path"), F.col("line_no").alias("_line"), *data_cols)
 
 
 # ---------------------------------------------------------------- merging
@@ -362,7 +367,7 @@ class Run:
         else:
             keys, columns = covid_keys(table), self.columns[table]
             rows = covid_rows(lines, columns)
-        return merge_files(self.lake, table, _with_bookkeeping(rows, columns), keys, wanted, self.types.get(table), self.keep_first_file)
+        return merge_files(self.lake, table, _with_bookkeeping(rows, [name_col(c) for c in columns]), keys, wanted, self.types.get(table), self.keep_first_file)
 
     def apply(self, folders: Sequence[str] = (L.COVID_FOLDER, L.VIDEO_FOLDER), parallel: int = 4) -> None:
         """Merge the loaded files: written table by table, then shown load by load, epidemic tables first."""
@@ -441,19 +446,29 @@ def table_versions(lake: Lake, statuses: DataFrame) -> DataFrame:
         F.coalesce(whole, "merged", F.lit(0)).alias("new_rows"), F.lead("load_no").over(upto).isNull().alias("is_current"))
 
 
-# ---------------------------------------------------------------- first loads of large files
+# ---------------------------------------------------------------- real folders
 
-def load_large_videos(spark: SparkSession, path: str, lake: Lake, load_no: int = 1) -> DataFrame:
-    """Load a folder of ``<country>videos.csv`` files of any size as each table's first load.
+def watch_folders(spark: SparkSession, lake: Lake, folders: Mapping[str, str]) -> DataFrame:
+    """Look at real folders (landing folder name to path) once and merge every file that is new or was replaced.
 
-    Every record is stored as it came. Returns country, line_no and the video columns of all tables loaded.
+    A replaced file counts by its time of change, even if its content is the same. Each look is a load of
+    its own. What was seen is kept with the lake's file statuses, so the next look goes on from there, also
+    after a stop. Files should be moved into the folders whole. Returns the statuses of the files found.
     """
-    lines = read_records(spark, path).withColumns({"file_id": F.xxhash64("path"), "load_no": F.lit(load_no).cast("bigint")})
-    rows = _with_bookkeeping(video_rows(lines), [n for n, _ in VIDEO_COLUMNS])
-    country = F.regexp_extract(F.col("_path"), r"([^/]+)videos\.csv\z", 1)
-    tables = lake.replace_per_value(rows.withColumn("country", country), "country", lambda c: f"{L.VIDEO_TABLE_PREFIX}{c.lower()}videos")
-    columns = ["country", F.col("_line").alias("line_no"), *[n for n, _ in VIDEO_COLUMNS]]
-    return reduce(DataFrame.unionByName, [lake.stored(t).select(*columns) for t in tables])
+    last = lake.stored(STATUS_TABLE).agg(F.max("load_no")).first()[0] if lake.exists(STATUS_TABLE) else None
+    found = [landing_from_folder(spark, path, folder, (last or 0) + 1, by_change=True) for folder, path in folders.items()]
+    return refresh(spark, reduce(DataFrame.unionByName, found), lake)
+
+
+def stored_videos(lake: Lake) -> DataFrame:
+    """country, load_no, line_no and the video columns of every stored row of ``<country>videos.csv`` files."""
+    country = F.regexp_extract("_path", r"([^/]+)videos\.csv(#[0-9]+)?\z", 1)
+    columns = [country.alias("country"), F.col("_load_no").alias("load_no"), F.col("_line").alias("line_no"), *[n for n, _ in VIDEO_COLUMNS]]
+    tables = [lake.stored(n).select(*columns) for n in lake.names() if n.startswith(L.VIDEO_TABLE_PREFIX)]
+    if not tables:
+        fields = ", ".join(f"{n} {t}" for n, t in VIDEO_COLUMNS)
+        return lake.spark.createDataFrame([], f"country string, load_no bigint, line_no bigint, {fields}")
+    return reduce(DataFrame.unionByName, tables)
 
 
 # ---------------------------------------------------------------- taking a load back
@@ -523,49 +538,45 @@ def ingest_folder(spark: SparkSession, files: DataFrame, folder: str, load_no: i
 
 # ---------------------------------------------------------------- uploads
 
-def upload_statuses(files: DataFrame) -> DataFrame:
-    """Per upload: file_id, requested_table, table_name, status, row_count, plus load order columns.
-
-    invalid_name (no write), failed (invalid UTF-8 or a line of wrong field count), created.
-    """
-    uploads = files.where(F.col("folder") == L.UPLOAD_FOLDER)
-    name_ok = L.valid_table_name(F.col("requested_table"))
-    parsed = L.parse_files(uploads, fallback=False)
-    status = (F.when(~name_ok, F.lit("invalid_name"))
-              .when(~F.col("readable"), F.lit("failed"))
-              .otherwise(F.lit("created")))
-    return parsed.files.select(
-        "file_id", "requested_table",
-        F.when(name_ok, F.lower("requested_table")).alias("table_name"),
-        status.alias("status"),
-        F.when(status == "created", F.col("line_count")).otherwise(0).cast("bigint").alias("row_count"),
-        "load_no", "path",
-    )
-
-
 def import_uploads(spark: SparkSession, files: DataFrame, lake: Lake, preview_rows: int = 5) -> DataFrame:
     """Import uploaded CSV files as lake tables under their checked names, later uploads replacing earlier.
 
-    Only the last created upload of each name decides the table's rows, so each table is written
-    once. Cells are typed per file by ``landing.infer_types``. Returns the per-upload statuses.
+    Each upload is invalid_name (never read), failed (invalid UTF-8 or a line of the wrong field count; its
+    table stays as it was) or created. Files are parsed once; only the last created upload of each name
+    is written as a table, its cells typed by ``landing.infer_types``. Returns one status row per upload.
     """
-    statuses = upload_statuses(files)
-    w = Window.partitionBy("table_name").orderBy(F.col("load_no").desc(), F.col("path").desc())
-    winners = (statuses.where(F.col("status") == "created").withColumn("__r", F.row_number().over(w))
-               .where(F.col("__r") == 1).select("table_name", "file_id").collect())
-    uploads = L.parse_files(files.where(F.col("folder") == L.UPLOAD_FOLDER), fallback=False)
-    for r in winners:
-        one = uploads.only([r["file_id"]])
-        header = list(one.files.select("header").first()[0])
-        types = {x["position"]: x["data_type"] for x in file_column_types(one).collect()}
-        columns = [(h, types.get(i + 1, "string")) for i, h in enumerate(header)]
-        cols = [L.cast_text(L.missing_to_null(F.element_at(F.col("values"), i + 1)), t).alias(n)
-                for i, (n, t) in enumerate(columns)]
-        rows = one.lines.select(F.col("load_no").alias("_load_no"), F.col("path").alias("_path"),
-                            F.col("line_no").alias("_line"), *cols)
-        lake.replace(r["table_name"], rows)
-        print(r["table_name"])
-        lake.preview(r["table_name"], preview_rows).show(preview_rows)
+    uploads = files.where(F.col("folder") == L.UPLOAD_FOLDER)
+    named = L.valid_table_name(F.col("requested_table"))
+    parsed = parse(uploads.where(named), fallback=False)
+    created = F.col("readable")
+    judged = parsed.files.select(
+        "file_id", "requested_table", F.lower("requested_table").alias("table_name"),
+        F.when(created, "created").otherwise("failed").alias("status"),
+        F.when(created, F.col("line_count")).otherwise(0).cast("bigint").alias("row_count"), "load_no", "path", "header")
+    nothing = lambda kind: F.lit(None).cast(kind)
+    refused = uploads.where(~named).select(
+        "file_id", "requested_table", nothing("string").alias("table_name"), F.lit("invalid_name").alias("status"),
+        F.lit(0).cast("bigint").alias("row_count"), "load_no", "path", nothing("array<string>").alias("header"))
+    run = uuid.uuid4().hex[:12]
+    status_table, lines_table = Internal(f"{LINES_PREFIX}{run}_status"), Internal(f"{LINES_PREFIX}{run}")
+    judged.unionByName(refused).write.format("parquet").saveAsTable(lake.ident(status_table))
+    statuses = spark.table(lake.ident(status_table))  # dropped by the next ``recover``
+
+    latest = Window.partitionBy("table_name").orderBy(F.col("load_no").desc(), F.col("path").desc())
+    chosen = statuses.where(F.col("status") == "created").withColumn("__r", F.row_number().over(latest)).where("__r = 1").drop("__r")
+    lines = parsed.lines.select("file_id", "load_no", "path", "line_no", "values").join(chosen.select("file_id", "table_name", "header"), "file_id")
+    lake.create_partitioned(lines_table, lines, "table_name")
+    lines = spark.table(lake.ident(lines_table))
+    found = L.infer_types(L.cells(lines, ["file_id"]), L.header_columns(chosen.withColumnRenamed("row_count", "line_count")))
+    types: dict[str, list[tuple[int, str, str]]] = {}
+    for row in found.join(chosen.select("file_id", "table_name"), "file_id").collect():
+        types.setdefault(row["table_name"], []).append((row["position"], row["column_name"], row["data_type"]))
+    for table, columns in sorted(types.items()):
+        values = [L.cast_text(L.missing_to_null(F.element_at("values", position)), kind).alias(name) for position, name, kind in sorted(columns)]
+        lake.replace(table, _with_bookkeeping(lines.where(F.col("table_name") == table), values))
+        print(table)
+        lake.preview(table, preview_rows).show(preview_rows)
+    lake.drop_unused([lines_table])
     return statuses.select("file_id", "requested_table", "table_name", "status", "row_count")
 
 
