@@ -26,6 +26,8 @@ from trendlake.operators.quantiles import rank_rows
 ROLES = ("", "system", "user", "assistant")  # state 0: nothing said yet
 MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 1.5  # NAME: give a role to a turn without a known one
 STRETCH_TURNS = 512
+# Ids of long conversations are sent to all tasks up to this many (8 bytes each); more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 CLOSE = "<|end|>\n"
 
 
@@ -153,12 +155,13 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     arranged = lambda df: df.repartition("conv", "stretch").sortWithinPartitions("conv", "stretch", "rank", "turn", "given", "h")
     # Far fewer than the rows: each of these conversations has more than a stretch of them.
     long = cut(turns.groupBy(F.col(conv_col).cast("long").alias("c")).count().where(F.col("count") > STRETCH_TURNS).select("c"))
-    same = F.equal_null("conv", "c")
-    planned = rows.join(F.broadcast(long), same, "left_anti").select(
+    n_long, same = long.count(), F.equal_null("conv", "c")
+    long = F.broadcast(long) if n_long <= BROADCAST_IDS else long
+    planned = rows.join(long, same, "left_anti").select(
         "conv", F.lit(0).cast("long").alias("stretch"), F.lit(0).cast("long").alias("rank"), "turn", "given", "text", "h",
         F.lit(0).alias("before"), F.lit(-1).alias("after"), F.lit(True).alias("last"))
-    if not long.isEmpty():
-        keyed = rows.join(F.broadcast(long), same, "left_semi").withColumns({"unnamed": F.col("conv").isNull(), "key": F.coalesce("conv", F.lit(0))})
+    if n_long:
+        keyed = rows.join(long, same, "left_semi").withColumns({"unnamed": F.col("conv").isNull(), "key": F.coalesce("conv", F.lit(0))})
         ranked = rank_rows(keyed, ["unnamed", "key"], ["turn", "given", "h", "row"]).withColumnRenamed("__rank", "rank").withColumn(
             "stretch", F.floor(F.col("rank") / STRETCH_TURNS))
         costs = arranged(ranked.select("conv", "stretch", "rank", "turn", "given", "h")).mapInPandas(

@@ -19,7 +19,9 @@ from trendlake.llm.vectors import sample_rows, usable
 
 NEIGHBOURS = 20
 PARTS = 16
+PART_ROWS = 1 << 16
 SAMPLE_ROWS = 4096
+SAMPLE_PER_PART = 32
 RECALL = 0.97
 BLOCK_ROWS = 4096
 GRAPH_DEGREE = 10
@@ -64,6 +66,17 @@ def _first_parts(v: np.ndarray, parts: int) -> np.ndarray:
     return part
 
 
+def parts_for(rows: int, sample: int = SAMPLE_ROWS) -> int:
+    """How many parts a table is cut into: twice as many whenever they would hold over ``PART_ROWS`` rows.
+
+    No more than the sample can teach, with ``SAMPLE_PER_PART`` vectors for each; a larger table needs a larger sample.
+    """
+    parts = PARTS
+    while parts * PART_ROWS < rows and 2 * parts * SAMPLE_PER_PART <= sample:
+        parts *= 2
+    return parts
+
+
 class Router:
     """Softmax classifier of vectors into parts, and how many parts a query has to visit."""
 
@@ -117,17 +130,17 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
 
 
 def search(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
-           k: int = NEIGHBOURS, parts: int = PARTS, sample: int = SAMPLE_ROWS, recall: float = RECALL) -> DataFrame:
+           k: int = NEIGHBOURS, parts: int | None = None, sample: int = SAMPLE_ROWS, recall: float = RECALL) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k nearest rows found, by largest inner product.
 
     Queries are the rows where ``is_query`` holds; candidates are all rows but the query's own.
     Vectors that are NULL, zero or hold NULL or non-finite components take no part, nor do rows
     without an id. All vectors must have one length. The classifier learns from at most ``sample``
-    vectors; every vector is indexed. Parts and their queries are met in blocks of bounded size,
+    vectors; every vector is indexed. ``parts`` grows with the table unless given. Parts and their queries are met in blocks of bounded size,
     so a part that holds a third of all rows is searched by many tasks.
     """
     all_rows = usable(vectors, id_col, vector_col)
-    router = Router(sample_rows(all_rows, sample), parts, k, recall)
+    router = Router(sample_rows(all_rows, sample), parts or parts_for(all_rows.count(), sample), k, recall)
 
     def routed(probes: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
