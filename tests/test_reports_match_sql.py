@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tests.conftest import duck_rows, spark_rows
-from trendlake.plans import epidemic, loads, profiling, videos
+from trendlake.plans import epidemic, loads, profiling, spread, videos
 
 RAW = ["trend_rows", "landing_files", "region_reports", "day_totals", "county_daily", "province_daily"]
 
@@ -54,6 +54,8 @@ CASES = [
     (profiling.query_table_row_counts, profiling.TABLE_ROW_COUNTS_SQL),
     (videos.query_video_trending_days, videos.TRENDING_DAYS_SQL),
     (epidemic.query_covid_continent_totals, epidemic.CONTINENT_TOTALS_SQL),
+    (spread.query_video_country_spread, spread.COUNTRY_SPREAD_SQL),
+    (spread.query_video_tag_report, spread.TAG_REPORT_SQL),
 ]
 
 

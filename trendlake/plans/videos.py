@@ -217,7 +217,7 @@ def trending_date(text: str = "trending_date"):
     """The trending day written as 'yy.dd.mm' as a date; NULL when unreadable."""
     parts = F.split(F.col(text), r"\.", -1)
     iso = F.concat(F.lit("20"), parts[0], F.lit("-"), parts[2], F.lit("-"), parts[1])
-    ok = F.col(text).rlike(r"^\d{2}\.\d{2}\.\d{2}$")
+    ok = F.col(text).rlike(r"\A\d{2}\.\d{2}\.\d{2}\z")
     return F.when(ok, iso.try_cast("date"))
 
 
