@@ -326,6 +326,14 @@ def test_toxic_texts_are_learnt_and_disguises_recognised(spark):
     assert 0 <= nothing.probability(np.array([-2.0]))[0] < 0.5
 
 
+def test_words_of_any_length_count_to_their_end():
+    text = "".join(random.Random(6).choices("abcdefghij", k=500))
+    pieces = toxicity.units(text)
+    assert max(map(len, pieces)) <= toxicity.LONGEST_WORD
+    assert all(any(text[i:i + 5] in p for p in pieces) for i in range(496))
+    assert toxicity.units("a" * 64 + " b") == ["a" * 64, "b"]
+
+
 def test_toxic_texts_are_found_in_every_language(spark, data_root):
     """Held-out recall and precision on labelled documents, by language."""
     folder = f"{data_root}/sf0.1"

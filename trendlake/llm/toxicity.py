@@ -35,15 +35,21 @@ NOT_LETTERS = re.compile(r"[\W_]+")
 SPACED_OUT = re.compile(r"(?<!\S)(?:\S\s+){3,}\S(?!\S)")
 # Which letters from some place on make a subsequence, and its weight: passing one over lowers it.
 SUBSEQUENCES = [((0, 1, 2, 3), 1.0), ((0, 2, 3, 4), 0.4), ((0, 1, 3, 4), 0.4), ((0, 1, 2, 4), 0.4)]
+# Letters that the pieces of a long word share, so that each subsequence lies whole in one of them.
+SHARED = max(steps[-1] for steps, _ in SUBSEQUENCES)
 
 
 def units(text: str | None) -> list[str]:
-    """The different words of a text, bare of all but letters and digits; runs of single characters are a word too."""
+    """The different words of a text, bare of all but letters and digits; runs of single characters are a word too.
+
+    A word of more than ``LONGEST_WORD`` letters, such as a sentence written without blanks, comes in pieces.
+    """
     if not text:
         return []
     text = text.lower()
     words = text.split() + ["".join(m[0].split()) for m in SPACED_OUT.finditer(text)]
-    return sorted({NOT_LETTERS.sub("", w)[:LONGEST_WORD] for w in words} - {""})
+    bare = {NOT_LETTERS.sub("", w) for w in words} - {""}
+    return sorted({w[at:at + LONGEST_WORD] for w in bare for at in range(0, max(len(w) - SHARED, 1), LONGEST_WORD - SHARED)})
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
