@@ -334,6 +334,21 @@ def test_words_of_any_length_count_to_their_end():
     assert toxicity.units("a" * 64 + " b") == ["a" * 64, "b"]
 
 
+def test_a_toxic_end_of_a_text_without_blanks_is_dropped(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(4)
+    words = ["".join(rng.choices(["an", "er", "ti", "on", "re", "he", "ou"], k=rng.randint(1, 4))) for _ in range(400)]
+    texts = [rng.choices(words, k=60) for _ in range(300)]
+    for text in texts[::4]:
+        text[20:50:10] = rng.choices(["zwibbel", "krumpfy"], k=3)  # insults made up for the test
+    unbroken = "".join(rng.choices(words, k=30))
+    rows = docs(spark, [" ".join(t) for t in texts] + [unbroken, unbroken + "zwibbelkrumpfyzwibbel"])
+    rows.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")).where("doc_id < 300").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, rows, str(tmp_path)).select("doc_id").collect()}
+    assert 300 in kept and 301 not in kept
+
+
 def test_toxic_texts_are_found_in_every_language(spark, data_root):
     """Held-out recall and precision on labelled documents, by language."""
     folder = f"{data_root}/sf0.1"
