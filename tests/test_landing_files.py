@@ -347,6 +347,23 @@ def test_earlier_versions_stay_readable_and_can_return(spark, tmp_path):
         assert seen(lake.read("day_wise")) == then
 
 
+def test_many_loads_take_one_part_and_few_views(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(I, "TURNS", 2)
+    files = landing(spark, [(i, "corona", "day_wise.csv", i, f"Date,New cases\n2020-01-0{i},{i}\n".encode()) for i in range(1, 7)])
+    lake, seen, publish = Lake(spark, "t_turns", str(tmp_path / "lake")), [], Lake.publish
+
+    def counted(self, name, *args):
+        publish(self, name, *args)
+        if name == "day_wise":
+            seen.append(sorted(r["New cases"] for r in lake.read(name).collect()))
+
+    monkeypatch.setattr(Lake, "publish", counted)
+    statuses = I.refresh(spark, files, lake)
+    assert seen == [[1, 2, 3], [1, 2, 3, 4, 5, 6]]
+    assert {r[0] for r in lake.data(lake.state("day_wise")).select("_part").distinct().collect()} == {0, 1}
+    assert sorted(tuple(r)[1:4] for r in I.table_versions(lake, statuses).collect()) == [(n, n, 1) for n in range(1, 7)]
+
+
 def test_a_small_load_does_not_shuffle_the_stored_keys(spark, tmp_path):
     rows = spark.range(100_000).select(F.lit(1).cast("long").alias("_load_no"), F.lit("p").alias("_path"), F.col("id").alias("_line"),
                                        F.col("id").cast("string").alias("k"), F.lit("v").alias("v"))
