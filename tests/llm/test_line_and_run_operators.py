@@ -85,6 +85,12 @@ def test_infilling_cuts_at_units_and_restores_texts(spark, unit):
     assert infill.fill_in_middle(docs(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_python_returns_places_for_infilling_and_no_texts(spark):
+    """Workers that send whole texts back were seen to wait for ever on large tables."""
+    plan = infill.fill_in_middle(docs(spark, ["a\nb"]))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
 def plain_runs(words):
     """Every maximal stretch of smallest period q that is at least 4 q and 6 words long, by trying all periods."""
     known = {}

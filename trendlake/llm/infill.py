@@ -2,13 +2,15 @@
 
 Cuts are drawn in lines or characters but made in UTF-8 bytes. An index of the multibyte
 characters alone, with how many bytes each has in excess of one, converts between the two; a text
-without any needs nothing but arithmetic. All texts of an Arrow batch are cut together.
+without any needs nothing but arithmetic. All texts of an Arrow batch are cut together. Python only says
+where to cut; Spark puts the pieces together, as whole texts sent back by Python can block its workers.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
-MARKS = [m.encode() for m in (PREFIX, SUFFIX, MIDDLE)]
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 SEED = 7
 
@@ -71,45 +72,47 @@ def fill_in_middle(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if unit not in ("line", "char"):
         raise ValueError(f"unit must be 'line' or 'char', not {unit!r}")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).fill_null(b"")
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, texts in batches:
             bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-            raw = memoryview(texts.buffers()[2] or b"")
-            data = np.frombuffer(raw, np.uint8)[:bounds[-1]]
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:bounds[-1]]
             start, end, index = bounds[:-1], bounds[1:], CharIndex(data)
             first_char = index.to_chars(start)
             if unit == "line":
                 n, end_of = _line_ends(data, start, end)
             else:
                 n, end_of = index.to_chars(end) - first_char, lambda count: index.to_bytes(first_char + count)
-            drawn = draws(seed, batch.column(0).to_pylist())
+            drawn = draws(seed, ids.to_pylist())
             cuts = np.sort(drawn[:, :2] % (n + 1)[:, None], axis=1)
             left, right = end_of(cuts[:, 0]), end_of(cuts[:, 1])
-            prefix_chars, middle_chars = index.to_chars(left) - first_char, index.to_chars(right) - index.to_chars(left)
-            forms, out = [], []
-            for a, b, c, d, whole, way in zip(start, left, right, end, drawn[:, 2] % 100 >= percent, drawn[:, 3] % 100 < spm_percent):
-                text = bytes(raw[a:d])
-                if whole or not text or any(m in text for m in MARKS):
-                    forms.append(PLAIN)
-                    out.append(text)
-                    continue
-                prefix, middle, suffix = MARKS[0] + text[:b - a], MARKS[2] + text[b - a:c - a], MARKS[1] + text[c - a:]
-                forms.append(SPM if way else PSM)
-                out.append(suffix + prefix + middle if way else prefix + suffix + middle)
-            plain = np.array([f == PLAIN for f in forms], bool)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(forms, pa.string()), pa.array(prefix_chars, pa.int64(), mask=plain),
-                 pa.array(middle_chars, pa.int64(), mask=plain), pa.array(out, pa.binary())],
-                names=["doc_id", "n", "form", "prefix_chars", "middle_chars", "text"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        run, "doc_id long, n long, form string, prefix_chars long, middle_chars long, text binary")
-    return rows.withColumn("text", F.col("text").cast("string"))
+            chars = [index.to_chars(left) - first_char, index.to_chars(right) - index.to_chars(left)]
+            columns = [n, *chars, (left - start).astype(np.int32), (right - start).astype(np.int32), drawn[:, 2] % 100 >= percent, drawn[:, 3] % 100 < spm_percent]
+            yield pa.StructArray.from_arrays([pa.array(c) for c in columns], ["n", "prefix", "middle", "left", "right", "whole", "spm"])
+
+    places = F.arrow_udf(run, "struct<n: long, prefix: long, middle: long, left: int, right: int, whole: boolean, spm: boolean>",
+                         F.ArrowUDFType.SCALAR_ITER)
+    text, data = F.col("text"), F.col("text").cast("binary")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rows = rows.withColumn("cut", places("doc_id", data))
+    marked = reduce(Column.__or__, [text.contains(m) for m in (PREFIX, SUFFIX, MIDDLE)])
+    rows = rows.withColumn("form", F.when((text == "") | F.col("cut.whole") | marked, PLAIN).when(F.col("cut.spm"), SPM).otherwise(PSM))
+    left, right, form = F.col("cut.left"), F.col("cut.right"), F.col("form")
+    prefix = F.concat(F.lit(PREFIX).cast("binary"), F.substring(data, F.lit(1), left))
+    middle = F.concat(F.lit(MIDDLE).cast("binary"), F.substring(data, left + 1, right - left))
+    suffix = F.concat(F.lit(SUFFIX).cast("binary"), F.substring(data, right + 1, F.octet_length(text)))
+    made = F.when(form == SPM, F.concat(suffix, prefix, middle)).otherwise(F.concat(prefix, suffix, middle))
+    return rows.select(
+        "doc_id", "cut.n", "form", F.when(form != PLAIN, F.col("cut.prefix")).alias("prefix_chars"),
+        F.when(form != PLAIN, F.col("cut.middle")).alias("middle_chars"),
+        F.when(form == PLAIN, text).otherwise(made.cast("string")).alias("text"))
 
 
 def restored(text: Column, form: Column) -> Column:
-    """The text that ``fill_in_middle`` rearranged, exactly as it was."""
-    parts = lambda *marks: r"(?s)\A" + "".join(f"{m}(.*?)" for m in marks[:-1]) + marks[-1] + r"(.*)\z"
-    return F.when(form == PSM, F.regexp_replace(text, parts(PREFIX, SUFFIX, MIDDLE), "$1$3$2")).when(
-        form == SPM, F.regexp_replace(text, parts(SUFFIX, PREFIX, MIDDLE), "$2$3$1")).otherwise(text)
+    """The text that ``fill_in_middle`` rearranged, exactly as it was.
+
+    A rearranged text holds each mark once, so plain searches find the parts.
+    """
+    after = lambda mark: F.substring_index(text, mark, -1)
+    between = lambda first, second: F.substring_index(F.substring_index(text, second, 1), first, -1)
+    return F.when(form == PSM, F.concat(between(PREFIX, SUFFIX), after(MIDDLE), between(SUFFIX, MIDDLE))).when(
+        form == SPM, F.concat(between(PREFIX, MIDDLE), after(MIDDLE), between(SUFFIX, PREFIX))).otherwise(text)
