@@ -349,6 +349,17 @@ def test_a_toxic_end_of_a_text_without_blanks_is_dropped(spark, tmp_path):
     assert 300 in kept and 301 not in kept
 
 
+def test_insults_count_anywhere_in_a_long_clean_text():
+    insults = ["zwibbel", "krumpfy"]  # made up for the test
+    table = np.full(1 << toxicity.TABLE_BITS, -0.0001)
+    table[toxicity.subsequences(insults)[1]] = 0.1
+    scorer = toxicity.Scorer(toxicity.Model(table, -0.5, 1.0, 0.0))
+    rng = random.Random(4)
+    long = ["".join(rng.choices("anertiohu", k=7)) for _ in range(20_000)]
+    texts = [long, insults + long, long[:9000] + insults + long[9000:], long + insults]
+    assert (scorer.margins([" ".join(t) for t in texts]) > 0).tolist() == [False, True, True, True]
+
+
 def test_toxic_texts_are_found_in_every_language(spark, data_root):
     """Held-out recall and precision on labelled documents, by language."""
     folder = f"{data_root}/sf0.1"

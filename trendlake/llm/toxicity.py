@@ -5,7 +5,8 @@ passed over inside one, so an insult with an inserted or missing character still
 subsequences with the plain one. Each subsequence weighs as much as the labels tell apart the texts
 that hold it. Landmark texts turn the kernel into a few features (Nystroem), on which the machine is
 trained. As both are linear in the subsequences, the trained machine folds into one weight for each,
-and a text's margin is the sum over its different words: evidence anywhere in a text counts.
+and a text's margin is the sum over its different words. A long text is also judged by each of its
+passages, so that insults anywhere in it count however much clean text stands around them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ TABLE_BITS = 18
 LONGEST_WORD = 64
 WORDS_KEPT = 200_000
 DOCS_AT_ONCE = 500
+# Characters of a passage, and how many of them the next one repeats, so that no usual word or phrase is cut in both.
+PASSAGE = 4000
+REPEATED = 200
 
 NOT_LETTERS = re.compile(r"[\W_]+")
 SPACED_OUT = re.compile(r"(?<!\S)(?:\S\s+){3,}\S(?!\S)")
@@ -52,6 +56,14 @@ def units(text: str | None) -> list[str]:
     return sorted({w[at:at + LONGEST_WORD] for w in bare for at in range(0, max(len(w) - SHARED, 1), LONGEST_WORD - SHARED)})
 
 
+def passages(text: str | None) -> list[str | None]:
+    """The whole text and, if it is longer than one passage, all of its passages; the last one reaches back to full length."""
+    if not text or len(text) <= PASSAGE:
+        return [text]
+    last = len(text) - PASSAGE
+    return [text, *(text[at:at + PASSAGE] for at in [*range(0, last, PASSAGE - REPEATED), last])]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word, place in the table, weight) of every subsequence of ``words``, marks at both ends of a word included."""
     marked = [f"\x01{w}\x02" for w in words]
@@ -96,7 +108,7 @@ class Model:
 
 
 class Scorer:
-    """Margins of texts, keeping the evidence of words seen before."""
+    """Margins of texts by their most toxic passage, keeping the evidence of words seen before."""
 
     def __init__(self, model: Model) -> None:
         self.model, self.known = model, {}
@@ -104,13 +116,14 @@ class Scorer:
     def margins(self, texts: list[str | None]) -> np.ndarray:
         out = []
         for at in range(0, len(texts), DOCS_AT_ONCE):
-            docs = [units(t) for t in texts[at:at + DOCS_AT_ONCE]]
-            new = list(set().union(*docs).difference(self.known))
+            docs = [[units(p) for p in passages(t)] for t in texts[at:at + DOCS_AT_ONCE]]
+            found = set().union(*(words for parts in docs for words in parts))
+            new = list(found.difference(self.known))
             if len(self.known) + len(new) > WORDS_KEPT:
                 self.known = {}
-                new = list(set().union(*docs))
+                new = list(found)
             self.known.update(zip(new, self.model.evidence(new).tolist()))
-            out += [sum(map(self.known.__getitem__, d)) + self.model.offset for d in docs]
+            out += [max(sum(map(self.known.__getitem__, words)) for words in parts) + self.model.offset for parts in docs]
         return np.array(out)
 
 
