@@ -412,3 +412,23 @@ def test_an_uploaded_file_is_imported_from_the_command_line(spark, tmp_path, cap
     assert main([*args, "--table", "no good"]) == 1
     with pytest.raises(SystemExit):
         main(args)
+
+
+def test_a_refresh_splits_files_once(spark):
+    files = landing(spark, [(1, "corona", "day_wise.csv", 1, b"Date,Confirmed\n01,1\n02,2\n"),
+                            (2, "youtube", "USvideos.csv", 1, f"{VIDEO_HEADER}\n{video_line('a')}\n".encode())])
+    kept = []
+
+    def store(records):
+        kept.append(spark.createDataFrame(records.collect(), records.schema))
+        return kept[0]
+
+    statuses = I.Refresh(files, store=store).statuses
+    assert "regexp_extract_all" not in statuses._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.file_id, r.status, r.row_count) for r in statuses.collect()} == {(1, "loaded", 2), (2, "loaded", 1)}
+
+
+@pytest.mark.parametrize("text", ["a,b\nc", "a,b", "\n\na\nb", '"a\nb",c\nd', '"a""b",c\r\nd', "\r\na\n", "", '"a\n', 'x"y\nz",1\n2', "a\rb\nc"])
+def test_the_first_record_is_that_of_the_whole_text(spark, text):
+    row = spark.createDataFrame([(text,)], "t string").select(L.first_record(F.col("t")), F.regexp_extract("t", L.RECORD_PATTERN, 0)).first()
+    assert row[0] == row[1]
