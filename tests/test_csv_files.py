@@ -44,6 +44,23 @@ def test_records_come_back_in_order_from_both_encodings(spark, tmp_path):
     assert {(r["file_name"], r["line_no"]): [v or "" for v in r["values"]] for r in parsed.lines.collect()} == expected
 
 
+def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, tmp_path, monkeypatch):
+    rows = [[str(i), 'x "y"\n\n' * (i % 7) + "z", "\n" * (i % 3)] for i in range(400)]
+    (tmp_path / "a.csv").write_text(csv_text([["n", "a\nb", "c"], *rows]))
+    stretches = []
+    number = csv_files._numbered_lines
+    monkeypatch.setattr(csv_files, "_numbered_lines", lambda lines: (stretches.append(lines.select("start").distinct().count()), number(lines))[1])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    try:
+        parsed = csv_files.parse_files(landing_from_folder(spark, str(tmp_path), "youtube", 1), fallback=True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert stretches[0] > 10
+    assert parsed.files.first()["header"] == ["n", "a\nb", "c"]
+    got = parsed.lines.orderBy("line_no").select("line_no", "values").collect()
+    assert [(r[0], [v or "" for v in r[1]]) for r in got] == [(i + 1, r) for i, r in enumerate(rows)]
+
+
 def test_unreadable_files_are_told_apart(spark, tmp_path):
     for name, content in {"short.csv": b"h1,h2\n1,2\n1\n", "long.csv": b"h1,h2\n1,2,3\n", "latin.csv": b"h\n\xe9\n", "header.csv": b"h1,h2\n"}.items():
         (tmp_path / name).write_bytes(content)
