@@ -46,6 +46,16 @@ def test_listing_rules(spark):
                    8: None, 9: None}
 
 
+def test_headers_are_read_without_the_contents(spark, tmp_path):
+    table = str(tmp_path / "landing")
+    landing(spark, [(1, "youtube", "USvideos.csv", 1, b"a,b\n1,2\n"), (2, "corona", "day_wise.csv", 1, b"Date\n\xe9\n")]).write.parquet(table)
+    parsed = I.Refresh(spark.read.parquet(table))
+    for found, header in ((parsed.video_parsed, ["a", "b"]), (parsed.covid_parsed, ["Date"])):
+        assert [r["header"] for r in found.heads.collect()] == [header]
+        assert not any(table in file for file in found.heads.inputFiles())
+    assert parsed.covid_parsed.heads.first()["encoding"] is None
+
+
 def test_quoted_fields_encodings_and_missing_tokens(spark):
     utf8 = (VIDEO_HEADER + "\n" + video_line("a1", title='"He said ""hi"", then\nleft \\"', views="NA") + "\n"
             + video_line("a2", views="null", desc="") + "\n").encode("utf-8")
