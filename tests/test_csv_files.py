@@ -8,6 +8,7 @@ import random
 import pytest
 
 from trendlake.__main__ import main
+from trendlake.plans import ingest
 from trendlake.plans.ingest import VIDEO_COLUMNS, refresh, stored_videos, watch_folders
 from trendlake.plans.lake import Lake
 from trendlake.sources import csv_files
@@ -107,6 +108,19 @@ def test_watched_folders_merge_new_and_replaced_files_once(spark, tmp_path):
     assert lake.read("youtube_usvideos").count() == 1
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_small_watched_files_are_read_whole(spark, tmp_path, monkeypatch, limit):
+    (tmp_path / "day_wise.csv").write_text("Date,Confirmed\n01,1\n02,5\n")
+    streamed = []
+    parse = csv_files.parse_files
+    monkeypatch.setattr(csv_files, "parse_files", lambda *args: (streamed.append(1), parse(*args))[1])
+    monkeypatch.setattr(ingest, "SMALL_FILE_BYTES", limit)
+    lake = Lake.fresh(spark, "small")
+    watch_folders(spark, lake, {"corona": str(tmp_path)})
+    assert bool(streamed) == (limit == 0)
+    assert [tuple(r) for r in lake.read("day_wise").orderBy("Date").collect()] == [(1, 1), (2, 5)]
+
+
 def test_a_file_is_imported_from_the_command_line(spark, tmp_path):
     file, database = tmp_path / "figures.csv", f"import_{os.getpid()}"
     command = ["folder", "--path", str(file), "--folder", "upload", "--database", database, "--location", str(tmp_path / "lake"), "--table"]
